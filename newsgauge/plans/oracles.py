@@ -1,0 +1,11 @@
+"""Independent SQL statements of what the reports return.
+
+Each statement runs in DuckDB over views named like the tables (``articles``,
+``stop_words``, ``emotion_lexicon``, ``polarity_lexicon``) and states a
+report's result directly, without the library's operators.  The test suite
+compares the Spark reports with them.
+"""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}
