@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsgauge.session import work_dir
+
 
 def top_n_with_ties(df: DataFrame, n: int, order_col: str,
                     partition_by: Sequence[str] = (), rank_col: str | None = None) -> DataFrame:
@@ -44,25 +46,31 @@ def add_row_id(df: DataFrame, order_col: str, id_col: str = "row_id",
     """Consecutive 1-based ids in ``order_col`` order, without gaps.
 
     The table is range-partitioned on the order column (with a per-row
-    tiebreak, so one heavily repeated value still spreads over tasks); each
-    range numbers its own rows, and the ranges' sizes -- one small row per
-    range -- give each range its starting offset.  No task ever holds more
-    than its range, unlike a window over the whole table.
+    tiebreak, so one heavily repeated value still spreads over tasks) and
+    sorted inside each range, so every row's index within its range comes
+    from its position in the task.  That layout is checkpointed to the shared
+    checkpoint folder: range bounds are sampled anew on each evaluation, and
+    the sizes of the ranges (one small row per range) must describe exactly
+    the rows that get numbered.  No task ever holds more than its range,
+    unlike a window over the whole table.
     """
     spark = df.sparkSession
+    work_dir(spark)
     parts = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tiebreak = "_tiebreak"
-    ranged = (df.withColumn(tiebreak, F.monotonically_increasing_id())
-              .repartitionByRange(parts, F.col(order_col).asc_nulls_first(), F.col(tiebreak))
-              .withColumn("_range", F.spark_partition_id()))
-    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    order = [F.col(order_col).asc_nulls_first(), F.col("_tiebreak")]
+    ranged = (df.withColumn("_tiebreak", F.monotonically_increasing_id())
+              .repartitionByRange(parts, *order)
+              .sortWithinPartitions(*order))
+    # Within a task, monotonically_increasing_id is (partition << 33) + index.
+    local = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    numbered = (ranged.withColumn("_range", F.spark_partition_id())
+                .withColumn("_local", local + 1)
+                .checkpoint(eager=True))
+    sizes = numbered.groupBy("_range").agg(F.max("_local").alias("_size"))
     offsets = sizes.select(
         "_range",
         (F.sum("_size").over(Window.orderBy("_range")) - F.col("_size")).alias("_offset"))
-    local = F.row_number().over(
-        Window.partitionBy("_range").orderBy(F.col(order_col).asc_nulls_first(), tiebreak))
-    numbered = ranged.withColumn("_local", local)
     # One row per range partition: a bounded table, broadcast to every task.
     joined = numbered.join(F.broadcast(offsets), "_range")
     return (joined.withColumn(id_col, (F.col("_offset") + F.col("_local")).cast("long"))
-            .drop("_range", "_offset", "_local", tiebreak))
+            .drop("_range", "_offset", "_local", "_tiebreak"))

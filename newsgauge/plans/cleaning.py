@@ -106,3 +106,102 @@ def rows_at_max_shares(raw: DataFrame) -> DataFrame:
 def count_rows(df: DataFrame) -> DataFrame:
     """One row: the number of rows."""
     return df.agg(F.count(F.lit(1)).alias("n"))
+
+
+# --- SQL statements of the same results, for DuckDB over the raw tables ------
+
+# The clean article table.
+CLEAN_ARTICLES_SQL = """
+SELECT news_id, source_id, trim(source_name) AS source_name, author, title, description, url,
+       url_to_image, published_at, content,
+       CASE WHEN top_article = 1 THEN 'Yes' WHEN top_article = 0 THEN 'No' END AS top_article,
+       CAST(engagement_reaction_count AS BIGINT) AS engagement_reaction_count,
+       CAST(engagement_comment_count AS BIGINT) AS engagement_comment_count,
+       CAST(engagement_share_count AS BIGINT) AS engagement_share_count,
+       CAST(engagement_comment_plugin_count AS BIGINT) AS engagement_comment_plugin_count,
+       CAST(engagement_comment_count AS BIGINT)
+         + CAST(engagement_comment_plugin_count AS BIGINT) AS comment_count
+FROM articles
+WHERE trim(source_name) <> '917.0'
+  AND NOT (engagement_reaction_count IS NULL AND engagement_comment_count IS NULL
+           AND engagement_share_count IS NULL AND engagement_comment_plugin_count IS NULL)
+"""
+
+# Clean articles with total engagement and the interested label.
+TOTALS_SQL = f"""
+SELECT *, CASE WHEN total_engagements > 0 THEN 'Yes'
+               WHEN total_engagements <= 0 THEN 'No' END AS interested
+FROM (SELECT *, engagement_reaction_count + comment_count + engagement_share_count
+                AS total_engagements
+      FROM ({CLEAN_ARTICLES_SQL}))
+"""
+
+ARTICLES_PER_SOURCE_SQL = """
+SELECT trim(source_name) AS source_name, count(*) AS n FROM articles GROUP BY 1
+"""
+
+JUNK_SOURCE_ROWS_SQL = "SELECT * FROM articles WHERE trim(source_name) = '917.0'"
+
+MISSING_ENGAGEMENT_COUNT_SQL = """
+SELECT count(*) FILTER (WHERE engagement_reaction_count IS NULL AND engagement_comment_count IS NULL
+                        AND engagement_share_count IS NULL
+                        AND engagement_comment_plugin_count IS NULL) AS n
+FROM articles WHERE trim(source_name) <> '917.0'
+"""
+
+ROWS_MISSING_ALL_COUNTS_SQL = """
+SELECT news_id, trim(source_name) AS source_name FROM articles
+WHERE trim(source_name) <> '917.0' AND engagement_reaction_count IS NULL
+  AND engagement_comment_count IS NULL AND engagement_share_count IS NULL
+  AND engagement_comment_plugin_count IS NULL
+"""
+
+SELECT_BY_NAME_SQL = "SELECT news_id, source_name AS source, title AS headline FROM articles"
+
+SELECT_BY_POSITION_SQL = """
+SELECT source_id, source_name, author, title, description, url, url_to_image, published_at,
+       content, top_article FROM articles
+"""
+
+DERIVE_COMMENT_COUNT_SQL = """
+SELECT news_id, CAST(engagement_comment_count AS BIGINT)
+                + CAST(engagement_comment_plugin_count AS BIGINT) AS comment_count FROM articles
+"""
+
+FILTER_SOURCE_COMPARE_SQL = """
+SELECT news_id, trim(source_name) AS source_name FROM articles
+WHERE trim(source_name) NOT IN ('917.0', 'Tallis Sports')
+"""
+
+FILTER_NOT_IN_KEEP_NULL_SQL = """
+SELECT news_id, author FROM articles
+WHERE author IS NULL OR author NOT IN ('Meridian Daily Staff', 'The Velden Times Staff')
+"""
+
+ROWS_AT_GLOBAL_MAX_SQL = """
+SELECT news_id, source_name, CAST(engagement_share_count AS BIGINT) AS shares FROM articles
+WHERE engagement_share_count = (SELECT max(engagement_share_count) FROM articles)
+"""
+
+COUNT_ROWS_SQL = "SELECT count(*) AS n FROM articles"
+
+NULL_COUNTS_SQL = """
+UNPIVOT (SELECT count(*) FILTER (WHERE news_id IS NULL) AS news_id,
+                count(*) FILTER (WHERE source_id IS NULL) AS source_id,
+                count(*) FILTER (WHERE source_name IS NULL) AS source_name,
+                count(*) FILTER (WHERE author IS NULL) AS author,
+                count(*) FILTER (WHERE title IS NULL) AS title,
+                count(*) FILTER (WHERE description IS NULL) AS description,
+                count(*) FILTER (WHERE url IS NULL) AS url,
+                count(*) FILTER (WHERE url_to_image IS NULL) AS url_to_image,
+                count(*) FILTER (WHERE published_at IS NULL) AS published_at,
+                count(*) FILTER (WHERE content IS NULL) AS content,
+                count(*) FILTER (WHERE top_article IS NULL) AS top_article,
+                count(*) FILTER (WHERE engagement_reaction_count IS NULL) AS engagement_reaction_count,
+                count(*) FILTER (WHERE engagement_comment_count IS NULL) AS engagement_comment_count,
+                count(*) FILTER (WHERE engagement_share_count IS NULL) AS engagement_share_count,
+                count(*) FILTER (WHERE engagement_comment_plugin_count IS NULL)
+                  AS engagement_comment_plugin_count
+         FROM articles)
+ON COLUMNS(*) INTO NAME name VALUE n_null
+"""

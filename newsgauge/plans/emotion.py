@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from newsgauge.operators.reshape import unpivot
 from newsgauge.operators.text import remove_stop_words, tag_with_lexicon, tokenize_words
-from newsgauge.plans.cleaning import INTERESTED
+from newsgauge.plans.cleaning import INTERESTED, TOTALS_SQL
+from newsgauge.plans.title_terms import EMOTION_SQL, STOP_SQL, tokens_sql
 from newsgauge.schema import EMOTION_CLASSES
 from newsgauge.sources.word_lists import LookupTable, StopWords
 
@@ -136,3 +137,97 @@ def head_rows(hits: DataFrame, n: int = 6) -> DataFrame:
     order = Window.orderBy("news_id", "position", "sentiment")
     return first.select(F.row_number().over(order).cast("int").alias("row"),
                         "news_id", "word", "sentiment")
+
+
+# --- SQL statements of the same results, for DuckDB over the raw tables ------
+
+ARTICLE_TEXT_SQL = f"""
+SELECT news_id, source_name, top_article, interested, content AS text
+FROM ({TOTALS_SQL}) WHERE content IS NOT NULL
+"""
+
+ARTICLE_TEXT_WITH_FALLBACK_SQL = f"""
+SELECT news_id, source_name, top_article, interested, coalesce(content, description) AS text
+FROM ({TOTALS_SQL}) WHERE coalesce(content, description) IS NOT NULL
+"""
+
+# Non-stop tokens of the scored texts.
+TEXT_TOKENS_SQL = f"""
+SELECT * FROM ({tokens_sql(ARTICLE_TEXT_SQL, "text",
+                           "news_id, source_name, top_article, interested")})
+WHERE word NOT IN ({STOP_SQL})
+"""
+
+EMOTION_HITS_SQL = f"""
+SELECT t.*, e.sentiment FROM ({TEXT_TOKENS_SQL}) t JOIN ({EMOTION_SQL}) e ON t.word = e.word
+"""
+
+EMOTION_WORDS_SQL = f"""
+SELECT news_id, top_article, interested, word, sentiment FROM ({EMOTION_HITS_SQL})
+"""
+
+ARTICLE_EMOTION_SCORES_SQL = f"""
+WITH h AS ({EMOTION_HITS_SQL}),
+a AS (SELECT DISTINCT news_id, top_article, interested FROM h),
+c AS (SELECT DISTINCT sentiment FROM ({EMOTION_SQL})),
+k AS (SELECT news_id, sentiment, count(*) AS n FROM h GROUP BY ALL)
+SELECT a.news_id, a.top_article, a.interested, c.sentiment AS category,
+       coalesce(k.n, 0) AS score
+FROM a CROSS JOIN c LEFT JOIN k ON k.news_id = a.news_id AND k.sentiment = c.sentiment
+"""
+
+
+def _group_means_sql(label: str, first: str, second: str) -> str:
+    return f"""
+WITH h AS (SELECT * FROM ({EMOTION_HITS_SQL}) WHERE {label} IS NOT NULL),
+c AS (SELECT DISTINCT sentiment FROM ({EMOTION_SQL})),
+num AS (SELECT {label} AS g, sentiment, count(*) AS n FROM h GROUP BY ALL),
+den AS (SELECT {label} AS g, count(DISTINCT news_id) AS a FROM h GROUP BY ALL)
+SELECT c.sentiment AS category,
+       coalesce(n1.n, 0) / d1.a AS "{first}", coalesce(n2.n, 0) / d2.a AS "{second}"
+FROM c
+LEFT JOIN num n1 ON n1.sentiment = c.sentiment AND n1.g = '{first}'
+LEFT JOIN num n2 ON n2.sentiment = c.sentiment AND n2.g = '{second}'
+LEFT JOIN den d1 ON d1.g = '{first}'
+LEFT JOIN den d2 ON d2.g = '{second}'
+"""
+
+
+EMOTION_BY_TOP_SQL = _group_means_sql("top_article", "Yes", "No")
+EMOTION_BY_INTEREST_SQL = _group_means_sql("interested", "No", "Yes")
+
+
+def _matrix_sql(means_sql: str) -> str:
+    cols = ", ".join(f"max(CASE WHEN category = '{c}' THEN v END) AS {c}" for c in EMOTION_CLASSES)
+    bounds_hi = ", ".join(f"2.5 AS {c}" for c in EMOTION_CLASSES)
+    bounds_lo = ", ".join(f"0.0 AS {c}" for c in EMOTION_CLASSES)
+    return f"""
+WITH m AS ({means_sql}),
+l AS (SELECT 'Yes' AS series, category, "Yes" AS v FROM m
+      UNION ALL SELECT 'No', category, "No" FROM m),
+s AS (SELECT 'Yes' AS series UNION ALL SELECT 'No')
+SELECT 'max' AS series, {bounds_hi}
+UNION ALL SELECT 'min', {bounds_lo}
+UNION ALL SELECT s.series, {cols} FROM s LEFT JOIN l ON l.series = s.series GROUP BY s.series
+"""
+
+
+EMOTION_PROFILE_MATRIX_SQL = _matrix_sql(EMOTION_BY_TOP_SQL)
+EMOTION_INTEREST_MATRIX_SQL = _matrix_sql(EMOTION_BY_INTEREST_SQL)
+
+SOURCE_EMOTION_PROFILE_SQL = f"""
+WITH h AS ({EMOTION_HITS_SQL}),
+c AS (SELECT DISTINCT sentiment FROM ({EMOTION_SQL})),
+num AS (SELECT source_name, sentiment, count(*) AS n FROM h GROUP BY ALL),
+den AS (SELECT source_name, count(DISTINCT news_id) AS a FROM h GROUP BY ALL)
+SELECT den.source_name, c.sentiment AS category, den.a AS articles,
+       coalesce(num.n, 0) / den.a AS score
+FROM den CROSS JOIN c
+LEFT JOIN num ON num.source_name = den.source_name AND num.sentiment = c.sentiment
+"""
+
+HEAD_ROWS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY news_id, position, sentiment) AS INTEGER) AS row,
+       news_id, word, sentiment
+FROM (SELECT * FROM ({EMOTION_HITS_SQL}) ORDER BY news_id, position, sentiment LIMIT 6)
+"""

@@ -16,7 +16,8 @@ from newsgauge.operators.relational import rows_at_max
 from newsgauge.operators.reshape import unpivot
 from newsgauge.operators.statistics import (correlation_matrix, kde_density, log_grid_counts,
                                             welch_t_test)
-from newsgauge.plans.cleaning import INTERESTED, TOTAL, without_junk
+from newsgauge.plans.cleaning import (CLEAN_ARTICLES_SQL, INTERESTED, TOTAL, TOTALS_SQL,
+                                      without_junk)
 from newsgauge.schema import (COMMENT_COUNT, EXCLUDED_SOURCE, JUNK_SOURCE, MEASURE_PAIRS,
                               MEASURES, RAW_COUNTS, REACTIONS, SHARES)
 
@@ -210,3 +211,157 @@ def approx_distinct_authors_per_source(clean: DataFrame, rsd: float = 0.01) -> D
     return (clean.where(F.col("author").isNotNull()).groupBy("source_name")
             .agg(F.approx_count_distinct(F.trim(F.col("author")), rsd).alias("authors")))
 
+
+
+# --- SQL statements of the same results, for DuckDB over the raw tables ------
+
+SOURCE_ENGAGEMENT_SQL = f"""
+WITH m AS (
+  SELECT source_name, avg(engagement_reaction_count) AS average_reaction_count,
+         avg(comment_count) AS average_comment_count,
+         avg(engagement_share_count) AS average_share_count
+  FROM ({CLEAN_ARTICLES_SQL}) GROUP BY source_name),
+r AS (
+  SELECT *, average_reaction_count + average_comment_count + average_share_count AS "sum"
+  FROM m),
+k AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY "sum" ASC NULLS FIRST, source_name) AS INTEGER)
+            AS level_rank FROM r)
+SELECT source_name, "sum", level_rank, category, "count"
+FROM k UNPIVOT INCLUDE NULLS ("count" FOR category IN
+     (average_reaction_count, average_comment_count, average_share_count))
+"""
+
+SOURCE_ENGAGEMENT_SUM_OVER_N_SQL = f"""
+SELECT source_name, rows, reactions, comments, shares, reactions + comments + shares AS "sum"
+FROM (SELECT source_name, count(*) AS rows,
+             coalesce(sum(engagement_reaction_count), 0) / count(*) AS reactions,
+             coalesce(sum(comment_count), 0) / count(*) AS comments,
+             coalesce(sum(engagement_share_count), 0) / count(*) AS shares
+      FROM ({CLEAN_ARTICLES_SQL}) GROUP BY source_name)
+"""
+
+SILENT_TOP_ARTICLES_SQL = """
+SELECT trim(source_name) AS source_name, count(*) AS n FROM articles
+WHERE trim(source_name) <> '917.0' AND top_article = 1 AND engagement_reaction_count = 0
+  AND engagement_comment_count = 0 AND engagement_share_count = 0
+  AND engagement_comment_plugin_count = 0
+GROUP BY 1
+"""
+
+COUNT_BY_SOURCE_FLAG_SQL = f"""
+SELECT source_name, top_article, count(*) AS n FROM ({CLEAN_ARTICLES_SQL}) GROUP BY ALL
+"""
+
+_LONG_MEASURES_SQL = f"""
+SELECT news_id, top_article, category, "count"
+FROM (SELECT news_id, top_article, engagement_reaction_count, comment_count,
+             engagement_share_count FROM ({CLEAN_ARTICLES_SQL}))
+UNPIVOT INCLUDE NULLS ("count" FOR category IN
+        (engagement_reaction_count, comment_count, engagement_share_count))
+"""
+
+UNPIVOT_MEASURES_SQL = _LONG_MEASURES_SQL
+
+LOG10_POSITIVE_SQL = f"""
+SELECT category, count(*) FILTER (WHERE "count" > 0) AS n_kept,
+       count(*) FILTER (WHERE "count" IS NULL OR "count" <= 0) AS n_dropped,
+       sum(log10("count")) FILTER (WHERE "count" > 0) AS sum_log
+FROM ({_LONG_MEASURES_SQL}) GROUP BY category
+"""
+
+INTERESTED_COUNTS_SQL = f"""
+SELECT interested, count(*) AS n FROM ({TOTALS_SQL}) WHERE interested IS NOT NULL GROUP BY 1
+"""
+
+INTEREST_BY_SOURCE_SQL = f"""
+SELECT source_name, yes, no,
+       CASE WHEN yes + no > 0 THEN yes / (yes + no) END AS share_yes
+FROM (SELECT source_name, count(*) FILTER (WHERE interested = 'Yes') AS yes,
+             count(*) FILTER (WHERE interested = 'No') AS no
+      FROM ({TOTALS_SQL}) GROUP BY source_name)
+"""
+
+MAX_ENGAGEMENT_GAP_SQL = f"""
+WITH c AS (SELECT * FROM ({CLEAN_ARTICLES_SQL})
+           WHERE top_article IS NOT NULL AND source_name <> 'Tallis Sports'),
+long AS (
+  SELECT source_name, top_article, 'Comment' AS category, comment_count AS v FROM c
+  UNION ALL SELECT source_name, top_article, 'Reaction', engagement_reaction_count FROM c
+  UNION ALL SELECT source_name, top_article, 'Share', engagement_share_count FROM c)
+SELECT source_name, category, max(v) FILTER (WHERE top_article = 'Yes') AS "Yes",
+       max(v) FILTER (WHERE top_article = 'No') AS "No",
+       max(v) FILTER (WHERE top_article = 'Yes') - max(v) FILTER (WHERE top_article = 'No')
+         AS difference
+FROM long GROUP BY source_name, category
+"""
+
+MOST_REACTED_ARTICLE_SQL = f"""
+WITH c AS ({CLEAN_ARTICLES_SQL})
+SELECT news_id, description, url FROM c
+WHERE source_name = 'Meridian Daily'
+  AND engagement_reaction_count = (SELECT max(engagement_reaction_count) FROM c)
+"""
+
+TOTAL_ENGAGEMENT_SUMMARY_SQL = f"""
+SELECT CAST(min(total_engagements) AS DOUBLE) AS min,
+       quantile_cont(total_engagements, 0.25) AS q1,
+       quantile_cont(total_engagements, 0.5) AS median,
+       avg(total_engagements) AS mean,
+       quantile_cont(total_engagements, 0.75) AS q3,
+       CAST(max(total_engagements) AS DOUBLE) AS max
+FROM ({TOTALS_SQL})
+"""
+
+
+def box_stats_sql(values_sql: str, keys: str) -> str:
+    """Box statistics of column ``x`` per ``keys`` of a values query."""
+    join = " AND ".join(f"v.{k} = q.{k}" for k in keys.split(", "))
+    qkeys = ", ".join(f"q.{k}" for k in keys.split(", "))
+    return f"""
+WITH v AS (SELECT {keys}, CAST(x AS DOUBLE) AS x FROM ({values_sql}) WHERE x IS NOT NULL),
+q AS (SELECT {keys}, count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3 FROM v GROUP BY {keys})
+SELECT {qkeys}, q.n,
+       min(v.x) FILTER (WHERE v.x >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lower, q.q1, q.median, q.q3,
+       max(v.x) FILTER (WHERE v.x <= q.q3 + 1.5 * (q.q3 - q.q1)) AS upper,
+       count(*) FILTER (WHERE v.x < q.q1 - 1.5 * (q.q3 - q.q1)
+                           OR v.x > q.q3 + 1.5 * (q.q3 - q.q1)) AS n_outliers
+FROM v JOIN q ON {join}
+GROUP BY {qkeys}, q.n, q.q1, q.median, q.q3
+"""
+
+
+BOX_STATS_TOTAL_BY_SOURCE_SQL = box_stats_sql(
+    f"SELECT source_name, total_engagements AS x FROM ({TOTALS_SQL})", "source_name")
+
+ENGAGEMENT_BOX_BY_TOP_SQL = f"""
+WITH l AS (SELECT category, top_article,
+                  CASE WHEN "count" > 0 THEN log10("count") END AS x
+           FROM ({_LONG_MEASURES_SQL}) WHERE top_article IS NOT NULL),
+s AS (SELECT category, top_article, count(x) AS n, count(*) FILTER (WHERE x IS NULL) AS n_dropped
+      FROM l GROUP BY ALL),
+b AS ({box_stats_sql("SELECT category, top_article, x FROM l", "category, top_article")})
+SELECT s.category, s.top_article, s.n, s.n_dropped, b.lower, b.q1, b.median, b.q3, b.upper,
+       b.n_outliers
+FROM s LEFT JOIN b ON s.category = b.category AND s.top_article = b.top_article
+"""
+
+ENGAGEMENT_PAIR_BINS_SQL = f"""
+WITH c AS (SELECT * FROM ({CLEAN_ARTICLES_SQL}) WHERE top_article IS NOT NULL),
+p AS (
+  SELECT top_article, 'engagement_reaction_count' AS x, 'comment_count' AS y,
+         engagement_reaction_count AS xv, comment_count AS yv FROM c
+  UNION ALL SELECT top_article, 'engagement_reaction_count', 'engagement_share_count',
+         engagement_reaction_count, engagement_share_count FROM c
+  UNION ALL SELECT top_article, 'comment_count', 'engagement_share_count',
+         comment_count, engagement_share_count FROM c)
+SELECT top_article, x, y, CAST(floor(log10(xv) / 0.1) AS BIGINT) AS x_bin,
+       CAST(floor(log10(yv) / 0.1) AS BIGINT) AS y_bin, count(*) AS n
+FROM p WHERE xv > 0 AND yv > 0 GROUP BY ALL
+"""
+
+APPROX_DISTINCT_AUTHORS_EXACT_SQL = f"""
+SELECT source_name, count(DISTINCT trim(author)) AS authors
+FROM ({CLEAN_ARTICLES_SQL}) WHERE author IS NOT NULL GROUP BY source_name
+"""

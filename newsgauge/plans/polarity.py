@@ -11,7 +11,10 @@ from newsgauge.operators.ranking import top_n_with_ties
 from newsgauge.operators.statistics import welch_t_test
 from newsgauge.operators.text import tag_with_lexicon
 from newsgauge.plans.cleaning import INTERESTED
-from newsgauge.plans.emotion import text_tokens
+from newsgauge.plans.cleaning import CLEAN_ARTICLES_SQL
+from newsgauge.plans.emotion import TEXT_TOKENS_SQL, text_tokens
+from newsgauge.plans.engagement import box_stats_sql
+from newsgauge.plans.title_terms import POLARITY_SQL
 from newsgauge.sources.word_lists import LookupTable, StopWords
 
 POSITIVE = "positive"
@@ -77,3 +80,49 @@ def explain_polarity(polarity: DataFrame, texts: DataFrame, stop: StopWords,
 def polarity_t_test_by_top(polarity: DataFrame, conf: float = 0.99) -> DataFrame:
     """Welch test of article polarity, top minus other articles."""
     return welch_t_test(polarity, "top_article", "Yes", "No", ["diff"], conf=conf)
+
+
+# --- SQL statements of the same results, for DuckDB over the raw tables ------
+
+POLARITY_HITS_SQL = f"""
+SELECT t.*, p.sentiment FROM ({TEXT_TOKENS_SQL}) t JOIN ({POLARITY_SQL}) p ON t.word = p.word
+"""
+
+TOP_SENTIMENT_WORDS_SQL = f"""
+SELECT sentiment, word, n, CAST(r AS INTEGER) AS level_rank FROM (
+  SELECT sentiment, word, count(*) AS n,
+         rank() OVER (PARTITION BY sentiment ORDER BY count(*) DESC) AS r
+  FROM ({POLARITY_HITS_SQL}) GROUP BY sentiment, word)
+WHERE r <= 20
+"""
+
+ARTICLE_POLARITY_SQL = f"""
+SELECT news_id, negative, positive, positive - negative AS diff, source_name, top_article,
+       interested
+FROM (SELECT news_id, source_name, top_article, interested,
+             count(*) FILTER (WHERE sentiment = 'negative') AS negative,
+             count(*) FILTER (WHERE sentiment = 'positive') AS positive
+      FROM ({POLARITY_HITS_SQL}) GROUP BY ALL)
+"""
+
+POLARITY_RANGE_SQL = f"""
+SELECT min(diff) AS min_diff, max(diff) AS max_diff FROM ({ARTICLE_POLARITY_SQL})
+"""
+
+POLARITY_BOX_BY_SOURCE_SQL = box_stats_sql(
+    f"SELECT source_name, diff AS x FROM ({ARTICLE_POLARITY_SQL})", "source_name")
+
+EXTREME_POLARITY_ARTICLES_SQL = f"""
+WITH p AS ({ARTICLE_POLARITY_SQL}),
+e AS (SELECT 'min' AS extreme, news_id, source_name FROM p WHERE diff = (SELECT min(diff) FROM p)
+      UNION ALL
+      SELECT 'max', news_id, source_name FROM p WHERE diff = (SELECT max(diff) FROM p)),
+u AS (SELECT DISTINCT news_id, url FROM ({CLEAN_ARTICLES_SQL}))
+SELECT e.extreme, e.news_id, e.source_name, u.url FROM e LEFT JOIN u USING (news_id)
+"""
+
+EXPLAIN_POLARITY_SQL = f"""
+WITH p AS ({ARTICLE_POLARITY_SQL})
+SELECT news_id, word, sentiment FROM ({POLARITY_HITS_SQL})
+WHERE news_id = (SELECT min(news_id) FROM p WHERE diff = (SELECT min(diff) FROM p))
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsgauge.operators.ranking import add_row_id
+from newsgauge.plans.cleaning import CLEAN_ARTICLES_SQL
 from newsgauge.schema import COMMENT_COUNT, REACTIONS, SHARES
 
 STORY_COLUMNS = ["url", "news_id", "source_name", REACTIONS, COMMENT_COUNT, SHARES, "records"]
@@ -96,3 +97,33 @@ def renumber_clean_articles(clean: DataFrame) -> DataFrame:
     """Fresh consecutive 1-based ids for clean articles in record order."""
     return add_row_id(clean.select("news_id", "source_name"), "news_id").select(
         "row_id", "news_id", "source_name")
+
+
+# --- SQL statements of the same results, for DuckDB over the raw tables ------
+
+DISTINCT_ARTICLE_RECORDS_SQL = "SELECT DISTINCT ON (news_id) * FROM articles"
+
+REPEATED_ARTICLE_ROWS_SQL = """
+SELECT news_id, count(*) AS copies FROM articles GROUP BY news_id HAVING count(*) > 1
+"""
+
+REPEATED_URLS_SQL = """
+SELECT url, count(DISTINCT news_id) AS records, min(news_id) AS first_news_id,
+       max(news_id) AS last_news_id
+FROM articles WHERE url IS NOT NULL GROUP BY url HAVING count(DISTINCT news_id) > 1
+"""
+
+
+LATEST_COUNTS_PER_URL_SQL = f"""
+WITH c AS (SELECT * FROM ({CLEAN_ARTICLES_SQL}) WHERE url IS NOT NULL),
+     ranked AS (SELECT *, row_number() OVER (PARTITION BY url ORDER BY news_id DESC) AS k FROM c),
+     ids AS (SELECT url, count(DISTINCT news_id) AS records FROM c GROUP BY url)
+SELECT r.url, r.news_id, r.source_name, r.engagement_reaction_count, r.comment_count,
+       r.engagement_share_count, ids.records
+FROM ranked r JOIN ids USING (url) WHERE r.k = 1
+"""
+
+RENUMBER_CLEAN_ARTICLES_SQL = f"""
+SELECT row_number() OVER (ORDER BY news_id) AS row_id, news_id, source_name
+FROM ({CLEAN_ARTICLES_SQL})
+"""

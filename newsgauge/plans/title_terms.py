@@ -12,7 +12,7 @@ from newsgauge.functions.text import DIGITS_ONLY_PATTERN
 from newsgauge.operators.ranking import top_n_with_ties
 from newsgauge.operators.text import (remove_stop_words, tag_with_lexicon, tokenize_ngrams,
                                       tokenize_words)
-from newsgauge.plans.cleaning import INTERESTED
+from newsgauge.plans.cleaning import INTERESTED, TOTALS_SQL
 from newsgauge.schema import PUBLISHER_PHRASES
 from newsgauge.sources.word_lists import LookupTable, StopWords
 
@@ -86,3 +86,106 @@ def top_bigrams_per_source(totals: DataFrame, stop: StopWords, n: int = 10,
     counts = interested_bigrams(totals, stop, ["source_name"], drop_phrases) \
         .groupBy("source_name", "ngram").agg(F.count(F.lit(1)).alias("n"))
     return top_n_with_ties(counts, n, "n", partition_by=["source_name"], rank_col="rank")
+
+
+# --- SQL statements of the same results, for DuckDB over the raw tables ------
+
+# The token pattern as a SQL string literal (quotes doubled).
+SQL_TOKEN_PATTERN = "'" + r"[\p{L}\p{M}\p{N}_]+(?:[''’.][\p{L}\p{M}\p{N}_]+)*" + "'"
+
+# The normalised stop-word list.
+STOP_SQL = """
+SELECT DISTINCT lower(trim(word)) AS word FROM stop_words WHERE lower(trim(word)) <> ''
+"""
+
+
+def tokens_sql(rows_sql: str, text: str, keep: str) -> str:
+    """Token rows ``keep, position, word`` of a text column of a query."""
+    return f"""
+SELECT {keep}, CAST(unnest(generate_series(1, len(_toks))) AS INTEGER) AS position,
+       unnest(_toks) AS word
+FROM (SELECT *, regexp_extract_all(lower({text}), {SQL_TOKEN_PATTERN}) AS _toks
+      FROM ({rows_sql}) WHERE {text} IS NOT NULL)
+"""
+
+
+def bigrams_sql(rows_sql: str, text: str, keep: str) -> str:
+    """Bigram rows ``keep, position, ngram`` after stop-word removal."""
+    keep_src = ", ".join(f"src.{k}" for k in keep.split(", "))
+    return f"""
+WITH src AS (SELECT row_number() OVER () AS _rid, * FROM ({rows_sql}) WHERE {text} IS NOT NULL),
+tok AS ({tokens_sql("SELECT * FROM src", text, "_rid")}),
+kept AS (SELECT _rid, list(word ORDER BY position) AS l FROM tok
+         WHERE word NOT IN ({STOP_SQL}) GROUP BY _rid),
+arr AS (SELECT {keep_src}, coalesce(kept.l, []) AS l FROM src LEFT JOIN kept USING (_rid))
+SELECT {keep}, CAST(unnest(generate_series(1, len(l) - 1)) AS INTEGER) AS position,
+       unnest(list_transform(generate_series(1, len(l) - 1), lambda i: l[i] || ' ' || l[i + 1])) AS ngram
+FROM arr WHERE len(l) >= 2
+UNION ALL
+SELECT {keep}, CAST(NULL AS INTEGER), CAST(NULL AS VARCHAR) FROM arr WHERE len(l) < 2
+"""
+
+
+TOKENIZE_WORDS_SQL = tokens_sql("SELECT * FROM articles", "title", "news_id, source_name")
+
+REMOVE_STOP_WORDS_SQL = f"""
+SELECT news_id, position, word FROM ({TOKENIZE_WORDS_SQL}) WHERE word NOT IN ({STOP_SQL})
+"""
+
+# The normalised emotion lexicon.
+EMOTION_SQL = """
+SELECT DISTINCT lower(trim(word)) AS word, sentiment FROM emotion_lexicon
+WHERE lower(trim(word)) <> ''
+"""
+
+# The normalised polarity lexicon.
+POLARITY_SQL = """
+SELECT DISTINCT lower(trim(word)) AS word, sentiment FROM polarity_lexicon
+WHERE lower(trim(word)) <> ''
+"""
+
+TAG_EMOTION_CLASSES_SQL = f"""
+SELECT t.news_id, t.position, t.word, e.sentiment
+FROM ({REMOVE_STOP_WORDS_SQL}) t JOIN ({EMOTION_SQL}) e ON t.word = e.word
+"""
+
+TOKENIZE_NGRAMS_SQL = bigrams_sql("SELECT * FROM articles", "title", "news_id")
+
+_INTERESTED_TITLES_SQL = f"SELECT * FROM ({TOTALS_SQL}) WHERE interested = 'Yes'"
+
+TOP_TITLE_WORDS_SQL = f"""
+SELECT word, n FROM (
+  SELECT word, count(*) AS n, rank() OVER (ORDER BY count(*) DESC) AS r
+  FROM ({tokens_sql(_INTERESTED_TITLES_SQL, "title", "news_id")})
+  WHERE word NOT IN ({STOP_SQL}) AND NOT regexp_matches(word, '^[0-9]+$')
+  GROUP BY word)
+WHERE r <= 200
+"""
+
+_INTERESTED_BIGRAMS_SQL = f"""
+SELECT * FROM ({bigrams_sql(_INTERESTED_TITLES_SQL, "title", "news_id, source_name")})
+WHERE ngram IS NULL OR ngram NOT IN ('velden times', 'harbor street', 'street journal')
+"""
+
+TOP_TITLE_BIGRAMS_SQL = f"""
+SELECT ngram, n FROM (
+  SELECT ngram, count(*) AS n, rank() OVER (ORDER BY count(*) DESC) AS r
+  FROM ({_INTERESTED_BIGRAMS_SQL}) GROUP BY ngram)
+WHERE r <= 50
+"""
+
+TOP_BIGRAMS_PER_SOURCE_SQL = f"""
+SELECT source_name, ngram, n, CAST(r AS INTEGER) AS rank FROM (
+  SELECT source_name, ngram, count(*) AS n,
+         rank() OVER (PARTITION BY source_name ORDER BY count(*) DESC) AS r
+  FROM ({_INTERESTED_BIGRAMS_SQL}) GROUP BY source_name, ngram)
+WHERE r <= 10
+"""
+
+NORMALIZE_WORD_LISTS_SQL = f"""
+SELECT 'stop' AS list, word, CAST(NULL AS VARCHAR) AS sentiment FROM ({STOP_SQL})
+UNION
+SELECT 'emotion', word, sentiment FROM ({EMOTION_SQL})
+UNION
+SELECT 'polarity', word, sentiment FROM ({POLARITY_SQL})
+"""
