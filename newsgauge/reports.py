@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsgauge.operators import profile as prof
 from newsgauge.operators import relational as rel
-from newsgauge.plans import cleaning, emotion, engagement, polarity, quality, title_terms
+from newsgauge.plans import cleaning, emotion, engagement, jobs, polarity, quality, title_terms
 from newsgauge.plans.engagement import measures_long
 from newsgauge.schema import EXCLUDED_SOURCE, JUNK_SOURCE, STAFF_BYLINES
+from newsgauge.session import fresh_folder
 from newsgauge.sources.articles import read_articles, read_table
 from newsgauge.sources import word_lists
 from newsgauge.sources.word_lists import lexicon_classes, read_word_lists
@@ -338,3 +339,32 @@ def explain_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def polarity_t_test_by_top(spark: SparkSession, data_dir: str) -> DataFrame:
     return polarity.polarity_t_test_by_top(_article_polarity(spark, data_dir))
+
+
+# --- whole jobs ------------------------------------------------------------------
+# Each writes its tables to a fresh folder under the session's work folder.
+
+def source_engagement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.run_job(spark, "source_engagement_job", data_dir,
+                        fresh_folder(spark, "source_engagement_job"))
+
+
+def top_vs_other_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.run_job(spark, "top_vs_other_job", data_dir, fresh_folder(spark, "top_vs_other_job"))
+
+
+def title_terms_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.run_job(spark, "title_terms_job", data_dir, fresh_folder(spark, "title_terms_job"))
+
+
+def emotion_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.run_job(spark, "emotion_profile_job", data_dir,
+                        fresh_folder(spark, "emotion_profile_job"))
+
+
+def polarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.run_job(spark, "polarity_job", data_dir, fresh_folder(spark, "polarity_job"))
+
+
+def full_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.full_report(spark, data_dir, fresh_folder(spark, "full_report"))

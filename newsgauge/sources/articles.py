@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from newsgauge.schema import ARTICLE_COLUMNS, ARTICLE_SCHEMA
+from newsgauge.schema import ARTICLE_SCHEMA
 
 CORRUPT_COLUMN = "_corrupt_record"
 
@@ -29,8 +29,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw article feed of a data folder, columns in feed order."""
-    return read_table(spark, data_dir, "articles").select(*ARTICLE_COLUMNS)
+    """The raw article feed of a data folder, read with the explicit schema."""
+    return spark.read.schema(ARTICLE_SCHEMA).parquet(table_path(data_dir, "articles"))
 
 
 @dataclass
