@@ -42,6 +42,30 @@ def source_engagement(clean: DataFrame) -> DataFrame:
     """
     means = clean.groupBy("source_name").agg(
         *[F.avg(c).alias(name) for name, c in SOURCE_MEANS.items()])
+    return rank_source_means(means)
+
+
+def source_sums(clean: DataFrame) -> DataFrame:
+    """Per publisher, the sum and non-null count of each averaged measure.
+
+    These add up across parts of the feed, so a stream can keep them as
+    running state and divide at the end.
+    """
+    aggs = []
+    for name, c in SOURCE_MEANS.items():
+        aggs += [F.sum(c).alias(f"{name}_sum"), F.count(c).alias(f"{name}_n")]
+    return clean.groupBy("source_name").agg(*aggs)
+
+
+def means_from_sums(sums: DataFrame) -> DataFrame:
+    """Per-publisher means from :func:`source_sums` (null with no value)."""
+    return sums.select("source_name", *[
+        F.when(F.col(f"{name}_n") > 0, F.col(f"{name}_sum") / F.col(f"{name}_n")).alias(name)
+        for name in SOURCE_MEANS])
+
+
+def rank_source_means(means: DataFrame) -> DataFrame:
+    """Add ``sum`` and ``level_rank`` to per-publisher means; return long form."""
     total = None
     for name in SOURCE_MEANS:
         total = F.col(name) if total is None else total + F.col(name)

@@ -15,7 +15,6 @@ all, and a restarted run skips the tables that already exist.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 
 from newsgauge.plans import cleaning, emotion, engagement, polarity, title_terms
 from newsgauge.session import work_dir
+from newsgauge.storage import FileStore
 from newsgauge.sources.articles import read_articles, read_table
 from newsgauge.sources.word_lists import (lexicon_classes, lexicon_table, normalize_word_lists,
                                           stop_word_table)
@@ -37,22 +37,14 @@ class TableSink:
         self.spark = spark
         self.out_dir = out_dir.rstrip("/")
         self.resume = resume
-        self.run_id = uuid.uuid4().hex[:12]
         self.written: list[tuple[str, int]] = []
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self.store = FileStore(spark)
 
     def path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
 
-    def _fs(self, path: str):
-        p = self._path(path)
-        return p, p.getFileSystem(self._conf)
-
     def exists(self, name: str) -> bool:
-        p, fs = self._fs(self.path(name))
-        return fs.exists(p)
+        return self.store.exists(self.path(name))
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
@@ -61,13 +53,7 @@ class TableSink:
         """Write ``df`` as table ``name`` and return the written table."""
         final = self.path(name)
         if self.resume:
-            if not self.exists(name):
-                staging = f"{self.out_dir}/_staging/{name}-{self.run_id}"
-                df.write.parquet(staging)
-                src, fs = self._fs(staging)
-                dst, _ = self._fs(final)
-                if not fs.rename(src, dst):
-                    raise OSError(f"could not move {staging} to {final}")
+            self.store.write_once(df, final, f"{self.out_dir}/_staging")
         else:
             df.write.mode("overwrite").parquet(final)
         table = self.read(name)

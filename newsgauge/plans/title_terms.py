@@ -189,3 +189,7 @@ SELECT 'emotion', word, sentiment FROM ({EMOTION_SQL})
 UNION
 SELECT 'polarity', word, sentiment FROM ({POLARITY_SQL})
 """
+
+BIGRAM_COUNTS_SQL = f"""
+SELECT ngram, count(*) AS n FROM ({_INTERESTED_BIGRAMS_SQL}) GROUP BY ngram
+"""

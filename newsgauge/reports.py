@@ -17,7 +17,8 @@ from newsgauge.plans import cleaning, emotion, engagement, jobs, polarity, quali
 from newsgauge.plans.engagement import measures_long
 from newsgauge.schema import EXCLUDED_SOURCE, JUNK_SOURCE, STAFF_BYLINES
 from newsgauge.session import fresh_folder
-from newsgauge.sources.articles import read_articles, read_table
+from newsgauge.sources.articles import articles_source, read_articles, read_table
+from newsgauge.streaming import feed
 from newsgauge.sources import word_lists
 from newsgauge.sources.word_lists import lexicon_classes, read_word_lists
 
@@ -368,3 +369,36 @@ def polarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.full_report(spark, data_dir, fresh_folder(spark, "full_report"))
+
+
+# --- streams -----------------------------------------------------------------------
+# Each reads the feed as a stream into a fresh folder under the work folder and
+# returns the result once all available input is processed.
+
+def _stream_run(spark: SparkSession, name: str) -> feed.StreamRun:
+    base = fresh_folder(spark, name)
+    return feed.StreamRun(out_dir=f"{base}/out", checkpoint_dir=f"{base}/checkpoints")
+
+
+def streaming_clean_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.stream_clean_articles(spark, articles_source(data_dir),
+                                      _stream_run(spark, "streaming_clean_articles"))
+
+
+def streaming_source_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.stream_source_engagement(spark, articles_source(data_dir),
+                                         _stream_run(spark, "streaming_source_engagement"))
+
+
+def streaming_emotion_by_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    lists = read_word_lists(spark, data_dir, polarity=False)
+    return feed.stream_emotion_by_top(spark, articles_source(data_dir),
+                                      _stream_run(spark, "streaming_emotion_by_top"),
+                                      lists.stop, lists.emotion, lexicon_classes(lists.emotion))
+
+
+def streaming_title_bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    lists = read_word_lists(spark, data_dir, emotion=False, polarity=False)
+    return feed.stream_title_bigram_counts(spark, articles_source(data_dir),
+                                           _stream_run(spark, "streaming_title_bigram_counts"),
+                                           lists.stop)

@@ -23,6 +23,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def articles_source(data_dir: str) -> str:
+    """A path pattern for the feed's files, whether one file or a folder of them."""
+    return f"{data_dir.rstrip('/')}/articles.parquet*"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
