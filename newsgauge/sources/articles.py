@@ -46,20 +46,28 @@ class CsvRead:
     malformed: DataFrame
 
 
+def _trimmed_text(column):
+    return F.regexp_replace(column, r"^\s+|\s+$", "")
+
+
 def read_articles_csv(spark: SparkSession, paths: str | list[str],
                       schema: T.StructType = ARTICLE_SCHEMA) -> CsvRead:
     """Read the article feed from (gzip) CSV files with a header row.
 
-    The schema is explicit, never inferred.  Quoted fields may hold commas,
-    doubled quotes and line breaks; surrounding white space is trimmed; empty
-    fields and ``NA`` are null; a row with too few fields is padded with nulls.
-    Records that do not fit the schema (bad numbers or timestamps, too many
-    fields) are not dropped: they come back in ``malformed`` with their raw
-    text, and their typed fields are null in neither output.
+    The schema is explicit, never inferred: fields are read as text and cast
+    to their types.  Quoted fields may hold commas, doubled quotes and line
+    breaks; fields are trimmed of surrounding white space; empty fields and
+    ``NA`` are null; a row with too few fields is padded with nulls.
+
+    Records that do not fit are not dropped silently: a value that does not
+    parse as its column's type, or a row with more fields than the schema,
+    goes to ``malformed`` with its parsed fields, a ``reason`` and the raw
+    ``record`` text when the reader kept it.
     """
-    with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
+    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]
+                               + [T.StructField(CORRUPT_COLUMN, T.StringType())])
     raw = (spark.read
-           .schema(with_corrupt)
+           .schema(text_schema)
            .option("header", True)
            .option("multiLine", True)
            .option("escape", '"')
@@ -70,16 +78,27 @@ def read_articles_csv(spark: SparkSession, paths: str | list[str],
            .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
            .option("enforceSchema", True)
            .csv(paths))
-    # The corrupt-record column may only be read alongside other columns once
-    # the scan is materialised, so mark rows before splitting them.
-    marked = raw.withColumn("_bad", F.col(CORRUPT_COLUMN).isNotNull())
-    cleaned = []
+    typed = []
+    bad_values = []
     for field in schema.fields:
-        column = F.col(field.name)
+        text = _trimmed_text(F.col(field.name))
+        present = F.when(text != F.lit(""), text)
         if isinstance(field.dataType, T.StringType):
-            column = F.when(column != F.lit(""), column)
-        cleaned.append(column.alias(field.name))
-    articles = marked.where(~F.col("_bad")).select(*cleaned)
-    malformed = marked.where(F.col("_bad")).select(
-        F.col(CORRUPT_COLUMN).alias("record"))
+            typed.append(present.alias(field.name))
+            continue
+        value = present.try_cast(field.dataType)
+        typed.append(value.alias(field.name))
+        bad_values.append(present.isNotNull() & value.isNull())
+    # The reader flags short and long rows alike; a short row ends in nulls,
+    # while a row with extra fields has its last column filled.
+    too_many = F.col(CORRUPT_COLUMN).isNotNull() & F.col(schema.fields[-1].name).isNotNull()
+    bad_value = F.lit(False)
+    for cond in bad_values:
+        bad_value = bad_value | cond
+    reason = F.when(too_many, F.lit("too_many_fields")).when(bad_value, F.lit("bad_value"))
+    marked = raw.select(*typed, reason.alias("_reason"), F.col(CORRUPT_COLUMN).alias("_record"))
+    names = [f.name for f in schema.fields]
+    articles = marked.where(F.col("_reason").isNull()).select(*names)
+    malformed = marked.where(F.col("_reason").isNotNull()).select(
+        *names, F.col("_reason").alias("reason"), F.col("_record").alias("record"))
     return CsvRead(articles=articles, malformed=malformed)
