@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsgauge.operators import profile as prof
 from newsgauge.operators import relational as rel
-from newsgauge.plans import cleaning, emotion, engagement, jobs, polarity, quality, title_terms
+from newsgauge.plans import (cleaning, emotion, engagement, jobs, models, polarity, quality,
+                             title_terms)
 from newsgauge.plans.engagement import measures_long
 from newsgauge.schema import EXCLUDED_SOURCE, JUNK_SOURCE, STAFF_BYLINES
 from newsgauge.session import fresh_folder
@@ -402,3 +403,20 @@ def streaming_title_bigram_counts(spark: SparkSession, data_dir: str) -> DataFra
     return feed.stream_title_bigram_counts(spark, articles_source(data_dir),
                                            _stream_run(spark, "streaming_title_bigram_counts"),
                                            lists.stop)
+
+
+# --- models and approximations ---------------------------------------------------------
+
+def top_article_logit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.top_article_logit(_clean(spark, data_dir))
+
+
+def interest_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    lists = read_word_lists(spark, data_dir)
+    return models.interest_text_classifier(_totals(spark, data_dir), lists.stop, lists.emotion,
+                                           lists.polarity)
+
+
+def approx_top_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    lists = read_word_lists(spark, data_dir, emotion=False, polarity=False)
+    return title_terms.approx_top_title_words(_totals(spark, data_dir), lists.stop)
