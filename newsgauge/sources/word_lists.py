@@ -55,11 +55,12 @@ def stop_word_table(stop_words: DataFrame, inline_limit: int = INLINE_ROW_LIMIT,
                     broadcast_limit: int = BROADCAST_ROW_LIMIT) -> StopWords:
     """Normalised, distinct stop words; whichever list a word came from."""
     df = normalized_words(stop_words.select("word")).distinct()
-    rows = df.count()
-    inline = None
-    if rows <= inline_limit:
-        inline = sorted(r.word for r in df.collect())
-    return StopWords(df=df, rows=rows, broadcast_limit=broadcast_limit, inline=inline)
+    # One pass reads a small list whole; only a larger one is counted apart.
+    head = df.limit(inline_limit + 1).collect() if inline_limit > 0 else []
+    if inline_limit > 0 and len(head) <= inline_limit:
+        return StopWords(df=df, rows=len(head), broadcast_limit=broadcast_limit,
+                         inline=sorted(r.word for r in head))
+    return StopWords(df=df, rows=df.count(), broadcast_limit=broadcast_limit, inline=None)
 
 
 def lexicon_table(lexicon: DataFrame, broadcast_limit: int = BROADCAST_ROW_LIMIT) -> LookupTable:
