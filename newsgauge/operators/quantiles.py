@@ -28,13 +28,18 @@ def value_counts(df: DataFrame, group_cols: Sequence[str], value_col: str) -> Da
             .groupBy(*group_cols, value_col).agg(F.count(F.lit(1)).alias("_c")))
 
 
-def _positioned(counts: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
+def positioned_counts(counts: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
+    """Add each value's 0-based position span ``[_lo, _hi)`` and the group size ``_n``.
+
+    A row with a null value (a count of dropped values) takes no position.
+    """
     ordered = Window.partitionBy(*group_cols).orderBy(value_col)
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    kept = F.when(F.col(value_col).isNotNull(), F.col("_c"))
     return (counts
-            .withColumn("_hi", F.sum("_c").over(running))
-            .withColumn("_n", F.sum("_c").over(whole))
+            .withColumn("_hi", F.when(F.col(value_col).isNotNull(), F.sum(kept).over(running)))
+            .withColumn("_n", F.sum(kept).over(whole))
             .withColumn("_lo", F.col("_hi") - F.col("_c")))
 
 
@@ -44,7 +49,7 @@ def _at_position(position, value_col: str):
     return F.when(hit, F.col(value_col))
 
 
-def _interpolated(p: float, value_col: str, windowed: bool, group_cols: Sequence[str]):
+def interpolated_quantile(p: float, value_col: str, windowed: bool, group_cols: Sequence[str]):
     pos = (F.col("_n") - 1) * F.lit(p)
     lo = F.floor(pos)
     hi = F.ceil(pos)
@@ -65,10 +70,10 @@ def quantile_summary(df: DataFrame, group_cols: Sequence[str], value_col: str,
     non-null value are absent.
     """
     group_cols = list(group_cols)
-    positioned = _positioned(value_counts(df, group_cols, value_col), group_cols, value_col)
+    positioned = positioned_counts(value_counts(df, group_cols, value_col), group_cols, value_col)
     aggs = [F.min(value_col).alias("min"), F.max(value_col).alias("max"),
             F.sum(F.col(value_col) * F.col("_c")).alias("total")]
-    aggs += [_interpolated(p, value_col, False, group_cols).alias(name)
+    aggs += [interpolated_quantile(p, value_col, False, group_cols).alias(name)
              for name, p in probs.items()]
     # _n is constant within a group; grouping by it too keeps the rows where
     # the window left them, as the data is already partitioned by the group.
@@ -84,12 +89,24 @@ def box_stats(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataF
     ``n_outliers`` counts values outside those fences.  Groups with no
     non-null value are absent.
     """
+    return box_stats_from_counts(value_counts(df, group_cols, value_col), group_cols,
+                                 value_col).drop("n_null")
+
+
+def box_stats_from_counts(counts: DataFrame, group_cols: Sequence[str],
+                          value_col: str) -> DataFrame:
+    """:func:`box_stats` from ``(group, value, _c)`` rows.
+
+    Rows with a null value take no part in the statistics; their counts are
+    added up in ``n_null``.  A group holding only such rows gets null
+    statistics.
+    """
     group_cols = list(group_cols)
-    positioned = _positioned(value_counts(df, group_cols, value_col), group_cols, value_col)
+    positioned = positioned_counts(counts, group_cols, value_col)
     with_q = (positioned
-              .withColumn("_q1", _interpolated(0.25, value_col, True, group_cols))
-              .withColumn("_q2", _interpolated(0.5, value_col, True, group_cols))
-              .withColumn("_q3", _interpolated(0.75, value_col, True, group_cols)))
+              .withColumn("_q1", interpolated_quantile(0.25, value_col, True, group_cols))
+              .withColumn("_q2", interpolated_quantile(0.5, value_col, True, group_cols))
+              .withColumn("_q3", interpolated_quantile(0.75, value_col, True, group_cols)))
     iqr = F.col("_q3") - F.col("_q1")
     fenced = (with_q.withColumn("_flo", F.col("_q1") - 1.5 * iqr)
               .withColumn("_fhi", F.col("_q3") + 1.5 * iqr))
@@ -101,6 +118,9 @@ def box_stats(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataF
         F.first("_q2").alias("median"),
         F.first("_q3").alias("q3"),
         F.max(F.when(v <= F.col("_fhi"), v)).alias("upper"),
-        F.coalesce(F.sum(F.when((v < F.col("_flo")) | (v > F.col("_fhi")), F.col("_c"))),
-                   F.lit(0)).cast("long").alias("n_outliers"),
+        F.when(F.first("_n") > 0, F.coalesce(
+            F.sum(F.when((v < F.col("_flo")) | (v > F.col("_fhi")), F.col("_c"))),
+            F.lit(0))).cast("long").alias("n_outliers"),
+        F.coalesce(F.sum(F.when(v.isNull(), F.col("_c"))), F.lit(0)).cast("long").alias("n_null"),
     )
+

@@ -10,11 +10,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsgauge.functions.distributions import t_critical, t_two_sided_p
-from newsgauge.operators.quantiles import quantile_summary, value_counts
+from newsgauge.operators.quantiles import interpolated_quantile, positioned_counts, value_counts
 from newsgauge.operators.reshape import unpivot
 
 
@@ -119,33 +119,39 @@ def kde_density(df: DataFrame, group_cols: Sequence[str], value_col: str,
     """Gaussian kernel density of a value per group on an even grid.
 
     Grid point ``k`` (0 to ``points - 1``) sits at ``min + k (max - min) /
-    (points - 1)``.  Each distinct value meets the grid inside its own task
-    (a generator, not a join) and the kernel sums are partially aggregated
-    there, so only ``groups x points`` partial sums are shuffled.  Groups
-    with fewer than two values are absent.
+    (points - 1)``.  Values are collapsed to distinct ``(value, count)``
+    rows; one window pass per group attaches the group's size, range,
+    quartiles, standard deviation and bandwidth to each of them; each
+    distinct value then meets the grid inside its own task (a generator, not
+    a join) and the kernel sums are partially aggregated there, so only
+    ``groups x points`` partial sums are shuffled.  Groups with fewer than
+    two values are absent.
     """
     group_cols = list(group_cols)
-    spread = (df.where(F.col(value_col).isNotNull()).groupBy(*group_cols)
-              .agg(F.stddev_samp(value_col).alias("_sd")))
-    summary = quantile_summary(df, group_cols, value_col, {"_q1": 0.25, "_q3": 0.75})
-    stats = (summary.join(spread, group_cols).where(F.col("n") >= 2)
+    positioned = positioned_counts(value_counts(df, group_cols, value_col), group_cols, value_col)
+    whole = Window.partitionBy(*group_cols)
+    v = F.col(value_col).cast("double")
+    stats = (positioned
+             .withColumn("_mean", F.sum(v * F.col("_c")).over(whole) / F.col("_n"))
+             .withColumn("_min", F.min(v).over(whole))
+             .withColumn("_max", F.max(v).over(whole))
+             .withColumn("_q1", interpolated_quantile(0.25, value_col, True, group_cols))
+             .withColumn("_q3", interpolated_quantile(0.75, value_col, True, group_cols))
+             .withColumn("_sd", F.sqrt(F.sum(F.col("_c") * F.pow(v - F.col("_mean"), 2)).over(whole)
+                                       / (F.col("_n") - 1)))
+             .where(F.col("_n") >= 2)
              .withColumn("_h", kde_bandwidth(F.col("_sd"), F.col("_q3") - F.col("_q1"),
-                                             F.col("n"), F.col("min")))
-             .select(*group_cols, "n", F.col("min").alias("_min"), F.col("max").alias("_max"), "_h"))
-    counts = value_counts(df, group_cols, value_col)
-    # stats holds one small row per group; the join leaves the choice of
-    # strategy to adaptive execution, which sees its real size.
-    grid = counts.join(stats, group_cols).select(
-        *group_cols, value_col, "_c", "n", "_min", "_max", "_h",
-        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+                                             F.col("_n"), F.col("_min"))))
+    grid = stats.select(*group_cols, value_col, "_c", "_n", "_min", "_max", "_h",
+                        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     x = F.col("_min") + F.col("point") * (F.col("_max") - F.col("_min")) / F.lit(points - 1)
     z = (x - F.col(value_col)) / F.col("_h")
     kernel = F.col("_c") * F.exp(-0.5 * z * z)
-    summed = grid.groupBy(*group_cols, "point", "n", "_min", "_max", "_h").agg(
+    summed = grid.groupBy(*group_cols, "point", "_n", "_min", "_max", "_h").agg(
         F.sum(kernel).alias("_s"))
     return summed.select(
         *group_cols, F.col("point").cast("int").alias("point"), x.alias("x"),
-        (F.col("_s") / (F.col("n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"))
+        (F.col("_s") / (F.col("_n") * F.col("_h") * F.lit(math.sqrt(2 * math.pi)))).alias("density"))
 
 
 def log_grid_counts(df: DataFrame, pairs: Sequence[tuple[str, str]], group_col: str,

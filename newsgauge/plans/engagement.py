@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsgauge.functions.columns import log10_positive, trimmed
-from newsgauge.operators.quantiles import box_stats, quantile_summary
+from newsgauge.operators.quantiles import box_stats, box_stats_from_counts, quantile_summary
 from newsgauge.operators.relational import rows_at_max
 from newsgauge.operators.reshape import unpivot
 from newsgauge.operators.statistics import (correlation_matrix, kde_density, log_grid_counts,
@@ -120,13 +120,14 @@ def engagement_box_by_top(clean: DataFrame) -> DataFrame:
     ``n_dropped``.
     """
     long = measures_long(clean.where(F.col("top_article").isNotNull()), ids=("top_article",))
-    logged = long.withColumn("value", log10_positive("count"))
+    logged = long.select("category", "top_article", log10_positive("count").alias("value"))
     keys = ["category", "top_article"]
-    sizes = logged.groupBy(*keys).agg(F.count("value").alias("n"),
-                                      F.count_if(F.col("value").isNull()).alias("n_dropped"))
-    boxes = box_stats(logged, keys, "value").drop("n")
-    return sizes.join(boxes, keys, "left").select(
-        *keys, "n", "n_dropped", "lower", "q1", "median", "q3", "upper", "n_outliers")
+    # One pass counts each distinct log value, the dropped ones under null.
+    counts = logged.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_c"))
+    boxes = box_stats_from_counts(counts, keys, "value")
+    return boxes.select(*keys, F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+                        F.col("n_null").alias("n_dropped"), "lower", "q1", "median", "q3",
+                        "upper", "n_outliers")
 
 
 def top_article_t_tests(clean: DataFrame, conf: float = 0.99) -> DataFrame:

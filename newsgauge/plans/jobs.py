@@ -161,8 +161,7 @@ def polarity_job(ctx: JobContext) -> DataFrame:
     ctx.sink.write("polarity_range", polarity.polarity_range(scores))
     ctx.sink.write("extreme_polarity_articles",
                    polarity.extreme_polarity_articles(scores, ctx.clean()))
-    low = scores.agg(F.min("diff")).scalar()
-    article = scores.where(F.col("diff") == low).agg(F.min("news_id")).scalar()
+    article = polarity.lowest_article(scores)
     ctx.sink.write("explain_polarity",
                    hits.where(F.col("news_id") == article).select("news_id", "word", "sentiment"))
     return scores

@@ -55,10 +55,10 @@ def polarity_range(polarity: DataFrame) -> DataFrame:
 
 def extreme_polarity_articles(polarity: DataFrame, clean: DataFrame) -> DataFrame:
     """Articles at the lowest or highest polarity with publisher and URL."""
-    low = polarity.agg(F.min("diff")).scalar()
-    high = polarity.agg(F.max("diff")).scalar()
-    tagged = F.array(F.when(F.col("diff") == low, F.lit("min")),
-                     F.when(F.col("diff") == high, F.lit("max")))
+    bounds = polarity.agg(F.struct(F.min("diff").alias("low"),
+                                   F.max("diff").alias("high"))).scalar()
+    tagged = F.array(F.when(F.col("diff") == bounds["low"], F.lit("min")),
+                     F.when(F.col("diff") == bounds["high"], F.lit("max")))
     extremes = (polarity.select("news_id", "source_name", F.explode(tagged).alias("extreme"))
                 .where(F.col("extreme").isNotNull()))
     # Only the few extreme ids look up their URL; copies of a record agree.
@@ -71,12 +71,16 @@ def extreme_polarity_articles(polarity: DataFrame, clean: DataFrame) -> DataFram
 def explain_polarity(polarity: DataFrame, texts: DataFrame, stop: StopWords,
                      lexicon: LookupTable) -> DataFrame:
     """The polarity hits behind the lowest-id article at the minimum polarity."""
-    low = polarity.agg(F.min("diff")).scalar()
-    article = polarity.where(F.col("diff") == low).agg(F.min("news_id")).scalar()
+    article = lowest_article(polarity)
     return polarity_hits(texts.where(F.col("news_id") == article), stop, lexicon).select(
         "news_id", "word", "sentiment")
 
 
+def lowest_article(polarity: DataFrame):
+    """Scalar subquery: the smallest news_id among articles at the minimum polarity."""
+    return polarity.agg(F.min(F.struct("diff", "news_id"))).scalar()["news_id"]
+
+
 def polarity_t_test_by_top(polarity: DataFrame, conf: float = 0.99) -> DataFrame:
     """Welch test of article polarity, top minus other articles."""
     return welch_t_test(polarity, "top_article", "Yes", "No", ["diff"], conf=conf)
