@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsgauge.operators.partitioning import spread_rows
 from newsgauge.operators.reshape import unpivot
 from newsgauge.operators.text import remove_stop_words, tag_with_lexicon, tokenize_words
 from newsgauge.plans.cleaning import INTERESTED, TOTALS_SQL
@@ -38,9 +39,16 @@ def article_text(totals: DataFrame, fallback: bool = False) -> DataFrame:
             .where(F.col("text").isNotNull()))
 
 
+def spread_texts(texts: DataFrame) -> DataFrame:
+    """Texts spread over at least as many tasks as the cluster has cores."""
+    if texts.isStreaming:
+        return texts
+    return spread_rows(texts)
+
+
 def text_tokens(texts: DataFrame, stop: StopWords) -> DataFrame:
     """Non-stop tokens of the texts with the article columns and position."""
-    return remove_stop_words(tokenize_words(texts, "text", TEXT_COLUMNS), stop)
+    return remove_stop_words(tokenize_words(spread_texts(texts), "text", TEXT_COLUMNS), stop)
 
 
 def emotion_hits(texts: DataFrame, stop: StopWords, emotion: LookupTable) -> DataFrame:

@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 
 from newsgauge.functions.text import word_tokens
 from newsgauge.plans.cleaning import INTERESTED
-from newsgauge.plans.emotion import article_class_counts
-from newsgauge.operators.text import tag_with_lexicon, tokenize_words
+from newsgauge.operators.partitioning import spread_rows
 from newsgauge.schema import COMMENT_COUNT, REACTIONS, SHARES
 from newsgauge.session import work_dir
-from newsgauge.sources.word_lists import LookupTable, StopWords, lexicon_classes
+from newsgauge.sources.word_lists import StopWords
 
 LOGIT_TERMS = {"log_reactions": REACTIONS, "log_comments": COMMENT_COUNT, "log_shares": SHARES}
 
@@ -62,55 +61,42 @@ def top_article_logit(clean: DataFrame, max_iter: int = 50, tol: float = 1e-10)
     return spark.createDataFrame(list(zip(terms, coefs)), "term string, coefficient double")
 
 
-def interest_text_classifier(totals: DataFrame, stop: StopWords, emotion: LookupTable,
-                             polarity: LookupTable, test_share: int = 5,
+def interest_text_classifier(totals: DataFrame, stop: StopWords, test_share: int = 5,
                              features: int = 1 << 16, max_iter: int = 20,
                              reg: float = 1.0) -> DataFrame:
     """Learn which headline and body words draw engagement; score every article.
 
     Each clean article's headline and body are tokenized in the JVM, stop
-    words removed, and turned into TF-IDF features plus its counts of each
-    emotion and polarity class.  A logistic regression is trained on the
-    labelled articles outside the held-out share (every ``test_share``-th
-    bucket of the article id, so repeated records stay together) and scores
-    every article.  Returns ``news_id, interested, split, probability,
-    prediction`` with the probability of ``'Yes'``.  The ridge penalty
-    ``reg`` keeps the many word features from overfitting.
+    words removed, and turned into hashed TF-IDF features.  A logistic
+    regression is trained on the labelled articles outside the held-out
+    share (every ``test_share``-th bucket of the article id, so repeated
+    records stay together) and scores every article.  Returns ``news_id,
+    interested, split, probability, prediction`` with the probability of
+    ``'Yes'``.  The ridge penalty ``reg`` keeps the many word features from
+    overfitting.
     """
     work_dir(totals.sparkSession)
     text = F.concat_ws(" ", F.coalesce("title", F.lit("")), F.coalesce("content", F.lit("")))
-    articles = totals.select("news_id", "source_name", "top_article", INTERESTED,
-                             text.alias("text"))
-    tokens = tokenize_words(articles.select("news_id", "text"), "text", ["news_id"])
-    classes = []
-    for lexicon, prefix in ((emotion, "emo"), (polarity, "pol")):
-        tagged = tag_with_lexicon(tokens, lexicon)
-        names = lexicon_classes(lexicon)
-        counts = article_class_counts(tagged, names, ["news_id"])
-        counts = counts.select("news_id", *[F.col(c).cast("double").alias(f"{prefix}_{c}")
-                                            for c in names])
-        articles = articles.join(counts.dropDuplicates(["news_id"]), "news_id", "left")
-        classes += [f"{prefix}_{c}" for c in names]
-    articles = articles.fillna(0.0, subset=classes)
     split = F.when(F.col(INTERESTED).isNull(), F.lit("unlabelled")).when(
         F.pmod(F.xxhash64("news_id"), F.lit(test_share)) == 0, F.lit("test")).otherwise(F.lit("train"))
-    # Fitting reads the prepared articles several times (IDF, each solver
-    # pass, scoring); a checkpoint in the shared folder computes them once.
-    data = (articles.withColumn("tokens", word_tokens("text"))
-            .withColumn("label", F.when(F.col(INTERESTED) == "Yes", 1.0).otherwise(0.0))
-            .withColumn("split", split)
-            .checkpoint(eager=True))
-    pipeline = Pipeline(stages=[
+    data = spread_rows(totals.select(
+        "news_id", INTERESTED, split.alias("split"),
+        F.when(F.col(INTERESTED) == "Yes", 1.0).otherwise(0.0).alias("label"),
+        word_tokens(text).alias("tokens")))
+    featurize = Pipeline(stages=[
         StopWordsRemover(inputCol="tokens", outputCol="words", stopWords=stop.inline or [],
                          caseSensitive=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=features),
-        IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2),
-        VectorAssembler(inputCols=["tfidf", *classes], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
-                           elasticNetParam=0.0, maxIter=max_iter),
-    ])
-    model = pipeline.fit(data.where(F.col("split") == "train"))
-    scored = model.transform(data)
+        IDF(inputCol="tf", outputCol="features", minDocFreq=2),
+    ]).fit(data)
+    # The solver passes over the feature vectors many times; computing them
+    # once into the shared checkpoint folder keeps each pass a plain read.
+    featured = featurize.transform(data).select(
+        "news_id", INTERESTED, "split", "label", "features").checkpoint(eager=True)
+    model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
+                               elasticNetParam=0.0, maxIter=max_iter).fit(
+        featured.where(F.col("split") == "train"))
+    scored = model.transform(featured)
     return scored.select(
         "news_id", INTERESTED, "split",
         vector_to_array("probability")[1].alias("probability"),

@@ -412,9 +412,8 @@ def top_article_logit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interest_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    lists = read_word_lists(spark, data_dir)
-    return models.interest_text_classifier(_totals(spark, data_dir), lists.stop, lists.emotion,
-                                           lists.polarity)
+    lists = read_word_lists(spark, data_dir, emotion=False, polarity=False)
+    return models.interest_text_classifier(_totals(spark, data_dir), lists.stop)
 
 
 def approx_top_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
