@@ -49,15 +49,20 @@ class TableSink:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as table ``name`` and return the written table."""
+    def write(self, name: str, df: DataFrame, listed: bool = True) -> DataFrame:
+        """Write ``df`` as table ``name`` and return the written table.
+
+        ``listed`` tables are reported in :meth:`summary`; working tables that
+        only feed later steps are written but not listed.
+        """
         final = self.path(name)
         if self.resume:
             self.store.write_once(df, final, f"{self.out_dir}/_staging")
         else:
             df.write.mode("overwrite").parquet(final)
         table = self.read(name)
-        self.written.append((name, table.count()))
+        if listed:
+            self.written.append((name, table.count()))
         return table
 
     def summary(self) -> DataFrame:
@@ -78,16 +83,16 @@ class JobContext:
     def raw(self) -> DataFrame:
         return read_articles(self.spark, self.input_dir)
 
-    def _once(self, name: str, build) -> DataFrame:
+    def _once(self, name: str, build, listed: bool = True) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = self.sink.write(name, build())
+            self._tables[name] = self.sink.write(name, build(), listed)
         return self._tables[name]
 
     def clean(self) -> DataFrame:
         return self._once("clean_articles", lambda: cleaning.clean_articles(self.raw()))
 
     def totals(self) -> DataFrame:
-        return self._once("totals", lambda: cleaning.with_totals(self.clean()))
+        return self._once("totals", lambda: cleaning.with_totals(self.clean()), listed=False)
 
     def word_lists(self) -> DataFrame:
         return self._once("normalize_word_lists", lambda: normalize_word_lists(

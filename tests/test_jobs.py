@@ -59,6 +59,7 @@ def test_report_counts_match_reports(spark, sf_small, tmp_path):
                  "extreme_polarity_articles", "max_engagement_gap"]:
         assert summary[name] == getattr(reports, name)(spark, sf_small).count(), name
     assert summary["explain_polarity"] == reports.explain_polarity(spark, sf_small).count()
-    assert summary["totals"] == summary["clean_articles"]
+    assert "totals" not in summary
+    assert spark.read.parquet(str(tmp_path / "r" / "totals")).count() == summary["clean_articles"]
     assert spark.read.parquet(str(tmp_path / "r" / "article_polarity")) \
         .where(F.col("diff").isNull()).count() == 0
