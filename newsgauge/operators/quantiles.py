@@ -67,9 +67,12 @@ def quantile_summary(df: DataFrame, group_cols: Sequence[str], value_col: str,
     """Per group: ``n``, ``min``, ``max``, ``total`` and each named quantile.
 
     ``total`` is the sum of the values (exact for integers).  Groups with no
-    non-null value are absent.
+    non-null value are absent.  Without groups the whole table is one group,
+    ranked over value buckets (see :func:`global_quantile_summary`).
     """
     group_cols = list(group_cols)
+    if not group_cols:
+        return global_quantile_summary(df, value_col, probs)
     positioned = positioned_counts(value_counts(df, group_cols, value_col), group_cols, value_col)
     aggs = [F.min(value_col).alias("min"), F.max(value_col).alias("max"),
             F.sum(F.col(value_col) * F.col("_c")).alias("total")]
@@ -81,6 +84,53 @@ def quantile_summary(df: DataFrame, group_cols: Sequence[str], value_col: str,
             .withColumnRenamed("_n", "n"))
 
 
+def global_quantile_summary(df: DataFrame, value_col: str,
+                            probs: Mapping[str, float] = QUARTILES,
+                            buckets: int | None = None) -> DataFrame:
+    """Exact quantiles of a whole column without ranking it in one task.
+
+    The distinct values and their counts are computed once and checkpointed.
+    An approximate quantile sketch of them picks bucket bounds (a short list
+    on the driver); each bucket ranks its own values in a window, and the
+    buckets' sizes -- one small row per bucket, broadcast -- turn local
+    ranks into global positions.  The quantiles are then conditional
+    aggregates with partial aggregation.  One row, or none for no values.
+    """
+    from newsgauge.session import work_dir
+
+    spark = df.sparkSession
+    work_dir(spark)
+    parts = buckets or max(2, spark.sparkContext.defaultParallelism)
+    counts = value_counts(df, [], value_col).checkpoint(eager=True)
+    cuts = [i / parts for i in range(1, parts)]
+    sketch = counts.agg(F.percentile_approx(value_col, cuts, 10_000)).first()[0] or []
+    bounds = sorted(set(sketch))
+    v = F.col(value_col)
+    # Bucket k holds the values above k bounds: a CASE chain over the sorted bounds.
+    bucket = F.lit(len(bounds))
+    for k in range(len(bounds) - 1, -1, -1):
+        bucket = F.when(v <= F.lit(bounds[k]), F.lit(k)).otherwise(bucket)
+    bucketed = counts.withColumn("_bucket", bucket.cast("int"))
+    sizes = bucketed.groupBy("_bucket").agg(F.sum("_c").alias("_size"))
+    offsets = sizes.select(
+        "_bucket",
+        (F.sum("_size").over(Window.orderBy("_bucket")) - F.col("_size")).alias("_offset"),
+        F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(
+            Window.unboundedPreceding, Window.unboundedFollowing)).alias("_n"))
+    local = F.sum("_c").over(Window.partitionBy("_bucket").orderBy(value_col).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow))
+    # One row per bucket: a bounded table, broadcast to every task.
+    ranked = (bucketed.withColumn("_local", local)
+              .join(F.broadcast(offsets), "_bucket")
+              .withColumn("_hi", F.col("_offset") + F.col("_local"))
+              .withColumn("_lo", F.col("_hi") - F.col("_c")))
+    aggs = [F.min(value_col).alias("min"), F.max(value_col).alias("max"),
+            F.sum(v * F.col("_c")).alias("total")]
+    aggs += [interpolated_quantile(p, value_col, False, []).alias(name)
+             for name, p in probs.items()]
+    return ranked.groupBy("_n").agg(*aggs).withColumnRenamed("_n", "n")
+
+
 def box_stats(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
     """Per group: ``n, lower, q1, median, q3, upper, n_outliers``.
 

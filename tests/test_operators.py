@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from newsgauge.functions.columns import not_in_keep_null
 from newsgauge.functions.text import ngram_structs, word_tokens
 from newsgauge.operators.profile import null_counts, profile_table
-from newsgauge.operators.quantiles import box_stats, quantile_summary
+from newsgauge.operators.quantiles import box_stats, global_quantile_summary, quantile_summary
 from newsgauge.operators.ranking import add_row_id, rank_levels, top_n_with_ties
 from newsgauge.operators.reshape import pivot_values, transpose_table, unpivot
 from newsgauge.operators.text import tokenize_ngrams
@@ -161,3 +161,18 @@ def test_box_stats_match_numpy_with_a_hot_group(spark):
     summary = quantile_summary(df, [], "v").first()
     allv = np.array(hot + [1, 2, 3, 4, 100], dtype=float)
     assert summary.n == len(allv) and summary.median == np.quantile(allv, 0.5)
+
+
+def test_global_quantiles_over_buckets(spark):
+    rnd = np.random.default_rng(11)
+    vals = rnd.integers(-40, 400, 5000).tolist() + [17] * 2500
+    df = spark.createDataFrame([(int(v),) for v in vals] + [(None,)], "v long").repartition(5)
+    probs = {"p10": 0.1, "q1": 0.25, "median": 0.5, "q3": 0.75, "p99": 0.99}
+    got = global_quantile_summary(df, "v", probs, buckets=7).first()
+    arr = np.array(vals, dtype=float)
+    assert got.n == len(vals) and got["min"] == arr.min() and got["max"] == arr.max()
+    assert got.total == int(arr.sum())
+    for name, p in probs.items():
+        assert got[name] == pytest.approx(np.quantile(arr, p), abs=1e-9), name
+    empty = global_quantile_summary(df.where("v is null"), "v", probs, buckets=3)
+    assert empty.count() == 0
