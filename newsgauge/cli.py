@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import SparkSession
+
 from newsgauge.plans.jobs import QUESTION_JOBS, full_report, run_job
 from newsgauge.session import build_session
 
@@ -24,6 +26,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--job", choices=sorted(QUESTION_JOBS), help="run one question job only")
     parser.add_argument("--master", help="Spark master, when not set by spark-submit")
     args = parser.parse_args(argv)
+    owned = SparkSession.getActiveSession() is None
     spark = build_session("newsgauge-report", master=args.master)
     if args.job:
         result = run_job(spark, args.job, args.input, args.output)
@@ -31,7 +34,8 @@ def main(argv: list[str] | None = None) -> int:
     else:
         for row in full_report(spark, args.input, args.output).collect():
             print(f"{row.result}\t{row.rows}")
-    spark.stop()
+    if owned:
+        spark.stop()
     return 0
 
 

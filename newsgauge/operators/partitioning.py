@@ -17,7 +17,13 @@ def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     would run those shuffles.
     """
     spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or spark.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) leave the
+        # layout to the server.
+        return df
+    if current >= target:
         return df
     return df.repartition(target)

@@ -27,8 +27,7 @@ def pivot_values(df: DataFrame, ids: Sequence[str], key: str, value: str,
     """
     grouped = df.groupBy(*ids).pivot(key, list(keys))
     if not check_unique:
-        wide = grouped.agg(F.first(value))
-        out = wide
+        out = grouped.agg(F.first(value))
     else:
         wide = grouped.agg(F.first(value).alias("v"), F.count(F.lit(1)).alias("n"))
         cells = [str(k) for k in keys]
