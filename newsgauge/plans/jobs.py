@@ -15,6 +15,8 @@ all, and a restarted run skips the tables that already exist.
 
 from __future__ import annotations
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +35,11 @@ DEFAULT_REACTION_SOURCE = "Meridian Daily"
 class TableSink:
     """Writes named tables as Parquet folders under one output folder."""
 
-    def __init__(self, spark: SparkSession, out_dir: str, resume: bool = False):
+    def __init__(self, spark: SparkSession, out_dir: str, resume: bool = False,
+                 threads: int = 1):
         self.spark = spark
+        self.threads = threads
+        self._lock = threading.Lock()
         self.out_dir = out_dir.rstrip("/")
         self.resume = resume
         self.written: list[tuple[str, int]] = []
@@ -62,9 +67,25 @@ class TableSink:
             df.write.mode("overwrite").parquet(final)
         table = self.read(name)
         if listed:
-            self.written.append((name, table.count()))
+            rows = table.count()
+            with self._lock:
+                self.written.append((name, rows))
         return table
 
+    def write_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write independent tables concurrently; return the written tables by name.
+
+        Each table is its own Spark job.  With ``threads`` above 1 they are
+        submitted together, so the scheduler can fill idle cores with the
+        next job's tasks; one thread (the default) writes them in turn, which
+        measured faster for small inputs on one machine.
+        """
+        if len(tables) <= 1 or self.threads <= 1:
+            return {name: self.write(name, df) for name, df in tables.items()}
+        with ThreadPoolExecutor(max_workers=min(self.threads, len(tables))) as pool:
+            futures = {name: pool.submit(self.write, name, df) for name, df in tables.items()}
+            return {name: future.result() for name, future in futures.items()}
+
     def summary(self) -> DataFrame:
         """One row per table written (or found) in this run: ``result, rows``."""
         return self.spark.createDataFrame(self.written, "result string, rows bigint")
@@ -111,32 +132,38 @@ class JobContext:
 def source_engagement_job(ctx: JobContext) -> DataFrame:
     """Question one: which publisher draws the most engagement."""
     raw = ctx.raw()
-    ctx.sink.write("articles_per_source", cleaning.articles_per_source(raw))
-    ctx.sink.write("junk_source_rows", cleaning.junk_source_rows(raw))
-    ctx.sink.write("missing_engagement_count", cleaning.missing_engagement_count(raw))
-    return ctx.sink.write("source_engagement", engagement.source_engagement(ctx.clean()))
+    clean = ctx.clean()
+    return ctx.sink.write_all({
+        "articles_per_source": cleaning.articles_per_source(raw),
+        "junk_source_rows": cleaning.junk_source_rows(raw),
+        "missing_engagement_count": cleaning.missing_engagement_count(raw),
+        "source_engagement": engagement.source_engagement(clean),
+    })["source_engagement"]
 
 
 def top_vs_other_job(ctx: JobContext) -> DataFrame:
     """Question two: do top articles draw more, and which others beat them."""
     clean = ctx.clean()
-    ctx.sink.write("silent_top_articles", engagement.silent_top_articles(ctx.raw()))
-    ctx.sink.write("engagement_box_by_top", engagement.engagement_box_by_top(clean))
-    ctx.sink.write("max_engagement_gap", engagement.max_engagement_gap(clean))
-    ctx.sink.write("most_reacted_article",
-                   engagement.most_reacted_article(clean, ctx.reaction_source))
-    ctx.sink.write("engagement_correlation", engagement.engagement_correlation(clean))
-    return ctx.sink.write("top_article_t_tests", engagement.top_article_t_tests(clean))
+    return ctx.sink.write_all({
+        "silent_top_articles": engagement.silent_top_articles(ctx.raw()),
+        "engagement_box_by_top": engagement.engagement_box_by_top(clean),
+        "max_engagement_gap": engagement.max_engagement_gap(clean),
+        "most_reacted_article": engagement.most_reacted_article(clean, ctx.reaction_source),
+        "engagement_correlation": engagement.engagement_correlation(clean),
+        "top_article_t_tests": engagement.top_article_t_tests(clean),
+    })["top_article_t_tests"]
 
 
 def title_terms_job(ctx: JobContext) -> DataFrame:
     """Question three: which headline words and phrases occur in engaged articles."""
     totals = ctx.totals()
     stop = ctx.stop()
-    ctx.sink.write("total_engagement_summary", engagement.total_engagement_summary(totals))
-    ctx.sink.write("interested_counts", engagement.interested_counts(totals))
-    ctx.sink.write("top_title_words", title_terms.top_title_words(totals, stop))
-    return ctx.sink.write("top_title_bigrams", title_terms.top_title_bigrams(totals, stop))
+    return ctx.sink.write_all({
+        "total_engagement_summary": engagement.total_engagement_summary(totals),
+        "interested_counts": engagement.interested_counts(totals),
+        "top_title_words": title_terms.top_title_words(totals, stop),
+        "top_title_bigrams": title_terms.top_title_bigrams(totals, stop),
+    })["top_title_bigrams"]
 
 
 def emotion_profile_job(ctx: JobContext) -> DataFrame:
@@ -147,10 +174,14 @@ def emotion_profile_job(ctx: JobContext) -> DataFrame:
     tagged = ctx.sink.write("emotion_words", emotion.emotion_words(
         emotion.emotion_hits(texts, ctx.stop(), emo)))
     counts = emotion.article_class_counts(tagged, classes)
-    by_top = ctx.sink.write("emotion_by_top", emotion.emotion_by_top(counts, classes))
-    by_interest = ctx.sink.write("emotion_by_interest", emotion.emotion_by_interest(counts, classes))
-    ctx.sink.write("emotion_interest_matrix", emotion.emotion_profile_matrix(by_interest))
-    return ctx.sink.write("emotion_profile_matrix", emotion.emotion_profile_matrix(by_top))
+    by_top = emotion.emotion_by_top(counts, classes)
+    by_interest = emotion.emotion_by_interest(counts, classes)
+    return ctx.sink.write_all({
+        "emotion_by_top": by_top,
+        "emotion_by_interest": by_interest,
+        "emotion_interest_matrix": emotion.emotion_profile_matrix(by_interest),
+        "emotion_profile_matrix": emotion.emotion_profile_matrix(by_top),
+    })["emotion_profile_matrix"]
 
 
 def polarity_job(ctx: JobContext) -> DataFrame:
@@ -161,14 +192,15 @@ def polarity_job(ctx: JobContext) -> DataFrame:
     # The hits feed three tables; a checkpoint keeps them from being recomputed.
     hits = polarity.polarity_hits(texts, stop, pol).checkpoint(eager=True)
     scores = ctx.sink.write("article_polarity", polarity.article_polarity(hits))
-    ctx.sink.write("top_sentiment_words", polarity.top_sentiment_words(hits))
-    ctx.sink.write("polarity_box_by_source", polarity.polarity_box_by_source(scores))
-    ctx.sink.write("polarity_range", polarity.polarity_range(scores))
-    ctx.sink.write("extreme_polarity_articles",
-                   polarity.extreme_polarity_articles(scores, ctx.clean()))
     article = polarity.lowest_article(scores)
-    ctx.sink.write("explain_polarity",
-                   hits.where(F.col("news_id") == article).select("news_id", "word", "sentiment"))
+    ctx.sink.write_all({
+        "top_sentiment_words": polarity.top_sentiment_words(hits),
+        "polarity_box_by_source": polarity.polarity_box_by_source(scores),
+        "polarity_range": polarity.polarity_range(scores),
+        "extreme_polarity_articles": polarity.extreme_polarity_articles(scores, ctx.clean()),
+        "explain_polarity": hits.where(F.col("news_id") == article)
+                                .select("news_id", "word", "sentiment"),
+    })
     return scores
 
 
