@@ -390,3 +390,21 @@ APPROX_DISTINCT_AUTHORS_EXACT_SQL = f"""
 SELECT source_name, count(DISTINCT trim(author)) AS authors
 FROM ({CLEAN_ARTICLES_SQL}) WHERE author IS NOT NULL GROUP BY source_name
 """
+
+ENGAGEMENT_DENSITY_SQL = f"""
+WITH l AS (SELECT category, top_article, log10("count") AS v FROM ({_LONG_MEASURES_SQL})
+           WHERE top_article IS NOT NULL AND "count" > 0),
+s AS (SELECT category, top_article, count(*) AS n, min(v) AS mn, max(v) AS mx,
+             stddev_samp(v) AS sd,
+             quantile_cont(v, 0.75) - quantile_cont(v, 0.25) AS iqr
+      FROM l GROUP BY ALL HAVING count(*) >= 2),
+b AS (SELECT *, 0.9 * CASE WHEN least(sd, iqr / 1.34) > 0 THEN least(sd, iqr / 1.34)
+                           WHEN sd > 0 THEN sd WHEN abs(mn) > 0 THEN abs(mn) ELSE 1 END
+                    * pow(n, -0.2) AS h FROM s),
+g AS (SELECT b.*, p.point, mn + p.point * (mx - mn) / 511 AS x
+      FROM b CROSS JOIN (SELECT CAST(range AS INTEGER) AS point FROM range(512)) p)
+SELECT g.category, g.top_article, g.point, g.x,
+       sum(exp(-0.5 * pow((g.x - l.v) / g.h, 2))) / (g.n * g.h * sqrt(2 * pi())) AS density
+FROM g JOIN l ON g.category = l.category AND g.top_article = l.top_article
+GROUP BY g.category, g.top_article, g.point, g.x, g.n, g.h
+"""

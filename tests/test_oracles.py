@@ -39,6 +39,7 @@ CASES = {
     "box_stats_total_by_source": engagement.BOX_STATS_TOTAL_BY_SOURCE_SQL,
     "engagement_box_by_top": engagement.ENGAGEMENT_BOX_BY_TOP_SQL,
     "engagement_pair_bins": engagement.ENGAGEMENT_PAIR_BINS_SQL,
+    "engagement_density": engagement.ENGAGEMENT_DENSITY_SQL,
     "tokenize_words": title_terms.TOKENIZE_WORDS_SQL,
     "remove_stop_words": title_terms.REMOVE_STOP_WORDS_SQL,
     "tag_emotion_classes": title_terms.TAG_EMOTION_CLASSES_SQL,
