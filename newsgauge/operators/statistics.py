@@ -10,11 +10,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsgauge.functions.distributions import t_critical, t_two_sided_p
-from newsgauge.operators.quantiles import interpolated_quantile, positioned_counts, value_counts
+from newsgauge.operators.quantiles import (group_positions, interpolated_quantile, join_per_group,
+                                           saved_counts, value_counts)
 from newsgauge.operators.reshape import unpivot
 
 
@@ -119,31 +120,33 @@ def kde_density(df: DataFrame, group_cols: Sequence[str], value_col: str,
     """Gaussian kernel density of a value per group on an even grid.
 
     Grid point ``k`` (0 to ``points - 1``) sits at ``min + k (max - min) /
-    (points - 1)``.  Values are collapsed to distinct ``(value, count)``
-    rows; one window pass per group attaches the group's size, range,
-    quartiles, standard deviation and bandwidth to each of them; each
-    distinct value then meets the grid inside its own task (a generator, not
-    a join) and the kernel sums are partially aggregated there, so only
-    ``groups x points`` partial sums are shuffled.  Groups with fewer than
-    two values are absent.
+    (points - 1)``.  Values are collapsed to checkpointed distinct
+    ``(value, count)`` rows.  The group's size, range, quartiles and mean come
+    from one aggregation over their bucketed positions, the standard
+    deviation from a second pass about that mean; both are one small row per
+    group.  Each distinct value then meets the grid inside its own task (a
+    generator, not a join) and the kernel sums are partially aggregated
+    there, so only ``groups x points`` partial sums are shuffled.  Groups
+    with fewer than two values are absent.
     """
     group_cols = list(group_cols)
-    positioned = positioned_counts(value_counts(df, group_cols, value_col), group_cols, value_col)
-    whole = Window.partitionBy(*group_cols)
+    counts = saved_counts(value_counts(df, group_cols, value_col))
+    positioned = group_positions(counts, group_cols, value_col)
     v = F.col(value_col).cast("double")
-    stats = (positioned
-             .withColumn("_mean", F.sum(v * F.col("_c")).over(whole) / F.col("_n"))
-             .withColumn("_min", F.min(v).over(whole))
-             .withColumn("_max", F.max(v).over(whole))
-             .withColumn("_q1", interpolated_quantile(0.25, value_col, True, group_cols))
-             .withColumn("_q3", interpolated_quantile(0.75, value_col, True, group_cols))
-             .withColumn("_sd", F.sqrt(F.sum(F.col("_c") * F.pow(v - F.col("_mean"), 2)).over(whole)
-                                       / (F.col("_n") - 1)))
-             .where(F.col("_n") >= 2)
-             .withColumn("_h", kde_bandwidth(F.col("_sd"), F.col("_q3") - F.col("_q1"),
-                                             F.col("_n"), F.col("_min"))))
-    grid = stats.select(*group_cols, value_col, "_c", "_n", "_min", "_max", "_h",
-                        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    first = positioned.groupBy(*group_cols, "_n").agg(
+        F.min(v).alias("_min"), F.max(v).alias("_max"),
+        (F.sum(v * F.col("_c")) / F.col("_n")).alias("_mean"),
+        interpolated_quantile(0.25, value_col).alias("_q1"),
+        interpolated_quantile(0.75, value_col).alias("_q3")).where(F.col("_n") >= 2)
+    spread = join_per_group(counts, first, group_cols).groupBy(*group_cols).agg(
+        F.first("_n").alias("_n"), F.first("_min").alias("_min"), F.first("_max").alias("_max"),
+        F.first("_q1").alias("_q1"), F.first("_q3").alias("_q3"),
+        F.sqrt(F.sum(F.col("_c") * F.pow(v - F.col("_mean"), 2)) / (F.first("_n") - 1)).alias("_sd"))
+    stats = spread.select(*group_cols, "_n", "_min", "_max", kde_bandwidth(
+        F.col("_sd"), F.col("_q3") - F.col("_q1"), F.col("_n"), F.col("_min")).alias("_h"))
+    grid = join_per_group(counts, stats, group_cols).select(
+        *group_cols, value_col, "_c", "_n", "_min", "_max", "_h",
+        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     x = F.col("_min") + F.col("point") * (F.col("_max") - F.col("_min")) / F.lit(points - 1)
     z = (x - F.col(value_col)) / F.col("_h")
     kernel = F.col("_c") * F.exp(-0.5 * z * z)
