@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsgauge.operators.quantiles import quantile_summary
 from newsgauge.session import work_dir
 
 
@@ -32,9 +33,11 @@ def rank_levels(df: DataFrame, label_col: str, measure_col: str,
     """Order category labels by the median of a measure, ascending.
 
     Returns one row per label (and partition): the label, its median and its
-    1-based position, ties broken by label.
+    1-based position, ties broken by label.  The medians are exact and
+    computed without holding any label's values in one task.
     """
-    medians = df.groupBy(*partition_by, label_col).agg(F.median(measure_col).alias("median"))
+    medians = quantile_summary(df, [*partition_by, label_col], measure_col,
+                               {"median": 0.5}).select(*partition_by, label_col, "median")
     window = Window.orderBy("median", label_col)
     if partition_by:
         window = Window.partitionBy(*partition_by).orderBy("median", label_col)
