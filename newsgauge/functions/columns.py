@@ -52,7 +52,3 @@ def log10_positive(c: str | Column) -> Column:
     value = col(c)
     return F.when(value > 0, F.log10(value))
 
-
-def safe_divide(a: Column, b: Column) -> Column:
-    """a / b, null when b is zero or either side is null."""
-    return F.try_divide(a, b)

@@ -42,202 +42,249 @@ def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- the raw feed -----------------------------------------------------------
 
 def articles_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per trimmed publisher name in the raw feed, junk and repeats included."""
     return cleaning.articles_per_source(_raw(spark, data_dir))
 
 
 def junk_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw records whose publisher field is the junk value '917.0'."""
     return cleaning.junk_source_rows(_raw(spark, data_dir), JUNK_SOURCE)
 
 
 def missing_engagement_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many non-junk records lack all four engagement counts."""
     return cleaning.missing_engagement_count(_raw(spark, data_dir))
 
 
 def rows_missing_all_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The non-junk records that lack all four engagement counts."""
     return cleaning.rows_missing_all_counts(_raw(spark, data_dir))
 
 
 def clean_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean article table every engagement analysis starts from."""
     return _clean(spark, data_dir)
 
 
 def profile_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position, name, type, row count and an example value of every feed column."""
     return prof.profile_table(_raw(spark, data_dir), "news_id")
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per column of the raw feed."""
     return prof.null_counts(_raw(spark, data_dir))
 
 
 def select_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record id, publisher and headline under new names."""
     return rel.select_by_name(_raw(spark, data_dir),
                               {"news_id": "news_id", "source": "source_name", "headline": "title"})
 
 
 def select_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's 2nd to 11th columns, by position."""
     return rel.select_by_position(_raw(spark, data_dir), range(2, 12))
 
 
 def derive_comment_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's comments plus plugin comments."""
     return cleaning.derive_comment_count(_raw(spark, data_dir))
 
 
 def filter_source_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of every publisher but the junk value and the excluded sports publisher."""
     return cleaning.filter_sources(_raw(spark, data_dir), [JUNK_SOURCE, EXCLUDED_SOURCE])
 
 
 def filter_not_in_keep_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records without a staff byline; unsigned records stay."""
     return cleaning.drop_bylines(_raw(spark, data_dir), STAFF_BYLINES)
 
 
 def rows_at_global_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records holding the feed's largest share count."""
     return cleaning.rows_at_max_shares(_raw(spark, data_dir))
 
 
 def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of raw records."""
     return cleaning.count_rows(_raw(spark, data_dir))
 
 
 def distinct_article_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One copy of each raw record."""
     return quality.distinct_article_records(_raw(spark, data_dir))
 
 
 def repeated_article_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record ids that occur more than once, with their copies."""
     return quality.repeated_article_rows(_raw(spark, data_dir))
 
 
 def repeated_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stories crawled under several record ids."""
     return quality.repeated_urls(_raw(spark, data_dir))
 
 
 def latest_counts_per_url(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per story with the newest crawl's counts."""
     return quality.latest_counts_per_url(_clean(spark, data_dir))
 
 
 def renumber_clean_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fresh gap-free ids for clean articles in record order."""
     return quality.renumber_clean_articles(_clean(spark, data_dir))
 
 
 # --- engagement ---------------------------------------------------------------
 
 def source_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean reactions, comments and shares per publisher, ranked by their sum."""
     return engagement.source_engagement(_clean(spark, data_dir))
 
 
 def source_engagement_sum_over_n(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per publisher, each measure's sum over its row count."""
     return engagement.source_engagement_sum_over_n(_clean(spark, data_dir))
 
 
 def silent_top_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per publisher, top articles that drew no engagement at all."""
     return engagement.silent_top_articles(_raw(spark, data_dir))
 
 
 def engagement_box_by_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box statistics of log10 counts per measure and top flag."""
     return engagement.engagement_box_by_top(_clean(spark, data_dir))
 
 
 def top_article_t_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Welch tests of top minus other articles for each measure."""
     return engagement.top_article_t_tests(_clean(spark, data_dir))
 
 
 def welch_tests_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Welch tests of top minus other articles per publisher and measure."""
     return engagement.welch_tests_by_source(_clean(spark, data_dir))
 
 
 def max_engagement_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per publisher and measure, best top article minus best other article."""
     return engagement.max_engagement_gap(_clean(spark, data_dir), EXCLUDED_SOURCE)
 
 
 def most_reacted_article(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default publisher's articles holding the feed's largest reaction count."""
     return engagement.most_reacted_article(_clean(spark, data_dir), DEFAULT_REACTION_SOURCE)
 
 
 def engagement_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlations of the measures, overall and per top flag."""
     return engagement.engagement_correlation(_clean(spark, data_dir))
 
 
 def engagement_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kernel densities of log10 counts per measure and top flag."""
     return engagement.engagement_density(_clean(spark, data_dir))
 
 
 def engagement_pair_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles per cell of a log-log grid of two measures."""
     return engagement.engagement_pair_bins(_clean(spark, data_dir))
 
 
 def count_by_source_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean articles per publisher and top flag."""
     return engagement.count_by_source_flag(_clean(spark, data_dir))
 
 
 def unpivot_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three measures of every clean article as rows."""
     return measures_long(_clean(spark, data_dir))
 
 
 def log10_positive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per measure, counts kept and dropped by the log transform, and their log sum."""
     return engagement.log10_summary(_clean(spark, data_dir))
 
 
 def total_engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum, quartiles, mean and maximum of total engagement."""
     return engagement.total_engagement_summary(_totals(spark, data_dir))
 
 
 def interested_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles labelled interested and not interested."""
     return engagement.interested_counts(_totals(spark, data_dir))
 
 
 def interest_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per publisher, the share of articles labelled interested."""
     return engagement.interest_by_source(_totals(spark, data_dir))
 
 
 def box_stats_total_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box statistics of total engagement per publisher."""
     return engagement.box_stats_total_by_source(_totals(spark, data_dir))
 
 
 def approx_total_engagement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of total engagement per publisher."""
     return engagement.approx_total_engagement_quantiles(_totals(spark, data_dir))
 
 
 def approx_distinct_authors_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate number of distinct bylines per publisher."""
     return engagement.approx_distinct_authors_per_source(_clean(spark, data_dir))
 
 
 # --- headline terms -----------------------------------------------------------
 
 def normalize_word_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The supplied word lists as one normalised lookup table."""
     return word_lists.normalize_word_lists(read_table(spark, data_dir, "stop_words"),
                                            read_table(spark, data_dir, "emotion_lexicon"),
                                            read_table(spark, data_dir, "polarity_lexicon"))
 
 
 def tokenize_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per headline token."""
     return title_terms.title_words(_raw(spark, data_dir))
 
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline tokens that are not stop words."""
     lists = read_word_lists(spark, data_dir, emotion=False, polarity=False)
     return title_terms.title_words_without_stop(_raw(spark, data_dir), lists.stop)
 
 
 def tag_emotion_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline tokens tagged with each of their emotion classes."""
     lists = read_word_lists(spark, data_dir, polarity=False)
     return title_terms.title_emotion_tags(_raw(spark, data_dir), lists.stop, lists.emotion)
 
 
 def tokenize_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline bigrams formed after stop-word removal."""
     lists = read_word_lists(spark, data_dir, emotion=False, polarity=False)
     return title_terms.title_bigrams(_raw(spark, data_dir), lists.stop)
 
 
 def top_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 200 most frequent headline words of interested articles, ties kept."""
     lists = read_word_lists(spark, data_dir, emotion=False, polarity=False)
     return title_terms.top_title_words(_totals(spark, data_dir), lists.stop)
 
 
 def top_title_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 most frequent headline bigrams of interested articles, ties kept."""
     lists = read_word_lists(spark, data_dir, emotion=False, polarity=False)
     return title_terms.top_title_bigrams(_totals(spark, data_dir), lists.stop)
 
 
 def top_bigrams_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per publisher, the 10 most frequent interested-headline bigrams."""
     lists = read_word_lists(spark, data_dir, emotion=False, polarity=False)
     return title_terms.top_bigrams_per_source(_totals(spark, data_dir), lists.stop)
 
@@ -245,11 +292,13 @@ def top_bigrams_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- emotion -----------------------------------------------------------------
 
 def article_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The body text to score per clean article."""
     return emotion.article_text(_totals(spark, data_dir)).select(
         "news_id", "source_name", "top_article", "interested", "text")
 
 
 def article_text_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The body text, else the teaser, per clean article."""
     return emotion.article_text(_totals(spark, data_dir), fallback=True).select(
         "news_id", "source_name", "top_article", "interested", "text")
 
@@ -261,39 +310,47 @@ def _emotion_hits(spark: SparkSession, data_dir: str):
 
 
 def emotion_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every non-stop body token tagged with each of its emotion classes."""
     hits, _ = _emotion_hits(spark, data_dir)
     return emotion.emotion_words(hits)
 
 
 def article_emotion_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero-filled emotion-class hits per matched article."""
     hits, classes = _emotion_hits(spark, data_dir)
     return emotion.article_emotion_scores(hits, classes)
 
 
 def emotion_by_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean emotion-class hits per article, top against other articles."""
     hits, classes = _emotion_hits(spark, data_dir)
     return emotion.emotion_by_top(emotion.article_class_counts(hits, classes), classes)
 
 
 def emotion_by_interest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean emotion-class hits per article, interested against other articles."""
     hits, classes = _emotion_hits(spark, data_dir)
     return emotion.emotion_by_interest(emotion.article_class_counts(hits, classes), classes)
 
 
 def emotion_profile_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-flag emotion means as profile rows under bound rows."""
     return emotion.emotion_profile_matrix(emotion_by_top(spark, data_dir))
 
 
 def emotion_interest_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interest-label emotion means as profile rows under bound rows."""
     return emotion.emotion_profile_matrix(emotion_by_interest(spark, data_dir))
 
 
 def source_emotion_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean emotion-class hits per article for each publisher."""
     hits, classes = _emotion_hits(spark, data_dir)
     return emotion.source_emotion_profile(hits, classes)
 
 
 def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first six tagged body tokens, for inspection."""
     hits, _ = _emotion_hits(spark, data_dir)
     return emotion.head_rows(hits)
 
@@ -312,34 +369,41 @@ def _article_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_sentiment_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 most frequent positive and negative body words, ties kept."""
     texts, lists = _polarity_inputs(spark, data_dir)
     return polarity.top_sentiment_words(polarity.polarity_hits(texts, lists.stop, lists.polarity))
 
 
 def article_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per matched article, positive hits minus negative hits."""
     return _article_polarity(spark, data_dir)
 
 
 def polarity_box_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box statistics of article polarity per publisher."""
     return polarity.polarity_box_by_source(_article_polarity(spark, data_dir))
 
 
 def polarity_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lowest and highest article polarity."""
     return polarity.polarity_range(_article_polarity(spark, data_dir))
 
 
 def extreme_polarity_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles at either polarity extreme, with publisher and address."""
     return polarity.extreme_polarity_articles(_article_polarity(spark, data_dir),
                                               _clean(spark, data_dir))
 
 
 def explain_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word hits behind the lowest-id article at the minimum polarity."""
     texts, lists = _polarity_inputs(spark, data_dir)
     scores = polarity.article_polarity(polarity.polarity_hits(texts, lists.stop, lists.polarity))
     return polarity.explain_polarity(scores, texts, lists.stop, lists.polarity)
 
 
 def polarity_t_test_by_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Welch test of article polarity, top minus other articles."""
     return polarity.polarity_t_test_by_top(_article_polarity(spark, data_dir))
 
 
@@ -347,28 +411,34 @@ def polarity_t_test_by_top(spark: SparkSession, data_dir: str) -> DataFrame:
 # Each writes its tables to a fresh folder under the session's work folder.
 
 def source_engagement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Question one as a job: clean the feed and rank publishers."""
     return jobs.run_job(spark, "source_engagement_job", data_dir,
                         fresh_folder(spark, "source_engagement_job"))
 
 
 def top_vs_other_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Question two as a job: top against other articles."""
     return jobs.run_job(spark, "top_vs_other_job", data_dir, fresh_folder(spark, "top_vs_other_job"))
 
 
 def title_terms_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Question three as a job: headline words and phrases of engaged articles."""
     return jobs.run_job(spark, "title_terms_job", data_dir, fresh_folder(spark, "title_terms_job"))
 
 
 def emotion_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Question four as a job: emotional vocabulary by article group."""
     return jobs.run_job(spark, "emotion_profile_job", data_dir,
                         fresh_folder(spark, "emotion_profile_job"))
 
 
 def polarity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Question five as a job: polarity words, scores and extremes."""
     return jobs.run_job(spark, "polarity_job", data_dir, fresh_folder(spark, "polarity_job"))
 
 
 def full_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All five jobs into one folder; returns each table's row count."""
     return jobs.full_report(spark, data_dir, fresh_folder(spark, "full_report"))
 
 
@@ -382,16 +452,19 @@ def _stream_run(spark: SparkSession, name: str) -> feed.StreamRun:
 
 
 def streaming_clean_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed as a stream: clean rows kept, rejected rows quarantined."""
     return feed.stream_clean_articles(spark, articles_source(data_dir),
                                       _stream_run(spark, "streaming_clean_articles"))
 
 
 def streaming_source_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-publisher mean engagement kept current over the streamed feed."""
     return feed.stream_source_engagement(spark, articles_source(data_dir),
                                          _stream_run(spark, "streaming_source_engagement"))
 
 
 def streaming_emotion_by_top(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Emotion means by top flag kept current over the streamed feed."""
     lists = read_word_lists(spark, data_dir, polarity=False)
     return feed.stream_emotion_by_top(spark, articles_source(data_dir),
                                       _stream_run(spark, "streaming_emotion_by_top"),
@@ -399,6 +472,7 @@ def streaming_emotion_by_top(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_title_bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interested-headline bigram counts kept current over the streamed feed."""
     lists = read_word_lists(spark, data_dir, emotion=False, polarity=False)
     return feed.stream_title_bigram_counts(spark, articles_source(data_dir),
                                            _stream_run(spark, "streaming_title_bigram_counts"),
@@ -408,14 +482,17 @@ def streaming_title_bigram_counts(spark: SparkSession, data_dir: str) -> DataFra
 # --- models and approximations ---------------------------------------------------------
 
 def top_article_logit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic regression of the top flag on log engagement."""
     return models.top_article_logit(_clean(spark, data_dir))
 
 
 def interest_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A word-based model of whether an article draws engagement, scoring every article."""
     lists = read_word_lists(spark, data_dir, emotion=False, polarity=False)
     return models.interest_text_classifier(_totals(spark, data_dir), lists.stop)
 
 
 def approx_top_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate top headline words of interested articles, for very large feeds."""
     lists = read_word_lists(spark, data_dir, emotion=False, polarity=False)
     return title_terms.approx_top_title_words(_totals(spark, data_dir), lists.stop)

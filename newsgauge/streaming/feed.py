@@ -4,12 +4,14 @@ The article feed is read as a stream of Parquet files, in file order.  Every
 query keeps its progress in a checkpoint folder, so a stopped query restarts
 where it left off: no input file is lost or read twice.
 
-* Row-level outputs (clean rows, quarantined rows) go to Spark's file sink,
-  whose commit log makes them exactly-once.
+* Every micro-batch writes its output as parts named by the batch id, each
+  staged and renamed into place; a batch replayed after a failure finds its
+  parts already written and skips them, so output is exactly-once.
+* Row-level outputs (clean rows, quarantined rows) come from one read of each
+  input file per micro-batch.
 * Running aggregates keep their state in Spark's state store (update mode);
   each micro-batch appends its changed rows, tagged with the batch id, to a
-  change table.  A replayed batch finds its part already written and skips
-  it.  The current result is the latest change per key.
+  change table.  The current result is the latest change per key.
 """
 
 from __future__ import annotations
@@ -70,16 +72,35 @@ def stream_clean_articles(spark: SparkSession, source_path: str, run: StreamRun,
                           files_per_batch: int = 1) -> DataFrame:
     """Append clean rows to a table and rejected rows, with a reason, to a quarantine.
 
+    One streaming query reads each input file once; every micro-batch writes
+    its clean part and its quarantined part, each staged and renamed into
+    ``batch=<id>`` and skipped if a replayed batch finds it in place.
     Returns the clean table as it stands after all available input.
     """
-    raw = article_stream(spark, source_path, files_per_batch)
-    clean = cleaning.clean_articles(raw)
-    rejected = raw.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
-    for name, df in (("clean", clean), ("quarantine", rejected)):
-        _run_available(df.writeStream.format("parquet").outputMode("append")
-                       .option("path", run.output(name))
-                       .option("checkpointLocation", run.checkpoint(name)))
-    return spark.read.parquet(run.output("clean"))
+    store = FileStore(spark)
+    clean_dir, quarantine_dir = run.output("clean"), run.output("quarantine")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        rejected = batch.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
+        store.write_once(cleaning.clean_articles(batch), f"{clean_dir}/batch={batch_id}",
+                         f"{clean_dir}/_staging")
+        store.write_once(rejected, f"{quarantine_dir}/batch={batch_id}",
+                         f"{quarantine_dir}/_staging")
+        batch.unpersist()
+
+    _run_available(article_stream(spark, source_path, files_per_batch).writeStream
+                   .foreachBatch(write_batch)
+                   .option("checkpointLocation", run.checkpoint("clean_articles")))
+    return read_batches(spark, clean_dir, cleaning.clean_articles(
+        spark.createDataFrame([], ARTICLE_SCHEMA)).schema)
+
+
+def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """All micro-batch parts written under ``folder``, without the batch column."""
+    if not FileStore(spark).exists(folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(folder).drop("batch").select(*schema.fieldNames())
 
 
 # --- running aggregates ----------------------------------------------------------

@@ -72,3 +72,12 @@ def test_concurrent_table_writes(spark, sf_small, tmp_path):
     assert {name for name, _ in sink.written} == {
         "clean_articles", "silent_top_articles", "engagement_box_by_top", "max_engagement_gap",
         "most_reacted_article", "engagement_correlation", "top_article_t_tests"}
+
+
+def test_write_once_skips_a_replayed_write(spark, tmp_path):
+    from newsgauge.storage import FileStore
+    store = FileStore(spark)
+    target = str(tmp_path / "t" / "batch=0")
+    assert store.write_once(spark.range(3), target, str(tmp_path / "t" / "_staging"))
+    assert not store.write_once(spark.range(5), target, str(tmp_path / "t" / "_staging"))
+    assert spark.read.parquet(target).count() == 3

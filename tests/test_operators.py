@@ -11,7 +11,8 @@ from newsgauge.functions.text import ngram_structs, word_tokens
 from newsgauge.operators.profile import null_counts, profile_table
 from newsgauge.operators.quantiles import box_stats, global_quantile_summary, quantile_summary
 from newsgauge.operators.ranking import add_row_id, rank_levels, top_n_with_ties
-from newsgauge.operators.reshape import pivot_values, transpose_table, unpivot
+from newsgauge.operators.relational import count_by
+from newsgauge.operators.reshape import pivot_values, transpose_table, union_rows, unpivot
 from newsgauge.operators.text import tokenize_ngrams
 from newsgauge.plans import cleaning, quality, title_terms
 from newsgauge.sources.articles import read_articles
@@ -176,3 +177,12 @@ def test_global_quantiles_over_buckets(spark):
         assert got[name] == pytest.approx(np.quantile(arr, p), abs=1e-9), name
     empty = global_quantile_summary(df.where("v is null"), "v", probs, buckets=3)
     assert empty.count() == 0
+
+
+def test_count_by_and_union_rows(spark):
+    a = spark.createDataFrame([("x", 1), ("x", 1), (None, 2)], "k string, v int")
+    b = spark.createDataFrame([(3, "y"), (1, "x")], "v int, k string")
+    both = union_rows(a, b)
+    assert both.count() == 5 and both.columns == ["k", "v"]
+    got = sorted(((r.k or ""), r.n) for r in count_by(both, ["k"]).collect())
+    assert got == [("", 1), ("x", 3), ("y", 1)]
