@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from newsgauge.sources.articles import read_table
 
 # Largest lookup table that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 1_000_000
 # Largest stop list that is inlined into expressions as a hash set.
 INLINE_ROW_LIMIT = 50_000
 
