@@ -6,7 +6,8 @@ The data folder holds ``articles.parquet`` and the word lists
 (``stop_words``, ``emotion_lexicon``, ``polarity_lexicon``).  Every table of
 the report is written under the output folder; running the command again
 after a stop finishes the missing tables and keeps the finished ones.  A
-single question job can be run with ``--job``; it overwrites its tables.
+single question job can be run with ``--job``; it replaces its tables (the
+previous versions are moved to ``_replaced/``).
 """
 
 from __future__ import annotations

@@ -7,15 +7,18 @@ articles, the tagged tokens) are written once and read back, which also cuts
 the lineage: a lost executor recomputes from the written table, not from the
 raw feed.
 
-Two write modes exist.  By default a rerun overwrites a job's tables.  The
-full report resumes instead: every table is written to a staging folder and
-renamed into place when complete, so a table either exists whole or not at
-all, and a restarted run skips the tables that already exist.
+Every table is written to a staging folder and renamed into place when
+complete, so a table either exists whole or not at all.  Two modes exist.
+By default a rerun replaces a job's tables: the previous version is moved
+aside into ``_replaced/`` (nothing is deleted) and the new one takes its
+place.  The full report resumes instead: a restarted run skips the tables
+that already exist.
 """
 
 from __future__ import annotations
 
 import threading
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -39,6 +42,7 @@ class TableSink:
                  threads: int = 1):
         self.spark = spark
         self.threads = threads
+        self.run_id = uuid.uuid4().hex[:12]
         self._lock = threading.Lock()
         self.out_dir = out_dir.rstrip("/")
         self.resume = resume
@@ -64,7 +68,8 @@ class TableSink:
         if self.resume:
             self.store.write_once(df, final, f"{self.out_dir}/_staging")
         else:
-            df.write.mode("overwrite").parquet(final)
+            self.store.replace(df, final, f"{self.out_dir}/_staging",
+                               f"{self.out_dir}/_replaced/{name}-{self.run_id}")
         table = self.read(name)
         if listed:
             rows = table.count()

@@ -1,7 +1,8 @@
 """File-system helpers on Hadoop's FileSystem API (HDFS, object stores, local).
 
 Tables are written to a staging folder and renamed into place, so a table
-exists either whole or not at all, and nothing is ever deleted.
+exists either whole or not at all.  Nothing is ever deleted: a replaced
+table is moved aside.
 """
 
 from __future__ import annotations
@@ -50,3 +51,16 @@ class FileStore:
                 return False
             raise OSError(f"could not move {staging} to {path}")
         return True
+
+    def replace(self, df: DataFrame, path: str, staging_root: str, aside: str) -> None:
+        """Write ``df`` to ``path``, moving any table already there to ``aside``.
+
+        The new table is complete before it is renamed into place; the old
+        one is kept, not deleted.
+        """
+        staging = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
+        df.write.parquet(staging)
+        if self.exists(path) and not self.rename(path, aside):
+            raise OSError(f"could not move {path} aside to {aside}")
+        if not self.rename(staging, path):
+            raise OSError(f"could not move {staging} to {path}")

@@ -22,6 +22,8 @@ def test_question_job_returns_report_and_rerun_overwrites(spark, sf_small, tmp_p
     assert first == _rows(reports.source_engagement(spark, sf_small))
     again = jobs.run_job(spark, "source_engagement_job", sf_small, out)
     assert _rows(again) == first
+    aside = os.listdir(os.path.join(out, "_replaced"))
+    assert any(name.startswith("source_engagement-") for name in aside)
     for name in ["articles_per_source", "junk_source_rows", "missing_engagement_count",
                  "clean_articles", "source_engagement"]:
         assert os.path.isdir(os.path.join(out, name))
