@@ -21,6 +21,7 @@ import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +47,7 @@ class TableSink:
         self._lock = threading.Lock()
         self.out_dir = out_dir.rstrip("/")
         self.resume = resume
-        self.written: list[tuple[str, int]] = []
+        self.written: list[str] = []
         self.store = FileStore(spark)
 
     def path(self, name: str) -> str:
@@ -72,9 +73,9 @@ class TableSink:
                                f"{self.out_dir}/_replaced/{name}-{self.run_id}")
         table = self.read(name)
         if listed:
-            rows = table.count()
             with self._lock:
-                self.written.append((name, rows))
+                if name not in self.written:
+                    self.written.append(name)
         return table
 
     def write_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -92,8 +93,15 @@ class TableSink:
             return {name: future.result() for name, future in futures.items()}
 
     def summary(self) -> DataFrame:
-        """One row per table written (or found) in this run: ``result, rows``."""
-        return self.spark.createDataFrame(self.written, "result string, rows bigint")
+        """One row per table written (or found) in this run: ``result, rows``.
+
+        The counts are one Spark job over the written tables' files.
+        """
+        parts = [self.read(name).agg(F.count(F.lit(1)).alias("rows"))
+                 .select(F.lit(name).alias("result"), "rows") for name in self.written]
+        if not parts:
+            return self.spark.createDataFrame([], "result string, rows bigint")
+        return reduce(DataFrame.unionByName, parts)
 
 
 @dataclass
@@ -127,11 +135,17 @@ class JobContext:
             read_table(self.spark, self.input_dir, "polarity_lexicon")))
 
     def stop(self):
-        return stop_word_table(self.word_lists().where(F.col("list") == "stop").select("word"))
+        if "_stop" not in self._tables:
+            self._tables["_stop"] = stop_word_table(
+                self.word_lists().where(F.col("list") == "stop").select("word"))
+        return self._tables["_stop"]
 
     def lexicon(self, name: str):
-        return lexicon_table(self.word_lists().where(F.col("list") == name)
-                             .select("word", "sentiment"))
+        key = f"_lexicon_{name}"
+        if key not in self._tables:
+            self._tables[key] = lexicon_table(self.word_lists().where(F.col("list") == name)
+                                              .select("word", "sentiment"))
+        return self._tables[key]
 
 
 def source_engagement_job(ctx: JobContext) -> DataFrame:

@@ -71,7 +71,7 @@ def test_concurrent_table_writes(spark, sf_small, tmp_path):
     sink = jobs.TableSink(spark, str(tmp_path / "c"), resume=True, threads=3)
     result = jobs.top_vs_other_job(jobs.JobContext(spark, sf_small, sink))
     assert _rows(result) == _rows(reports.top_article_t_tests(spark, sf_small))
-    assert {name for name, _ in sink.written} == {
+    assert set(sink.written) == {
         "clean_articles", "silent_top_articles", "engagement_box_by_top", "max_engagement_gap",
         "most_reacted_article", "engagement_correlation", "top_article_t_tests"}
 
