@@ -79,7 +79,7 @@ class TableSink:
         return table
 
     def write_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write independent tables concurrently; return the written tables by name.
+        """Write independent tables; return the written tables by name.
 
         Each table is its own Spark job.  With ``threads`` above 1 they are
         submitted together, so the scheduler can fill idle cores with the
