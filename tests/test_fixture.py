@@ -127,3 +127,27 @@ def test_explain_polarity_adds_up(totals, lists):
     assert {r.news_id for r in rows} == {1}
     diff = sum(1 if r.sentiment == "positive" else -1 for r in rows)
     assert diff == -1
+
+
+def test_one_missing_count_survives_cleaning(spark, raw):
+    extra = spark.createDataFrame(
+        [(8, "alpha", "Alpha", "author8", "Half counted", "d8", "https://x.example/8", None,
+          None, "win", 1.0, 5.0, None, 2.0, 0.0)], raw.schema)
+    totals = cleaning.with_totals(cleaning.clean_articles(raw.unionByName(extra), JUNK))
+    row = totals.where(F.col("news_id") == 8).first()
+    assert row is not None
+    assert (row.comment_count, row.total_engagements, row.interested) == (None, None, None)
+    means = {r.category: r["count"] for r in engagement.source_engagement(totals)
+             .where(F.col("source_name") == "Alpha").collect()}
+    assert means["average_comment_count"] == pytest.approx((5 + 20 + 0) / 3)
+    assert means["average_reaction_count"] == pytest.approx((10 + 100 + 0 + 5) / 4)
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf_small):
+    from newsgauge import reports
+    from newsgauge.sources.articles import read_articles
+    one = sorted(map(tuple, engagement.source_engagement(
+        cleaning.clean_articles(read_articles(spark, sf_small).coalesce(1))).collect()))
+    many = sorted(map(tuple, engagement.source_engagement(
+        cleaning.clean_articles(read_articles(spark, sf_small).repartition(13))).collect()))
+    assert one == many == sorted(map(tuple, reports.source_engagement(spark, sf_small).collect()))
