@@ -27,6 +27,25 @@ def tokenize_words(df: DataFrame, text_col: str, keep: Sequence[str],
             .select(*keep, (F.col("_pos") + 1).cast("int").alias(position_col), word_col))
 
 
+def tokenize_without_stop_words(df: DataFrame, text_col: str, keep: Sequence[str],
+                                stop: StopWords, word_col: str = "word",
+                                position_col: str = "position") -> DataFrame:
+    """:func:`tokenize_words` minus stop words; positions stay those in the text.
+
+    A small stop list is applied to the token array before it is exploded,
+    as a hash-set test, so stop words never become rows; a list too large to
+    inline is joined after exploding.
+    """
+    if stop.inline is None:
+        return remove_stop_words(tokenize_words(df, text_col, keep, word_col, position_col),
+                                 stop, word_col).select(*keep, position_col, word_col)
+    listed = list(stop.inline)
+    numbered = F.transform(word_tokens(text_col), lambda w, i: F.struct(
+        (i + 1).cast("int").alias(position_col), w.alias(word_col)))
+    kept = F.filter(numbered, lambda t: ~t[word_col].isin(listed)) if listed else numbered
+    return df.select(*keep, F.inline(kept))
+
+
 def remove_stop_words(tokens: DataFrame, stop: LookupTable, word_col: str = "word") -> DataFrame:
     """Drop token rows whose word is a stop word; other rows keep their order."""
     side = stop.join_side()

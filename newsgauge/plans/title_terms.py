@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from newsgauge.functions.columns import not_in_keep_null
 from newsgauge.functions.text import DIGITS_ONLY_PATTERN
 from newsgauge.operators.ranking import top_n_with_ties
-from newsgauge.operators.text import (remove_stop_words, tag_with_lexicon, tokenize_ngrams,
-                                      tokenize_words)
+from newsgauge.operators.text import (tag_with_lexicon, tokenize_ngrams,
+                                      tokenize_without_stop_words, tokenize_words)
 from newsgauge.plans.cleaning import INTERESTED, TOTALS_SQL
 from newsgauge.schema import PUBLISHER_PHRASES
 from newsgauge.sources.word_lists import LookupTable, StopWords
@@ -25,7 +25,8 @@ def title_words(articles: DataFrame) -> DataFrame:
 
 def title_words_without_stop(articles: DataFrame, stop: StopWords) -> DataFrame:
     """Headline tokens that are not stop words: ``news_id, position, word``."""
-    return remove_stop_words(title_words(articles), stop).select("news_id", "position", "word")
+    return tokenize_without_stop_words(articles.where(F.col("title").isNotNull()), "title",
+                                       ["news_id"], stop)
 
 
 def title_emotion_tags(articles: DataFrame, stop: StopWords, emotion: LookupTable) -> DataFrame:
@@ -45,9 +46,9 @@ def _interested_titles(totals: DataFrame) -> DataFrame:
 
 def title_word_counts(totals: DataFrame, stop: StopWords) -> DataFrame:
     """Occurrences of each non-stop, non-numeric word in interested headlines."""
-    tokens = tokenize_words(_interested_titles(totals), "title", [])
+    tokens = tokenize_without_stop_words(_interested_titles(totals), "title", [], stop)
     tokens = tokens.where(~F.col("word").rlike(DIGITS_ONLY_PATTERN))
-    return remove_stop_words(tokens, stop).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def top_title_words(totals: DataFrame, stop: StopWords, n: int = 200) -> DataFrame:
@@ -210,8 +211,8 @@ def approx_top_title_words(totals: DataFrame, stop: StopWords, n: int = 200,
     total = rows.count()
     fraction = min(1.0, max_rows / total) if total else 1.0
     sample = rows if fraction >= 1.0 else rows.sample(fraction=fraction, seed=seed)
-    tokens = tokenize_words(sample, "title", [])
+    tokens = tokenize_without_stop_words(sample, "title", [], stop)
     tokens = tokens.where(~F.col("word").rlike(DIGITS_ONLY_PATTERN))
-    counts = remove_stop_words(tokens, stop).groupBy("word").agg(
+    counts = tokens.groupBy("word").agg(
         F.round(F.count(F.lit(1)) / F.lit(fraction)).cast("long").alias("n"))
     return top_n_with_ties(counts, n, "n")

@@ -28,17 +28,18 @@ def test_flagship_scan_is_pruned_and_filtered(spark, sf_small):
 
 
 def test_word_lists_are_broadcast(spark, sf_small):
-    for name in ("emotion_words", "article_polarity", "top_title_words"):
+    for name in ("emotion_words", "article_polarity", "tag_emotion_classes"):
         text = plan(getattr(reports, name)(spark, sf_small))
         assert "BroadcastHashJoin" in text, name
         assert "SortMergeJoin" not in text, name
         assert not any(node in text for node in PYTHON_NODES), name
 
 
-def test_bigrams_need_no_join(spark, sf_small):
-    text = plan(reports.top_title_bigrams(spark, sf_small))
-    assert "Join" not in text
-    assert "Generate" in text
+def test_small_stop_lists_need_no_join(spark, sf_small):
+    for name in ("top_title_bigrams", "top_title_words", "remove_stop_words"):
+        text = plan(getattr(reports, name)(spark, sf_small))
+        assert "Join" not in text, name
+        assert "Generate" in text, name
 
 
 def test_rank_cut_is_applied_before_the_shuffle(spark, sf_small):
