@@ -6,6 +6,7 @@ stories under a new ``news_id`` with the same URL and newer counts.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from newsgauge.operators.ranking import add_row_id
 from newsgauge.plans.cleaning import CLEAN_ARTICLES_SQL
+from newsgauge.storage import FileStore
 from newsgauge.schema import COMMENT_COUNT, REACTIONS, SHARES
 
 STORY_COLUMNS = ["url", "news_id", "source_name", REACTIONS, COMMENT_COUNT, SHARES, "records"]
@@ -93,6 +95,45 @@ def latest_counts_per_url(clean: DataFrame) -> DataFrame:
     return upsert_stories(None, clean).stories
 
 
+class StoryStore:
+    """The per-story table kept in a folder, one complete version per upsert.
+
+    Version ``k`` holds ``stories`` and ``ids`` (the merged record ids); the
+    highest complete version is current.  Each upsert writes the next version
+    beside the old ones, staged and renamed into place, so a stopped upsert
+    leaves the current version untouched.
+    """
+
+    def __init__(self, spark, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+        self.store = FileStore(spark)
+
+    def _versions(self) -> list[int]:
+        names = self.store.child_names(self.folder)
+        return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
+
+    def current(self) -> StoryTable | None:
+        versions = self._versions()
+        if not versions:
+            return None
+        base = f"{self.folder}/v={versions[-1]:06d}"
+        return StoryTable(stories=self.spark.read.parquet(f"{base}/stories"),
+                          ids=self.spark.read.parquet(f"{base}/ids"))
+
+    def upsert(self, clean_rows: DataFrame) -> DataFrame:
+        """Merge clean records into the table; return the new current stories."""
+        versions = self._versions()
+        merged = upsert_stories(self.current(), clean_rows)
+        staging = f"{self.folder}/_staging/{uuid.uuid4().hex}"
+        merged.ids.write.parquet(f"{staging}/ids")
+        merged.stories.write.parquet(f"{staging}/stories")
+        target = f"{self.folder}/v={(versions[-1] + 1 if versions else 1):06d}"
+        if not self.store.rename(staging, target):
+            raise OSError(f"could not move {staging} to {target}")
+        return self.spark.read.parquet(f"{target}/stories")
+
+
 def renumber_clean_articles(clean: DataFrame) -> DataFrame:
     """Fresh consecutive 1-based ids for clean articles in record order."""
     return add_row_id(clean.select("news_id", "source_name"), "news_id").select(

@@ -129,7 +129,8 @@ def repeated_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_counts_per_url(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per story with the newest crawl's counts."""
-    return quality.latest_counts_per_url(_clean(spark, data_dir))
+    store = quality.StoryStore(spark, fresh_folder(spark, "stories"))
+    return store.upsert(_clean(spark, data_dir))
 
 
 def renumber_clean_articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,13 @@ class FileStore:
         p, fs = self._fs(path)
         return fs.exists(p)
 
+    def child_names(self, path: str) -> list[str]:
+        """Names of the entries directly under ``path`` (empty if it is missing)."""
+        p, fs = self._fs(path)
+        if not fs.exists(p):
+            return []
+        return [status.getPath().getName() for status in fs.listStatus(p)]
+
     def rename(self, src: str, dst: str) -> bool:
         s, fs = self._fs(src)
         d, _ = self._fs(dst)

@@ -186,3 +186,15 @@ def test_count_by_and_union_rows(spark):
     assert both.count() == 5 and both.columns == ["k", "v"]
     got = sorted(((r.k or ""), r.n) for r in count_by(both, ["k"]).collect())
     assert got == [("", 1), ("x", 3), ("y", 1)]
+
+
+def test_story_store_upserts_in_parts(spark, sf_small, tmp_path):
+    clean = cleaning.clean_articles(read_articles(spark, sf_small))
+    whole = sorted(map(tuple, quality.latest_counts_per_url(clean).collect()))
+    store = quality.StoryStore(spark, str(tmp_path / "stories"))
+    assert store.current() is None
+    store.upsert(clean.where("news_id < 120"))
+    # Later rows arrive together with copies of records already merged.
+    latest = store.upsert(clean.where("news_id >= 80"))
+    assert sorted(map(tuple, latest.collect())) == whole
+    assert sorted(map(tuple, store.current().stories.collect())) == whole
