@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from newsgauge.operators.partitioning import spread_rows
 from newsgauge.operators.reshape import unpivot
-from newsgauge.operators.text import tag_with_lexicon, tokenize_without_stop_words
+from newsgauge.operators.text import remove_stop_words, tag_with_lexicon, tokenize_words
 from newsgauge.plans.cleaning import INTERESTED, TOTALS_SQL
 from newsgauge.plans.title_terms import EMOTION_SQL, STOP_SQL, tokens_sql
 from newsgauge.schema import EMOTION_CLASSES
@@ -48,7 +48,10 @@ def spread_texts(texts: DataFrame) -> DataFrame:
 
 def text_tokens(texts: DataFrame, stop: StopWords) -> DataFrame:
     """Non-stop tokens of the texts with the article columns and position."""
-    return tokenize_without_stop_words(spread_texts(texts), "text", TEXT_COLUMNS, stop)
+    # Bodies hold thousands of tokens; exploding them and probing a broadcast
+    # stop list stays in generated code, which measured faster here than
+    # filtering the token arrays with (interpreted) lambda functions.
+    return remove_stop_words(tokenize_words(spread_texts(texts), "text", TEXT_COLUMNS), stop)
 
 
 def emotion_hits(texts: DataFrame, stop: StopWords, emotion: LookupTable) -> DataFrame:
