@@ -59,7 +59,8 @@ def add_row_id(df: DataFrame, order_col: str, id_col: str = "row_id",
     """
     spark = df.sparkSession
     work_dir(spark)
-    parts = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                           spark.sparkContext.defaultParallelism)
     order = [F.col(order_col).asc_nulls_first(), F.col("_tiebreak")]
     ranged = (df.withColumn("_tiebreak", F.monotonically_increasing_id())
               .repartitionByRange(parts, *order)
