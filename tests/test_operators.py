@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from newsgauge.functions.columns import not_in_keep_null
 from newsgauge.functions.text import ngram_structs, word_tokens
+from newsgauge.operators.partitioning import spread_rows
 from newsgauge.operators.profile import null_counts, profile_table
 from newsgauge.operators.quantiles import box_stats, global_quantile_summary, quantile_summary
 from newsgauge.operators.ranking import add_row_id, rank_levels, top_n_with_ties
@@ -198,3 +199,13 @@ def test_story_store_upserts_in_parts(spark, sf_small, tmp_path):
     latest = store.upsert(clean.where("news_id >= 80"))
     assert sorted(map(tuple, latest.collect())) == whole
     assert sorted(map(tuple, store.current().stories.collect())) == whole
+
+
+def test_spread_rows_only_when_partitions_are_few(spark):
+    cores = spark.sparkContext.defaultParallelism
+    few = spark.range(100).coalesce(1)
+    spread = spread_rows(few)
+    assert spread.rdd.getNumPartitions() == cores
+    assert sorted(r.id for r in spread.collect()) == list(range(100))
+    many = spark.range(100).repartition(cores + 3)
+    assert spread_rows(many).rdd.getNumPartitions() == cores + 3
