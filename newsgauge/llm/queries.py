@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsgauge.llm import contamination, packing, quality, repeated_lines, secrets, token_store, toxicity
+from newsgauge.llm import (
+    contamination,
+    near_duplicates,
+    packing,
+    quality,
+    repeated_lines,
+    secrets,
+    token_store,
+    toxicity,
+)
 from newsgauge.llm.support import fold_of
 from newsgauge.llm.tokens import vocabulary_file
 from newsgauge.session import fresh_folder
@@ -76,3 +85,8 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document in training sequences of 1,024 tokens."""
     return packing.pack_sequences(_table(spark, data_dir, "documents"), vocabulary_file())
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, and which document stands for it."""
+    return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
