@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from newsgauge.llm import (
     contamination,
     near_duplicates,
+    neighbours,
     packing,
     quality,
     repeated_lines,
+    repeated_passages,
     secrets,
     token_store,
     toxicity,
@@ -90,3 +92,14 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, and which document stands for it."""
     return near_duplicates.near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return neighbours.nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes that each document loses to earlier passages, and a digest of what stays."""
+    found = repeated_passages.remove_repeated_passages(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
