@@ -8,7 +8,9 @@ and a word that occurs often needs encoding only once.
 from __future__ import annotations
 
 import os
+from itertools import chain
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,11 @@ END_OF_DOCUMENT = 2
 # Where white space follows a space, the words' borders depend on what is around them.
 _UNSAFE = r"\s[\s\x{1c}-\x{1f}\x{85}\p{Z}]|[\s\x{1c}-\x{1f}\x{85}\p{Z}] "
 
+# Byte-level vocabularies write printable bytes as themselves and the others as letters from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_SPACE = chr(_BYTE_LETTERS[32])
+
 
 def vocabulary_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
     """Content of a tokenizer's file; the folder defaults to TOKENIZER_DIR."""
@@ -47,6 +54,43 @@ class TextEncoder:
                 sizes.append(len(ids[-1]))
         return np.concatenate([*ids, np.empty(0, np.uint32)]), np.array(sizes, dtype=np.int64)
 
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words that follow a space, in a row, and how many each has.
+
+        Letters are one piece for the vocabulary's merges and so are the marks
+        behind them, which saves splitting such words; others are encoded as
+        small texts.
+        """
+        self._encode([])
+        merge = self._tokenizer.model.tokenize
+        pieces: dict[str, list[int]] = {"": []}
+
+        def merged(piece: str) -> list[int]:
+            if piece.isascii():
+                letters = piece.replace(" ", _SPACE)
+            else:
+                letters = piece.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            pieces[piece] = found = [token.id for token in merge(letters)]
+            return found
+
+        ids, others = [], []
+        for i, word in enumerate(words):
+            letters = word.rstrip(punctuation)
+            if word and (not letters or letters.isalpha()):
+                marks = word[len(letters):]
+                if not letters:
+                    letters, marks = marks, ""
+                found = pieces.get(first := f" {letters}") or merged(first)
+                ids.append(found + (pieces.get(marks) or merged(marks)) if marks else found)
+            else:
+                ids.append([])
+                others.append(i)
+        rest, sizes = self._encode([f" {words[i]}" for i in others])
+        for i, stop, size in zip(others, np.cumsum(sizes), sizes, strict=True):
+            ids[i] = rest[stop - size:stop].tolist()
+        return (np.fromiter(chain.from_iterable(ids), np.uint32),
+                np.fromiter(map(len, ids), np.int64, len(ids)))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each ended by END_OF_DOCUMENT, and each text's end.
 
@@ -63,8 +107,9 @@ class TextEncoder:
         # A text's first word has no space before it; whole texts stand where words can't be split.
         first = pc.dictionary_encode(pc.if_else(pa.array(unsafe), texts, pc.list_element(words, 0)))
         codes[starts] = len(distinct.dictionary) + np.asarray(first.indices)
-        ids, sizes = self._encode([f" {word}" for word in distinct.dictionary.to_pylist()]
-                                  + first.dictionary.to_pylist())
+        words, texts = (self._encode_words(distinct.dictionary.to_pylist()),
+                        self._encode(first.dictionary.to_pylist()))
+        ids, sizes = (np.concatenate(both) for both in zip(words, texts, strict=True))
         at = np.cumsum(sizes) - sizes
         lengths = sizes[codes]
         lengths[ends - 1] += 1
