@@ -85,12 +85,20 @@ def anchored_runs(docs: np.ndarray, texts: list[bytes]) -> np.ndarray:
     return runs
 
 
+def _elsewhere(first: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Members of a group that don't stand where its first member does."""
+    if not len(first):
+        return first
+    head = np.maximum.accumulate(np.where(first, np.arange(len(first)), 0))
+    return (docs != docs[head]) | (starts != starts[head])
+
+
 def _split_repeats(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first of all equal runs, sorted by anchor, and the others."""
+    """The first of all equal runs, sorted by anchor, and those that stand elsewhere."""
     runs = runs[np.lexsort((runs["start"], runs["doc"], runs["content"], runs["anchor"]))]
     first = np.ones(len(runs), bool)
     first[1:] = (runs["anchor"][1:] != runs["anchor"][:-1]) | (runs["content"][1:] != runs["content"][:-1])
-    return runs[first], runs[~first]
+    return runs[first], runs[_elsewhere(first, runs["doc"], runs["start"])]
 
 
 def _joined_spans(docs: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pd.DataFrame:
@@ -188,7 +196,8 @@ def _sort_pieces(rows: pd.DataFrame) -> pd.DataFrame:
     group = np.empty(len(order), np.int64)
     group[order] = np.cumsum(new)
     by_age = np.lexsort((starts, docs, group))
-    later = by_age[np.concatenate([[False], group[by_age][1:] == group[by_age][:-1]])]
+    first = np.concatenate([[True], group[by_age][1:] != group[by_age][:-1]])
+    later = by_age[_elsewhere(first, docs[by_age], starts[by_age])]
     return _joined_spans(docs[later], starts[later], starts[later] + LENGTH)
 
 
