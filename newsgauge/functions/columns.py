@@ -13,8 +13,8 @@ def col(c: str | Column) -> Column:
 
 
 def trimmed(c: str | Column) -> Column:
-    """The value without leading and trailing spaces."""
-    return F.trim(col(c))
+    """The value without leading and trailing white space of any kind."""
+    return F.regexp_replace(col(c), r"^[\s\u00a0]+|[\s\u00a0]+$", "")
 
 
 def all_null(cols: Iterable[str | Column]) -> Column:

@@ -141,7 +141,10 @@ def kde_density(df: DataFrame, group_cols: Sequence[str], value_col: str,
     spread = join_per_group(counts, first, group_cols).groupBy(*group_cols).agg(
         F.first("_n").alias("_n"), F.first("_min").alias("_min"), F.first("_max").alias("_max"),
         F.first("_q1").alias("_q1"), F.first("_q3").alias("_q3"),
-        F.sqrt(F.sum(F.col("_c") * F.pow(v - F.col("_mean"), 2)) / (F.first("_n") - 1)).alias("_sd"))
+        # Equal values have no spread, whatever the rounding of their mean.
+        F.when(F.first("_min") < F.first("_max"),
+               F.sqrt(F.sum(F.col("_c") * F.pow(v - F.col("_mean"), 2)) / (F.first("_n") - 1)))
+        .otherwise(0.0).alias("_sd"))
     stats = spread.select(*group_cols, "_n", "_min", "_max", kde_bandwidth(
         F.col("_sd"), F.col("_q3") - F.col("_q1"), F.col("_n"), F.col("_min")).alias("_h"))
     grid = join_per_group(counts, stats, group_cols).select(

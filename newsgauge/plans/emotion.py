@@ -133,6 +133,17 @@ def emotion_profile_matrix(means: DataFrame, classes: Sequence[str] = EMOTION_CL
     return wide.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
 
 
+def source_emotion_matrix(profile: DataFrame, classes: Sequence[str] = EMOTION_CLASSES,
+                          upper: float = PROFILE_UPPER, lower: float = PROFILE_LOWER) -> DataFrame:
+    """Each publisher's emotion means as a row with one column per class, under two bound rows."""
+    rows = profile.groupBy(F.col("source_name").alias("series")).agg(
+        *[F.max(F.when(F.col("category") == c, F.col("score"))).alias(c) for c in classes])
+    schema = ", ".join(["series string", *[f"`{c}` double" for c in classes]])
+    bounds = profile.sparkSession.createDataFrame(
+        [("max", *[float(upper)] * len(classes)), ("min", *[float(lower)] * len(classes))], schema)
+    return bounds.unionByName(rows)
+
+
 def source_emotion_profile(hits: DataFrame, classes: Sequence[str]) -> DataFrame:
     """Mean hits per matched article of each class, per publisher."""
     counts = article_class_counts(hits, classes, ("news_id", "source_name"))

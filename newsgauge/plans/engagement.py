@@ -45,6 +45,26 @@ def source_engagement(clean: DataFrame) -> DataFrame:
     return rank_source_means(means)
 
 
+def strict_source_engagement(clean: DataFrame) -> DataFrame:
+    """Mean and maximum per publisher and measure, null as soon as one value is missing."""
+    rows = []
+    for c in LONG_MEASURES:
+        missing = F.count_if(F.col(c).isNull())
+        rows.append(F.struct(
+            F.lit(c).alias("category"), missing.alias("missing"),
+            F.when(missing == 0, F.avg(c)).alias("average"),
+            F.when(missing == 0, F.max(c)).cast("long").alias("maximum")))
+    return clean.groupBy("source_name").agg(F.array(*rows).alias("rows")).select("source_name", F.inline("rows"))
+
+
+def sources_by_median_engagement(totals: DataFrame) -> DataFrame:
+    """Publishers in ascending order of their median total engagement, unknown medians first."""
+    counts = totals.groupBy("source_name").agg(F.count("total_engagements").alias("n"))
+    medians = quantile_summary(totals, ["source_name"], "total_engagements", {"median": 0.5})
+    return counts.join(medians.select("source_name", "median"), "source_name", "left").withColumn(
+        "level_rank", F.row_number().over(Window.orderBy("median", "source_name")))
+
+
 def source_sums(clean: DataFrame) -> DataFrame:
     """Per publisher, the sum and non-null count of each averaged measure.
 
@@ -234,7 +254,7 @@ def approx_total_engagement_quantiles(totals: DataFrame, accuracy: int = 10_000)
 def approx_distinct_authors_per_source(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate number of distinct bylines per publisher (HyperLogLog++)."""
     return (clean.where(F.col("author").isNotNull()).groupBy("source_name")
-            .agg(F.approx_count_distinct(F.trim(F.col("author")), rsd).alias("authors")))
+            .agg(F.approx_count_distinct(trimmed("author"), rsd).alias("authors")))
 
 
 

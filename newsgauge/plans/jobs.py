@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import threading
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
@@ -30,7 +31,7 @@ from newsgauge.plans import cleaning, emotion, engagement, polarity, title_terms
 from newsgauge.session import work_dir
 from newsgauge.storage import FileStore
 from newsgauge.sources.articles import read_articles, read_table
-from newsgauge.sources.word_lists import (lexicon_classes, lexicon_table, normalize_word_lists,
+from newsgauge.sources.word_lists import (lexicon_classes, lexicon_table,
                                           stop_word_table)
 
 DEFAULT_REACTION_SOURCE = "Meridian Daily"
@@ -59,17 +60,20 @@ class TableSink:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def write(self, name: str, df: DataFrame, listed: bool = True) -> DataFrame:
-        """Write ``df`` as table ``name`` and return the written table.
+    def write(self, name: str, build: Callable[[], DataFrame], listed: bool = True) -> DataFrame:
+        """Write what ``build`` returns as table ``name`` and return the written table.
+
+        A resumed run calls ``build`` only for tables that aren't complete.
 
         ``listed`` tables are reported in :meth:`summary`; working tables that
         only feed later steps are written but not listed.
         """
         final = self.path(name)
         if self.resume:
-            self.store.write_once(df, final, f"{self.out_dir}/_staging")
+            if not self.store.complete(final):
+                self.store.write_once(build(), final, f"{self.out_dir}/_staging")
         else:
-            self.store.replace(df, final, f"{self.out_dir}/_staging",
+            self.store.replace(build(), final, f"{self.out_dir}/_staging",
                                f"{self.out_dir}/_replaced/{name}-{self.run_id}")
         table = self.read(name)
         if listed:
@@ -78,7 +82,7 @@ class TableSink:
                     self.written.append(name)
         return table
 
-    def write_all(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    def write_all(self, tables: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Write independent tables; return the written tables by name.
 
         Each table is its own Spark job.  With ``threads`` above 1 they are
@@ -119,7 +123,7 @@ class JobContext:
 
     def _once(self, name: str, build, listed: bool = True) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = self.sink.write(name, build(), listed)
+            self._tables[name] = self.sink.write(name, build, listed)
         return self._tables[name]
 
     def clean(self) -> DataFrame:
@@ -128,23 +132,15 @@ class JobContext:
     def totals(self) -> DataFrame:
         return self._once("totals", lambda: cleaning.with_totals(self.clean()), listed=False)
 
-    def word_lists(self) -> DataFrame:
-        return self._once("normalize_word_lists", lambda: normalize_word_lists(
-            read_table(self.spark, self.input_dir, "stop_words"),
-            read_table(self.spark, self.input_dir, "emotion_lexicon"),
-            read_table(self.spark, self.input_dir, "polarity_lexicon")))
-
     def stop(self):
         if "_stop" not in self._tables:
-            self._tables["_stop"] = stop_word_table(
-                self.word_lists().where(F.col("list") == "stop").select("word"))
+            self._tables["_stop"] = stop_word_table(read_table(self.spark, self.input_dir, "stop_words"))
         return self._tables["_stop"]
 
     def lexicon(self, name: str):
         key = f"_lexicon_{name}"
         if key not in self._tables:
-            self._tables[key] = lexicon_table(self.word_lists().where(F.col("list") == name)
-                                              .select("word", "sentiment"))
+            self._tables[key] = lexicon_table(read_table(self.spark, self.input_dir, f"{name}_lexicon"))
         return self._tables[key]
 
 
@@ -153,10 +149,10 @@ def source_engagement_job(ctx: JobContext) -> DataFrame:
     raw = ctx.raw()
     clean = ctx.clean()
     return ctx.sink.write_all({
-        "articles_per_source": cleaning.articles_per_source(raw),
-        "junk_source_rows": cleaning.junk_source_rows(raw),
-        "missing_engagement_count": cleaning.missing_engagement_count(raw),
-        "source_engagement": engagement.source_engagement(clean),
+        "articles_per_source": lambda: cleaning.articles_per_source(raw),
+        "junk_source_rows": lambda: cleaning.junk_source_rows(raw),
+        "missing_engagement_count": lambda: cleaning.missing_engagement_count(raw),
+        "source_engagement": lambda: engagement.source_engagement(clean),
     })["source_engagement"]
 
 
@@ -164,60 +160,54 @@ def top_vs_other_job(ctx: JobContext) -> DataFrame:
     """Question two: do top articles draw more, and which others beat them."""
     clean = ctx.clean()
     return ctx.sink.write_all({
-        "silent_top_articles": engagement.silent_top_articles(ctx.raw()),
-        "engagement_box_by_top": engagement.engagement_box_by_top(clean),
-        "max_engagement_gap": engagement.max_engagement_gap(clean),
-        "most_reacted_article": engagement.most_reacted_article(clean, ctx.reaction_source),
-        "engagement_correlation": engagement.engagement_correlation(clean),
-        "top_article_t_tests": engagement.top_article_t_tests(clean),
+        "silent_top_articles": lambda: engagement.silent_top_articles(ctx.raw()),
+        "engagement_box_by_top": lambda: engagement.engagement_box_by_top(clean),
+        "max_engagement_gap": lambda: engagement.max_engagement_gap(clean),
+        "most_reacted_article": lambda: engagement.most_reacted_article(clean, ctx.reaction_source),
+        "engagement_correlation": lambda: engagement.engagement_correlation(clean),
+        "top_article_t_tests": lambda: engagement.top_article_t_tests(clean),
     })["top_article_t_tests"]
 
 
 def title_terms_job(ctx: JobContext) -> DataFrame:
     """Question three: which headline words and phrases occur in engaged articles."""
     totals = ctx.totals()
-    stop = ctx.stop()
     return ctx.sink.write_all({
-        "total_engagement_summary": engagement.total_engagement_summary(totals),
-        "interested_counts": engagement.interested_counts(totals),
-        "top_title_words": title_terms.top_title_words(totals, stop),
-        "top_title_bigrams": title_terms.top_title_bigrams(totals, stop),
+        "total_engagement_summary": lambda: engagement.total_engagement_summary(totals),
+        "interested_counts": lambda: engagement.interested_counts(totals),
+        "top_title_words": lambda: title_terms.top_title_words(totals, ctx.stop()),
+        "top_title_bigrams": lambda: title_terms.top_title_bigrams(totals, ctx.stop()),
     })["top_title_bigrams"]
 
 
 def emotion_profile_job(ctx: JobContext) -> DataFrame:
     """Question four: does emotional vocabulary differ between article groups."""
-    emo = ctx.lexicon("emotion")
-    classes = lexicon_classes(emo)
-    texts = emotion.article_text(ctx.totals())
-    tagged = ctx.sink.write("emotion_words", emotion.emotion_words(
-        emotion.emotion_hits(texts, ctx.stop(), emo)))
+    classes = lexicon_classes(ctx.lexicon("emotion"))
+    tagged = ctx.sink.write("emotion_words", lambda: emotion.emotion_words(emotion.emotion_hits(
+        emotion.article_text(ctx.totals()), ctx.stop(), ctx.lexicon("emotion"))))
     counts = emotion.article_class_counts(tagged, classes)
     by_top = emotion.emotion_by_top(counts, classes)
     by_interest = emotion.emotion_by_interest(counts, classes)
     return ctx.sink.write_all({
-        "emotion_by_top": by_top,
-        "emotion_by_interest": by_interest,
-        "emotion_interest_matrix": emotion.emotion_profile_matrix(by_interest),
-        "emotion_profile_matrix": emotion.emotion_profile_matrix(by_top),
+        "emotion_by_top": lambda: by_top,
+        "emotion_by_interest": lambda: by_interest,
+        "emotion_interest_matrix": lambda: emotion.emotion_profile_matrix(by_interest),
+        "emotion_profile_matrix": lambda: emotion.emotion_profile_matrix(by_top),
     })["emotion_profile_matrix"]
 
 
 def polarity_job(ctx: JobContext) -> DataFrame:
     """Question five: dominant polarity words and per-article polarity."""
-    stop = ctx.stop()
-    pol = ctx.lexicon("polarity")
-    texts = emotion.article_text(ctx.totals())
-    # The hits feed three tables; a checkpoint keeps them from being recomputed.
-    hits = polarity.polarity_hits(texts, stop, pol).checkpoint(eager=True)
-    scores = ctx.sink.write("article_polarity", polarity.article_polarity(hits))
-    article = polarity.lowest_article(scores)
+    # The hits feed three tables; a working table keeps them from being recomputed.
+    hits = ctx.sink.write("polarity_hits", lambda: polarity.polarity_hits(
+        emotion.article_text(ctx.totals()), ctx.stop(), ctx.lexicon("polarity")), listed=False)
+    scores = ctx.sink.write("article_polarity", lambda: polarity.article_polarity(hits))
     ctx.sink.write_all({
-        "top_sentiment_words": polarity.top_sentiment_words(hits),
-        "polarity_box_by_source": polarity.polarity_box_by_source(scores),
-        "polarity_range": polarity.polarity_range(scores),
-        "extreme_polarity_articles": polarity.extreme_polarity_articles(scores, ctx.clean()),
-        "explain_polarity": hits.where(F.col("news_id") == article)
+        "top_sentiment_words": lambda: polarity.top_sentiment_words(hits),
+        "polarity_box_by_source": lambda: polarity.polarity_box_by_source(scores),
+        "polarity_range": lambda: polarity.polarity_range(scores),
+        "extreme_polarity_articles": lambda: polarity.extreme_polarity_articles(scores, ctx.clean()),
+        "explain_polarity": lambda: hits.where(F.col("news_id") == polarity.lowest_article(scores))
                                 .select("news_id", "word", "sentiment"),
     })
     return scores

@@ -26,9 +26,9 @@ from newsgauge.sources.word_lists import StopWords
 
 LOGIT_TERMS = {"log_reactions": REACTIONS, "log_comments": COMMENT_COUNT, "log_shares": SHARES}
 
-# A fitted coefficient this large on log10 counts means the likelihood has no
-# maximum: the classes are (quasi-)separated and the iterations diverge.
-DIVERGED = 25.0
+# Where the classes are separated the likelihood has no maximum: it flattens out
+# along some direction, and the standard error there grows without bound.
+FLAT = 1e3
 
 
 def top_article_logit(clean: DataFrame, max_iter: int = 50, tol: float = 1e-10) -> DataFrame:
@@ -45,6 +45,13 @@ def top_article_logit(clean: DataFrame, max_iter: int = 50, tol: float = 1e-10)
     data = rows.select(
         F.when(F.col("top_article") == "Yes", 1.0).otherwise(0.0).alias("label"),
         *[F.log10(F.col(c) + 1).alias(t) for t, c in LOGIT_TERMS.items()])
+    # On a common scale a standard error means the same for every term.
+    scale = data.agg(*[f(t).alias(f"{t}_{name}") for t in LOGIT_TERMS
+                       for name, f in (("mean", F.avg), ("sd", F.stddev_pop))]).first()
+    means = [scale[f"{t}_mean"] or 0.0 for t in LOGIT_TERMS]
+    sds = [scale[f"{t}_sd"] or 1.0 for t in LOGIT_TERMS]
+    data = data.select("label", *[((F.col(t) - m) / s).alias(t)
+                                  for t, m, s in zip(LOGIT_TERMS, means, sds, strict=True)])
     assembled = VectorAssembler(inputCols=list(LOGIT_TERMS), outputCol="features").transform(data)
     spark = clean.sparkSession
     terms = ["intercept", *LOGIT_TERMS]
@@ -52,9 +59,10 @@ def top_article_logit(clean: DataFrame, max_iter: int = 50, tol: float = 1e-10)
     try:
         model = GeneralizedLinearRegression(family="binomial", link="logit", maxIter=max_iter,
                                             tol=tol, regParam=0.0).fit(assembled)
-        fitted = [model.intercept, *model.coefficients.toArray().tolist()]
-        if all(math.isfinite(v) and abs(v) < DIVERGED for v in fitted):
-            coefs = fitted
+        slopes = [c / s for c, s in zip(model.coefficients.toArray().tolist(), sds, strict=True)]
+        errors = model.summary.coefficientStandardErrors
+        if all(math.isfinite(e) and e < FLAT for e in errors):
+            coefs = [model.intercept - sum(c * m for c, m in zip(slopes, means, strict=True)), *slopes]
     except Exception as exc:
         if "singular" not in str(exc).lower() and "converge" not in str(exc).lower():
             raise
@@ -84,7 +92,7 @@ def interest_text_classifier(totals: DataFrame, stop: StopWords, test_share: int
         F.when(F.col(INTERESTED) == "Yes", 1.0).otherwise(0.0).alias("label"),
         word_tokens(text).alias("tokens")))
     featurize = Pipeline(stages=[
-        StopWordsRemover(inputCol="tokens", outputCol="words", stopWords=stop.inline or [],
+        StopWordsRemover(inputCol="tokens", outputCol="words", stopWords=stop.every_word(),
                          caseSensitive=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=features),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),

@@ -86,6 +86,18 @@ def polarity_t_test_by_top(polarity: DataFrame, conf: float = 0.99) -> DataFrame
     return welch_t_test(polarity, "top_article", "Yes", "No", ["diff"], conf=conf)
 
 
+def polarity_by_interest_t_test(polarity: DataFrame, conf: float = 0.99) -> DataFrame:
+    """Welch test of article polarity, interested minus other articles."""
+    return welch_t_test(polarity, INTERESTED, "Yes", "No", ["diff"], conf=conf)
+
+
+def top_words_per_sentiment_per_source(hits: DataFrame, n: int = 20) -> DataFrame:
+    """Per publisher and polarity class, the ``n`` most frequent words, ties kept."""
+    keys = ["source_name", "sentiment"]
+    counts = hits.groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("n"))
+    return top_n_with_ties(counts, n, "n", partition_by=keys, rank_col="level_rank")
+
+
 # --- SQL statements of the same results, for DuckDB over the raw tables ------
 
 POLARITY_HITS_SQL = f"""

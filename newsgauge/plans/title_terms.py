@@ -196,23 +196,11 @@ SELECT ngram, count(*) AS n FROM ({_INTERESTED_BIGRAMS_SQL}) GROUP BY ngram
 """
 
 
-def approx_top_title_words(totals: DataFrame, stop: StopWords, n: int = 200,
-                           max_rows: int = 5_000_000, seed: int = 17) -> DataFrame:
-    """Approximate top ``n`` headline words of interested articles, for very large feeds.
-
-    At most about ``max_rows`` interested headlines are tokenized: a larger
-    feed is sampled (Bernoulli, fixed seed, so a recomputed task draws the
-    same rows) and the counts are scaled back up.  The relative error of a
-    count C is about ``1 / sqrt(f C)`` for sampling fraction ``f``, which is
-    small for the words near the cut of a feed large enough to be sampled.
-    Feeds below the limit are counted exactly.
+def approx_top_title_words(totals: DataFrame, stop: StopWords, n: int = 200) -> DataFrame:
+    """Top ``n`` headline words of interested articles, for very large feeds.
+
+    Every headline is counted.  Partial counts hold one row per distinct word
+    and task, so what is shuffled is bounded by the vocabulary, not by the
+    feed, and the counts are exact at any size.
     """
-    rows = _interested_titles(totals)
-    total = rows.count()
-    fraction = min(1.0, max_rows / total) if total else 1.0
-    sample = rows if fraction >= 1.0 else rows.sample(fraction=fraction, seed=seed)
-    tokens = tokenize_without_stop_words(sample, "title", [], stop)
-    tokens = tokens.where(~F.col("word").rlike(DIGITS_ONLY_PATTERN))
-    counts = tokens.groupBy("word").agg(
-        F.round(F.count(F.lit(1)) / F.lit(fraction)).cast("long").alias("n"))
-    return top_n_with_ties(counts, n, "n")
+    return top_n_with_ties(title_word_counts(totals, stop), n, "n")

@@ -145,6 +145,16 @@ def source_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.source_engagement(_clean(spark, data_dir))
 
 
+def strict_source_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Means and maxima per publisher that any missing count makes missing."""
+    return engagement.strict_source_engagement(_clean(spark, data_dir))
+
+
+def sources_by_median_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishers ordered by their median total engagement."""
+    return engagement.sources_by_median_engagement(_totals(spark, data_dir))
+
+
 def source_engagement_sum_over_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per publisher, each measure's sum over its row count."""
     return engagement.source_engagement_sum_over_n(_clean(spark, data_dir))
@@ -350,6 +360,11 @@ def source_emotion_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return emotion.source_emotion_profile(hits, classes)
 
 
+def source_emotion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each publisher's emotion means as profile rows under bound rows."""
+    return emotion.source_emotion_matrix(source_emotion_profile(spark, data_dir))
+
+
 def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first six tagged body tokens, for inspection."""
     hits, _ = _emotion_hits(spark, data_dir)
@@ -408,6 +423,18 @@ def polarity_t_test_by_top(spark: SparkSession, data_dir: str) -> DataFrame:
     return polarity.polarity_t_test_by_top(_article_polarity(spark, data_dir))
 
 
+def polarity_by_interest_t_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Welch test of article polarity, interested minus other articles."""
+    return polarity.polarity_by_interest_t_test(_article_polarity(spark, data_dir))
+
+
+def top_words_per_sentiment_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each publisher's 20 most frequent positive and negative body words, ties kept."""
+    texts, lists = _polarity_inputs(spark, data_dir)
+    return polarity.top_words_per_sentiment_per_source(
+        polarity.polarity_hits(texts, lists.stop, lists.polarity))
+
+
 # --- whole jobs ------------------------------------------------------------------
 # Each writes its tables to a fresh folder under the session's work folder.
 

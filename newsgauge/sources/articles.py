@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from newsgauge.functions.columns import trimmed
 from newsgauge.schema import ARTICLE_SCHEMA
 
 CORRUPT_COLUMN = "_corrupt_record"
+SURPLUS_COLUMN = "_surplus"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -24,8 +26,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def articles_source(data_dir: str) -> str:
-    """A path pattern for the feed's files, whether one file or a folder of them."""
-    return f"{data_dir.rstrip('/')}/articles.parquet*"
+    """A path pattern for the feed, whether one file or a folder of them.
+
+    Streams take a single file only by a pattern; this one fits no other name.
+    """
+    return f"{data_dir.rstrip('/')}/articles.parque[t]"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -46,10 +51,6 @@ class CsvRead:
     malformed: DataFrame
 
 
-def _trimmed_text(column):
-    return F.regexp_replace(column, r"^\s+|\s+$", "")
-
-
 def read_articles_csv(spark: SparkSession, paths: str | list[str],
                       schema: T.StructType = ARTICLE_SCHEMA) -> CsvRead:
     """Read the article feed from (gzip) CSV files with a header row.
@@ -65,7 +66,7 @@ def read_articles_csv(spark: SparkSession, paths: str | list[str],
     ``record`` text when the reader kept it.
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]
-                               + [T.StructField(CORRUPT_COLUMN, T.StringType())])
+                               + [T.StructField(c, T.StringType()) for c in (SURPLUS_COLUMN, CORRUPT_COLUMN)])
     raw = (spark.read
            .schema(text_schema)
            .option("header", True)
@@ -81,7 +82,7 @@ def read_articles_csv(spark: SparkSession, paths: str | list[str],
     typed = []
     bad_values = []
     for field in schema.fields:
-        text = _trimmed_text(F.col(field.name))
+        text = trimmed(field.name)
         present = F.when(text != F.lit(""), text)
         if isinstance(field.dataType, T.StringType):
             typed.append(present.alias(field.name))
@@ -89,9 +90,8 @@ def read_articles_csv(spark: SparkSession, paths: str | list[str],
         value = present.try_cast(field.dataType)
         typed.append(value.alias(field.name))
         bad_values.append(present.isNotNull() & value.isNull())
-    # The reader flags short and long rows alike; a short row ends in nulls,
-    # while a row with extra fields has its last column filled.
-    too_many = F.col(CORRUPT_COLUMN).isNotNull() & F.col(schema.fields[-1].name).isNotNull()
+    # The column after the last one is filled only by rows with extra fields.
+    too_many = F.col(SURPLUS_COLUMN).isNotNull()
     bad_value = F.lit(False)
     for cond in bad_values:
         bad_value = bad_value | cond

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsgauge.functions.columns import trimmed
 from newsgauge.sources.articles import read_table
 
 # Largest lookup table that is broadcast to every task.
@@ -23,7 +24,7 @@ INLINE_ROW_LIMIT = 50_000
 
 def normalized_words(df: DataFrame, word_col: str = "word") -> DataFrame:
     """Lower-case and trim a word column, dropping entries left empty."""
-    word = F.lower(F.trim(F.col(word_col)))
+    word = F.lower(trimmed(word_col))
     return df.withColumn(word_col, word).where(F.col(word_col) != F.lit(""))
 
 
@@ -50,6 +51,10 @@ class StopWords(LookupTable):
 
     inline: list[str] | None = None
 
+    def every_word(self) -> list[str]:
+        """The whole list, however long, for steps that need it in one place."""
+        return self.inline if self.inline is not None else sorted(r.word for r in self.df.collect())
+
 
 def stop_word_table(stop_words: DataFrame, inline_limit: int = INLINE_ROW_LIMIT,
                     broadcast_limit: int = BROADCAST_ROW_LIMIT) -> StopWords:

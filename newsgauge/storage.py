@@ -12,6 +12,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Written into a table's folder once all its files are there.
+COMPLETE = "_complete"
+
+
 class FileStore:
     """Existence checks and renames on the session's Hadoop file systems."""
 
@@ -43,20 +47,33 @@ class FileStore:
             fs.mkdirs(parent)
         return fs.rename(s, d)
 
+    def complete(self, path: str) -> bool:
+        """True if a table was moved to ``path`` as a whole.
+
+        On an object store a rename copies file by file; the marker is written
+        after the last one.
+        """
+        return self.exists(f"{path}/{COMPLETE}")
+
+    def _mark(self, path: str) -> None:
+        marker, fs = self._fs(f"{path}/{COMPLETE}")
+        fs.create(marker, True).close()
+
     def write_once(self, df: DataFrame, path: str, staging_root: str) -> bool:
         """Write ``df`` to ``path`` unless a complete table is already there.
 
         Returns True when this call wrote the table.  A replayed write of the
         same data finds the table in place and skips it.
         """
-        if self.exists(path):
+        if self.complete(path):
             return False
         staging = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
         df.write.parquet(staging)
+        if self.exists(path) and not self.rename(path, f"{staging}-partial"):
+            raise OSError(f"could not move the partial table {path} aside")
         if not self.rename(staging, path):
-            if self.exists(path):
-                return False
             raise OSError(f"could not move {staging} to {path}")
+        self._mark(path)
         return True
 
     def replace(self, df: DataFrame, path: str, staging_root: str, aside: str) -> None:
@@ -71,3 +88,4 @@ class FileStore:
             raise OSError(f"could not move {path} aside to {aside}")
         if not self.rename(staging, path):
             raise OSError(f"could not move {staging} to {path}")
+        self._mark(path)

@@ -17,7 +17,7 @@ where it left off: no input file is lost or read twice.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -172,8 +172,7 @@ def stream_emotion_by_top(spark: SparkSession, source_path: str, run: StreamRun,
 def stream_title_bigram_counts(spark: SparkSession, source_path: str, run: StreamRun,
                                stop: StopWords, files_per_batch: int = 1) -> DataFrame:
     """Counts of interested-headline bigrams, maintained over the streamed feed."""
-    if stop.inline is None:
-        raise ValueError("streaming bigrams need a stop list small enough to inline")
+    stop = replace(stop, inline=stop.every_word())
     totals = cleaning.with_totals(
         cleaning.clean_articles(article_stream(spark, source_path, files_per_batch)))
     counts = title_terms.interested_bigrams(totals, stop).groupBy("ngram").agg(

@@ -44,14 +44,5 @@ def test_approx_top_words_bounds(spark, sf_medium):
     stop = read_word_lists(spark, sf_medium, emotion=False, polarity=False).stop
     exact = {r.word: r.n for r in title_terms.title_word_counts(totals, stop).collect()}
     cut = sorted(exact.values(), reverse=True)[199]
-    for max_rows in (5_000_000, 2_000):
-        got = {r.word: r.n for r in
-               title_terms.approx_top_title_words(totals, stop, max_rows=max_rows).collect()}
-        if max_rows > 1_000_000:
-            assert {w for w, c in exact.items() if c >= 1.01 * cut} <= set(got)
-            assert not {w for w in got if exact.get(w, 0) < 0.99 * cut}
-            assert all(abs(got[w] - exact[w]) <= 0.01 * exact[w] for w in got)
-        else:
-            # A sampled run keeps the most frequent words with roughly their counts.
-            top = max(exact, key=exact.get)
-            assert top in got and abs(got[top] - exact[top]) <= 0.5 * exact[top]
+    got = {r.word: r.n for r in title_terms.approx_top_title_words(totals, stop).collect()}
+    assert got == {word: n for word, n in exact.items() if n >= cut}
