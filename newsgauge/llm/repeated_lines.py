@@ -139,7 +139,8 @@ def with_unique_lines(documents: DataFrame, column: str) -> DataFrame:
     dropped = repeated_lines(documents.select("doc_id", "text")).select(
         F.col("doc_id").alias(key), F.col("lines").alias(lines))
     rewrite = F.pandas_udf(_without_lines, "n_lines long, n_dropped long, text string")
-    return (documents.join(dropped, F.col("doc_id") == F.col(key), "left")
+    # A merge join at every size: what is dropped grows with the corpus.
+    return (documents.join(dropped.hint("merge"), F.col("doc_id") == F.col(key), "left")
             .withColumn(column, rewrite("text", lines)).drop(key, lines))
 
 
