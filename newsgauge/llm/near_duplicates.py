@@ -149,7 +149,7 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT,
             .select("a", "b", "signature_a", "signature_b")
             .mapInArrow(_likely_pairs(percent, miss_probability), "a long, b long"), f"{name}-likely")
         wanted = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
-        sets = tables.save(documents.join(wanted, "doc_id").dropDuplicates(["doc_id"])
+        sets = tables.save(documents.join(wanted.hint("merge"), "doc_id").dropDuplicates(["doc_id"])
                            .mapInArrow(_packed_sets, "id long, shingles binary"), f"{name}-sets")
         for side in ("a", "b"):
             likely = likely.join(sets.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
