@@ -7,15 +7,18 @@ the wanted similarity falls below the chosen miss probability, the pair is
 dropped.  Survivors are verified on their full shingle sets.
 
 Within a band bucket all classes are compared with its smallest one first.  Only
-classes that this leaves in different groups are then compared with each other.
+classes that this leaves in different groups are then compared with each other,
+in tiles of bounded size.  A tile returns just the links that join groups, so
+neither candidate pairs nor their shingle sets become rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import comb
+from math import ceil, comb
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +31,9 @@ from newsgauge.llm.support import WorkTables, free_name
 PERCENT = 75
 BANDS, ROWS = 32, 4
 MISS_PROBABILITY = 1e-6
+# Classes of one bucket per side of a tile, and classes that one group of tiles holds, about.
+TILE_SIDE = 500
+TILED_CLASSES = 2_000
 _BATCH = 16
 _FACTORS = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -117,6 +123,50 @@ def _packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [hashes[b - n:b].tobytes() for b, n in zip(ends, sizes, strict=True)], pa.binary())})
 
 
+def _joining_links(tile: pd.DataFrame, needed: dict[int, int], percent: int) -> Iterator[tuple[int, int]]:
+    """Links between classes of different groups, as many as it takes to join these groups."""
+    ids, groups, slots = tile["id"].to_numpy(), tile["group"].to_numpy().copy(), tile["slot"].to_numpy()
+    signatures = np.frombuffer(b"".join(tile["signature"]), np.uint32).reshape(len(tile), -1)
+    sizes = tile["shingles"].map(len).to_numpy() // 8
+    distinct, codes = np.unique(np.frombuffer(b"".join(tile["shingles"]), np.uint64), return_inverse=True)
+    sets = np.split(codes, np.cumsum(sizes)[:-1])
+    in_a = np.zeros(len(distinct), dtype=bool)
+    two_sides = slots.min() < slots.max()
+    for a in range(len(tile) - 1):
+        likely = groups[a + 1:] != groups[a]
+        likely &= 100 * np.minimum(sizes[a + 1:], sizes[a]) >= percent * np.maximum(sizes[a + 1:], sizes[a])
+        if two_sides:
+            likely &= slots[a + 1:] != slots[a]
+        left = a + 1 + np.flatnonzero(likely)
+        matches = np.zeros(len(left), dtype=np.int64)
+        for n, least in needed.items():
+            if not len(left):
+                break
+            matches += (signatures[left, n - _BATCH:n] == signatures[a, n - _BATCH:n]).sum(axis=1)
+            left, matches = left[matches >= least], matches[matches >= least]
+        in_a[sets[a]] = True
+        for b in left:
+            if groups[b] != groups[a]:
+                common = np.count_nonzero(in_a[sets[b]])
+                if 100 * common >= percent * (sizes[a] + sizes[b] - common):
+                    groups[groups == groups[b]] = groups[a]
+                    yield ids[a], ids[b]
+        in_a[sets[a]] = False
+
+
+def _links_in_tiles(percent: int, miss_probability: float):
+    needed = fewest_matches(percent, miss_probability)
+
+    def compare(classes: pd.DataFrame) -> pd.DataFrame:
+        classes = classes.sort_values("tile", ignore_index=True)
+        starts = np.flatnonzero(np.diff(classes["tile"].to_numpy()) != 0) + 1
+        links = [link for start, end in zip([0, *starts], [*starts, len(classes)], strict=True)
+                 for link in _joining_links(classes.iloc[start:end], needed, percent)]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return compare
+
+
 def near_duplicates(documents: DataFrame, percent: int = PERCENT,
                     miss_probability: float = MISS_PROBABILITY) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every document.
@@ -139,41 +189,43 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT,
     shared = bands.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     members = tables.save(bands.join(shared.where("first < last").drop("last"), "bucket"), "members")
 
-    def linked(pairs: DataFrame, name: str) -> DataFrame:
-        """The pairs ``a, b`` whose documents are similar."""
-        for side in ("a", "b"):
-            pairs = pairs.join(classes.select(F.col("id").alias(side), F.col("n_shingles").alias(f"n_{side}"),
-                                              F.col("signature").alias(f"signature_{side}")), side)
-        likely = tables.save(
-            pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-            .select("a", "b", "signature_a", "signature_b")
-            .mapInArrow(_likely_pairs(percent, miss_probability), "a long, b long"), f"{name}-likely")
-        wanted = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
-        sets = tables.save(documents.join(wanted.hint("merge"), "doc_id").dropDuplicates(["doc_id"])
-                           .mapInArrow(_packed_sets, "id long, shingles binary"), f"{name}-sets")
-        for side in ("a", "b"):
-            likely = likely.join(sets.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
-        found = tables.save(likely.select("a", "b", "set_a", "set_b")
-                            .mapInArrow(_verified_pairs(percent), "a long, b long"), f"{name}-links")
-        tables.drop(f"{name}-sets")
-        return found
-
-    stars = tables.save(members.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))
-                        .distinct(), "stars")
-    links = linked(stars, "stars")
-    groups = connected_components(links, tables, "star-groups")
-    placed = members.select("bucket", "id").join(groups, "id", "left").select(
+    sets = tables.save(
+        documents.join(members.select(F.col("id").alias("doc_id")).distinct().hint("merge"), "doc_id")
+        .dropDuplicates(["doc_id"]).mapInArrow(_packed_sets, "id long, shingles binary"), "sets")
+
+    pairs = members.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(classes.select(F.col("id").alias(side), F.col("n_shingles").alias(f"n_{side}"),
+                                          F.col("signature").alias(f"signature_{side}")), side)
+    likely = tables.save(
+        pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+        .select("a", "b", "signature_a", "signature_b")
+        .mapInArrow(_likely_pairs(percent, miss_probability), "a long, b long"), "likely")
+    for side in ("a", "b"):
+        likely = likely.join(sets.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
+    links = tables.save(likely.select("a", "b", "set_a", "set_b")
+                        .mapInArrow(_verified_pairs(percent), "a long, b long"), "links")
+    groups = connected_components(links, tables, "groups")
+
+    placed = members.where("id <> first").join(groups, "id", "left").select(
         "bucket", "id", F.coalesce("component", "id").alias("group"))
-    open_buckets = placed.groupBy("bucket").agg(F.min("group").alias("g1"), F.max("group").alias("g2"))
-    placed = tables.save(placed.join(open_buckets.where("g1 < g2").select("bucket"), "bucket"), "open-buckets")
-    others = placed.select("bucket", F.col("id").alias("b"), F.col("group").alias("other"))
-    across = (placed.withColumnRenamed("id", "a").join(others, "bucket").where("`group` < other")
-              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-              .join(stars, ["a", "b"], "left_anti"))
-    across = tables.save(across, "across")
-    if not across.isEmpty():
-        links = links.union(linked(across, "across"))
-        groups = connected_components(links, tables, "all-groups")
+    sides = F.ceil(F.count("*") / TILE_SIDE).cast("int").alias("sides")
+    mixed_buckets = placed.groupBy("bucket").agg(F.min("group").alias("g1"), F.max("group").alias("g2"), sides)
+    slot = F.pmod(F.xxhash64("id"), F.col("sides")).cast("int")
+    tiled = tables.save(
+        placed.join(mixed_buckets.where("g1 < g2").select("bucket", "sides"), "bucket")
+        .select("bucket", "id", "group", slot.alias("slot"),
+                F.explode(F.sequence(F.lit(0), F.col("sides") - 1)).alias("other"))
+        .select("id", "group", "slot",
+                F.xxhash64("bucket", F.least("slot", "other"), F.greatest("slot", "other")).alias("tile")), "tiled")
+    n_tiled = tiled.count()
+    if n_tiled:
+        part = F.pmod(F.hash("tile"), F.lit(ceil(n_tiled / TILED_CLASSES)))
+        joining = tables.save(
+            tiled.join(classes.select("id", "signature"), "id").join(sets, "id").groupBy(part.alias("part"))
+            .applyInPandas(_links_in_tiles(percent, miss_probability), "a long, b long"), "joining-links")
+        groups = connected_components(links.union(joining), tables, "joined-groups")
+    tables.drop("sets")
     class_groups = classes.select(*same_set, "id").join(groups, "id", "left").select(
         *same_set, F.coalesce("component", "id").alias("component"))
     found = profiles.drop("signature").join(class_groups, same_set, "left")

@@ -103,10 +103,10 @@ def test_suffixes_are_sorted():
         assert np.argsort(suffix_ranks(text)).tolist() == order
 
 
-def test_near_duplicates_match_all_pairs(documents, rows):
-    found = by_id(near_duplicates.near_duplicates(documents))
+def near_duplicate_groups(texts):
+    """Shingle sets and smallest linked ids, from all pairs."""
     sets = {}
-    for i, text in known(rows).items():
+    for i, text in texts.items():
         words = text.lower().split()
         sets[i] = {tuple(words[j:j + 5]) for j in range(max(1, len(words) - 4))} if words else set()
     group = {i: i for i in sets}
@@ -115,10 +115,33 @@ def test_near_duplicates_match_all_pairs(documents, rows):
             if a < b and 100 * len(sets[a] & sets[b]) >= 75 * max(1, len(sets[a] | sets[b])):
                 low, high = sorted((group[a], group[b]))
                 group = {i: low if g == high else g for i, g in group.items()}
+    return sets, group
+
+
+def test_near_duplicates_match_all_pairs(documents, rows):
+    found = by_id(near_duplicates.near_duplicates(documents))
+    sets, group = near_duplicate_groups(known(rows))
     assert {i: (row["n_shingles"], row["component_id"], row["kept"]) for i, row in found.items() if i is not None} == {
         i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_edited_copies_are_compared_with_each_other(spark, monkeypatch):
+    """Copies with 3 edits each: only those that share some of them are similar enough."""
+    rng = random.Random(21)
+    base, texts = sentence(rng, 120).split(), {}
+    for i in range(40):
+        words = list(base)
+        for at in rng.sample(range(5, 115, 5), 3):
+            words[at] = f"edit{at}"
+        texts[i] = " ".join(words)
+    monkeypatch.setattr(near_duplicates, "TILE_SIDE", 8)
+    monkeypatch.setattr(near_duplicates, "TILED_CLASSES", 50)
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    expected = near_duplicate_groups(texts)[1]
+    assert 1 < len(set(expected.values())) < len(texts) - 5
+    assert {row["doc_id"]: row["component_id"] for row in near_duplicates.near_duplicates(df).collect()} == expected
+
+
 @pytest.fixture(scope="module")
 def encoded(rows):
     tokenizer = Tokenizer.from_str(vocabulary_file())
