@@ -19,6 +19,7 @@ Quantiles interpolate linearly between order statistics at position
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,8 +28,10 @@ from newsgauge.session import work_dir
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# Value buckets per group, and the accuracy of the sketch that places them.
+# Value buckets per group at least, distinct values that a bucket should hold at
+# most, and the accuracy of the sketch that places the buckets.
 BUCKETS = 16
+BUCKET_VALUES = 100_000
 SKETCH_ACCURACY = 10_000
 
 _ALL = "_all"
@@ -59,13 +62,21 @@ def join_per_group(rows: DataFrame, per_group: DataFrame, keys: Sequence[str],
     return rows.join(renamed, cond, how).drop(*[f"_key{i}" for i in range(len(keys))])
 
 
+def buckets_for(counts: DataFrame, group_cols: Sequence[str]) -> int:
+    """As many buckets as the group with the most distinct values needs."""
+    largest = counts.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
+    return min(SKETCH_ACCURACY, max(BUCKETS, ceil(largest / BUCKET_VALUES)))
+
+
 def group_positions(counts: DataFrame, group_cols: Sequence[str], value_col: str,
-                    buckets: int = BUCKETS) -> DataFrame:
+                    buckets: int | None = None) -> DataFrame:
     """Add each value's 0-based position span ``[_lo, _hi)`` and the group size ``_n``.
 
     A row with a null value (a count of dropped values) takes no position.
+    Without ``buckets`` their number follows the largest group.
     """
     group_cols = list(group_cols)
+    buckets = buckets or buckets_for(counts, group_cols)
     v = F.col(value_col)
     cuts = [i / buckets for i in range(1, buckets)]
     sketch = (counts.where(v.isNotNull()).groupBy(*group_cols)
@@ -112,7 +123,7 @@ def interpolated_quantile(p: float, value_col: str):
 
 
 def quantile_summary(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                     probs: Mapping[str, float] = QUARTILES, buckets: int = BUCKETS) -> DataFrame:
+                     probs: Mapping[str, float] = QUARTILES, buckets: int | None = None) -> DataFrame:
     """Per group: ``n``, ``min``, ``max``, ``total`` and each named quantile.
 
     ``total`` is the sum of the values (exact for integers).  Groups with no
@@ -133,7 +144,7 @@ def quantile_summary(df: DataFrame, group_cols: Sequence[str], value_col: str,
 
 def global_quantile_summary(df: DataFrame, value_col: str,
                             probs: Mapping[str, float] = QUARTILES,
-                            buckets: int = BUCKETS) -> DataFrame:
+                            buckets: int | None = None) -> DataFrame:
     """Exact quantiles of a whole column (see :func:`quantile_summary`)."""
     return quantile_summary(df, [], value_col, probs, buckets)
 
@@ -151,7 +162,7 @@ def box_stats(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataF
 
 
 def box_stats_from_counts(counts: DataFrame, group_cols: Sequence[str], value_col: str,
-                          buckets: int = BUCKETS) -> DataFrame:
+                          buckets: int | None = None) -> DataFrame:
     """:func:`box_stats` from ``(group, value, _c)`` rows.
 
     Rows with a null value take no part in the statistics; their counts are

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from newsgauge.operators.quantiles import box_stats
 from newsgauge.operators.ranking import top_n_with_ties
 from newsgauge.operators.statistics import welch_t_test
-from newsgauge.operators.text import tag_with_lexicon
+from newsgauge.operators.text import remove_stop_words, tag_with_lexicon, tokenize_words
 from newsgauge.plans.cleaning import INTERESTED
 from newsgauge.plans.cleaning import CLEAN_ARTICLES_SQL
 from newsgauge.plans.emotion import TEXT_TOKENS_SQL, text_tokens
@@ -71,9 +71,10 @@ def extreme_polarity_articles(polarity: DataFrame, clean: DataFrame) -> DataFram
 def explain_polarity(polarity: DataFrame, texts: DataFrame, stop: StopWords,
                      lexicon: LookupTable) -> DataFrame:
     """The polarity hits behind the lowest-id article at the minimum polarity."""
-    article = lowest_article(polarity)
-    return polarity_hits(texts.where(F.col("news_id") == article), stop, lexicon).select(
-        "news_id", "word", "sentiment")
+    # One article's text needs no spreading over tasks.
+    text = texts.where(F.col("news_id") == lowest_article(polarity))
+    tokens = remove_stop_words(tokenize_words(text, "text", ["news_id"]), stop)
+    return tag_with_lexicon(tokens, lexicon).select("news_id", "word", "sentiment")
 
 
 def lowest_article(polarity: DataFrame):

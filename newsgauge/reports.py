@@ -2,8 +2,9 @@
 
 Each function takes a session and a folder holding the article feed
 (``articles.parquet``) and, where needed, the word lists (``stop_words``,
-``emotion_lexicon``, ``polarity_lexicon``), and returns the report as a lazy
-DataFrame.  They compose the plan functions with the default parameters of
+``emotion_lexicon``, ``polarity_lexicon``), and returns the report as a
+DataFrame.  Reports that read an intermediate result several times write it to
+the shared work folder first.  They compose the plan functions with the default parameters of
 the analyses; use the plan functions directly to change parameters.
 """
 
@@ -17,7 +18,7 @@ from newsgauge.plans import (cleaning, emotion, engagement, jobs, models, polari
                              title_terms)
 from newsgauge.plans.engagement import measures_long
 from newsgauge.schema import EXCLUDED_SOURCE, JUNK_SOURCE, STAFF_BYLINES
-from newsgauge.session import fresh_folder
+from newsgauge.session import fresh_folder, work_dir
 from newsgauge.sources.articles import articles_source, read_articles, read_table
 from newsgauge.streaming import feed
 from newsgauge.sources import word_lists
@@ -384,6 +385,12 @@ def _article_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return polarity.article_polarity(polarity.polarity_hits(texts, lists.stop, lists.polarity))
 
 
+def _saved_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Article polarity in the shared checkpoint folder, for reports that read it several times."""
+    work_dir(spark)
+    return _article_polarity(spark, data_dir).checkpoint()
+
+
 def top_sentiment_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most frequent positive and negative body words, ties kept."""
     texts, lists = _polarity_inputs(spark, data_dir)
@@ -407,15 +414,14 @@ def polarity_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extreme_polarity_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles at either polarity extreme, with publisher and address."""
-    return polarity.extreme_polarity_articles(_article_polarity(spark, data_dir),
+    return polarity.extreme_polarity_articles(_saved_polarity(spark, data_dir),
                                               _clean(spark, data_dir))
 
 
 def explain_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word hits behind the lowest-id article at the minimum polarity."""
     texts, lists = _polarity_inputs(spark, data_dir)
-    scores = polarity.article_polarity(polarity.polarity_hits(texts, lists.stop, lists.polarity))
-    return polarity.explain_polarity(scores, texts, lists.stop, lists.polarity)
+    return polarity.explain_polarity(_saved_polarity(spark, data_dir), texts, lists.stop, lists.polarity)
 
 
 def polarity_t_test_by_top(spark: SparkSession, data_dir: str) -> DataFrame:

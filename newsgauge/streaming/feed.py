@@ -29,7 +29,11 @@ from newsgauge.sources.word_lists import LookupTable, StopWords
 from newsgauge.storage import FileStore
 
 
-def article_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+# Input files that one micro-batch reads at most.
+FILES_PER_BATCH = 1_000
+
+
+def article_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The raw article feed as a stream of Parquet files (oldest first)."""
     return (spark.readStream.schema(ARTICLE_SCHEMA)
             .option("maxFilesPerTrigger", files_per_batch)
@@ -69,7 +73,7 @@ def rejection_reason(junk: str = JUNK_SOURCE):
 
 
 def stream_clean_articles(spark: SparkSession, source_path: str, run: StreamRun,
-                          files_per_batch: int = 1) -> DataFrame:
+                          files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Append clean rows to a table and rejected rows, with a reason, to a quarantine.
 
     One streaming query reads each input file once; every micro-batch writes
@@ -136,7 +140,7 @@ def latest_state(spark: SparkSession, run: StreamRun, name: str, keys: Sequence[
 
 
 def stream_source_engagement(spark: SparkSession, source_path: str, run: StreamRun,
-                             files_per_batch: int = 1) -> DataFrame:
+                             files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Mean engagement per publisher, maintained over the streamed feed.
 
     The running state is each publisher's sums and counts; late records
@@ -152,7 +156,7 @@ def stream_source_engagement(spark: SparkSession, source_path: str, run: StreamR
 
 def stream_emotion_by_top(spark: SparkSession, source_path: str, run: StreamRun,
                           stop: StopWords, lexicon: LookupTable, classes: Sequence[str],
-                          files_per_batch: int = 1) -> DataFrame:
+                          files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Mean emotion hits per matched article, top against other articles.
 
     The running state is one row of class hits per matched article, so a
@@ -170,7 +174,7 @@ def stream_emotion_by_top(spark: SparkSession, source_path: str, run: StreamRun,
 
 
 def stream_title_bigram_counts(spark: SparkSession, source_path: str, run: StreamRun,
-                               stop: StopWords, files_per_batch: int = 1) -> DataFrame:
+                               stop: StopWords, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Counts of interested-headline bigrams, maintained over the streamed feed."""
     stop = replace(stop, inline=stop.every_word())
     totals = cleaning.with_totals(
