@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsgauge.functions.columns import log10_positive, trimmed
+from newsgauge.functions.distributions import t_critical
 from newsgauge.operators.quantiles import box_stats, box_stats_from_counts, quantile_summary
 from newsgauge.operators.relational import rows_at_max
 from newsgauge.operators.reshape import unpivot
@@ -161,6 +162,40 @@ def welch_tests_by_source(clean: DataFrame, conf: float = 0.99) -> DataFrame:
                         conf=conf)
 
 
+def top_effect_within_source(totals: DataFrame, conf: float = 0.99) -> DataFrame:
+    """How much more engagement top articles get than others of the same publisher.
+
+    Least squares of log10(1 + total) on the top flag with an intercept for
+    each publisher, as one row with the effect, its standard error and
+    interval.  Counts, means and squares per publisher are all it takes.
+    An article counts once however often it is recorded.
+    """
+    rows = (totals.where(F.col("top_article").isNotNull() & F.col(TOTAL).isNotNull())
+            .select("news_id", "source_name", F.col("top_article") == "Yes", F.log10(F.col(TOTAL) + 1.0))
+            .toDF("news_id", "source_name", "top", "y").dropDuplicates(["news_id"]))
+    squares = lambda y: F.coalesce(F.var_pop(y) * F.count(y), F.lit(0.0))
+    top, other = F.when(F.col("top"), F.col("y")), F.when(~F.col("top"), F.col("y"))
+    sources = rows.groupBy("source_name").agg(
+        F.count("y").alias("n"), (F.avg(top) - F.avg(other)).alias("gap"),
+        (F.count(top) * F.count(other) / F.count("y")).alias("weight"),
+        (squares(top) + squares(other)).alias("within"))
+    fit = sources.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("sources"),
+        F.sum("weight").alias("weight"), F.sum(F.col("weight") * F.col("gap")).alias("gaps"),
+        F.sum(F.col("weight") * F.col("gap") * F.col("gap")).alias("squared_gaps"),
+        F.sum("within").alias("within"))
+    fit = fit.select(
+        "n", F.try_divide("gaps", "weight").alias("effect"), "weight",
+        F.when(F.col("weight") > 0, F.col("n") - F.col("sources") - 1).alias("df"),
+        (F.col("within") + F.col("squared_gaps")).alias("squares"))
+    left = F.greatest(F.lit(0.0), F.col("squares") - F.col("effect") * F.col("effect") * F.col("weight"))
+    fit = fit.withColumn("standard_error", F.when(F.col("df") >= 1, F.sqrt(
+        F.try_divide(F.try_divide(left, "df"), "weight"))))
+    margin = t_critical(F.col("df"), conf) * F.col("standard_error")
+    return fit.select("n", "effect", "standard_error", "df", (F.col("effect") - margin).alias("ci_low"),
+                      (F.col("effect") + margin).alias("ci_high"))
+
+
 def max_engagement_gap(clean: DataFrame, excluded: str = EXCLUDED_SOURCE) -> DataFrame:
     """Per publisher and measure: best top article minus best other article."""
     rows = clean.where(F.col("top_article").isNotNull() & (F.col("source_name") != excluded))

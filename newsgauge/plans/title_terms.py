@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsgauge.functions.columns import not_in_keep_null
-from newsgauge.functions.text import DIGITS_ONLY_PATTERN
+from newsgauge.functions.text import DIGITS_ONLY_PATTERN, without_words, word_tokens
 from newsgauge.operators.ranking import top_n_with_ties
-from newsgauge.operators.text import (tag_with_lexicon, tokenize_ngrams,
+from newsgauge.operators.text import (remove_stop_words, tag_with_lexicon, tokenize_ngrams,
                                       tokenize_without_stop_words, tokenize_words)
-from newsgauge.plans.cleaning import INTERESTED, TOTALS_SQL
+from newsgauge.plans.cleaning import CLEAN_ARTICLES_SQL, INTERESTED, TOTALS_SQL
 from newsgauge.schema import PUBLISHER_PHRASES
 from newsgauge.sources.word_lists import LookupTable, StopWords
 
@@ -89,6 +89,74 @@ def top_bigrams_per_source(totals: DataFrame, stop: StopWords, n: int = 10,
     return top_n_with_ties(counts, n, "n", partition_by=["source_name"], rank_col="rank")
 
 
+def _words_and_title(titles: DataFrame, keep: Sequence[str], stop: StopWords) -> DataFrame:
+    """Each title's distinct words, and one null word that stands for the title itself.
+
+    Stop words and numbers are left out.  Counting null words counts titles,
+    so a report needs no second pass for its totals.
+    """
+    words = F.array_distinct(without_words(word_tokens("title"), stop.inline or []))
+    rows = titles.select(*keep, F.explode(F.array_append(words, F.lit(None).cast("string"))).alias("word"))
+    rows = rows.where(F.col("word").isNull() | ~F.col("word").rlike(DIGITS_ONLY_PATTERN))
+    return rows if stop.inline is not None else remove_stop_words(rows, stop)
+
+
+def title_word_engagement(totals: DataFrame, stop: StopWords) -> DataFrame:
+    """Whether articles with a headline word draw engagement more often than those without.
+
+    One row per word: ``articles`` holding it, the share of these that are
+    interested, the share of all others, and the z score of the difference
+    under a common share.  An article counts once however often it is recorded.
+    ``share_without`` is null for a word that every headline holds, and ``z``
+    also when all articles, or none, are interested.
+    """
+    titles = (totals.where(F.col("title").isNotNull() & F.col(INTERESTED).isNotNull())
+              .select("news_id", "title", (F.col(INTERESTED) == "Yes").cast("long").alias("yes"))
+              .dropDuplicates(["news_id"]))
+    counts = _words_and_title(titles, ["yes"], stop).groupBy("word").agg(
+        F.count(F.lit(1)).alias("articles"), F.sum("yes").alias("yes"))
+    overall = titles.agg(F.struct(F.count(F.lit(1)).alias("articles"), F.sum("yes").alias("yes"))).scalar()
+    others = overall["articles"] - F.col("articles")
+    share = overall["yes"] / overall["articles"]
+    spread = F.sqrt(share * (1 - share) * (1 / F.col("articles") + F.try_divide(F.lit(1), others)))
+    return (counts.where(F.col("word").isNotNull())
+            .select("word", "articles", (F.col("yes") / F.col("articles")).alias("share_with"),
+                    F.try_divide(overall["yes"] - F.col("yes"), others).alias("share_without"),
+                    spread.alias("_spread"))
+            .select("word", "articles", "share_with", "share_without",
+                    F.try_divide(F.col("share_with") - F.col("share_without"), "_spread").alias("z")))
+
+
+def rising_title_words(clean: DataFrame, stop: StopWords, n: int = 20) -> DataFrame:
+    """The ``n`` headline words of each week whose share of titles rose most, ties kept.
+
+    A week is compared with the one before it and left out if either has no
+    titles.  Weeks start on Monday in the session's time zone.  An article
+    counts once however often it is recorded.
+    """
+    titles = (clean.where(F.col("title").isNotNull() & F.col("published_at").isNotNull())
+              .select("news_id", "title", F.to_date(F.date_trunc("week", "published_at")).alias("week"))
+              .dropDuplicates(["news_id"]))
+    counts = _words_and_title(titles, ["week"], stop).groupBy("week", "word").agg(F.count(F.lit(1)).alias("n"))
+    # Every count also stands beside the next week's.
+    none = F.lit(0).cast("long")
+    both = counts.select("word", F.inline(F.array(
+        F.struct(F.col("week"), F.col("n").alias("articles"), none.alias("before")),
+        F.struct(F.date_add("week", 7).alias("week"), none.alias("articles"), F.col("n").alias("before")))))
+    both = both.groupBy("week", "word").agg(F.sum("articles").alias("articles"), F.sum("before").alias("before"))
+    of_week = Window.partitionBy("week")
+    for count, total in (("articles", "titles"), ("before", "titles_before")):
+        both = both.withColumn(total, F.max(F.when(F.col("word").isNull(), F.col(count))).over(of_week))
+    # Within a week all rises have the same denominator, so whole numbers rank them exactly.
+    gain = F.col("articles") * F.col("titles_before") - F.col("before") * F.col("titles")
+    rising = both.where(F.col("word").isNotNull() & (F.col("titles") > 0) & (F.col("titles_before") > 0)) \
+        .withColumn("gain", gain).where("gain > 0")
+    share, previous = F.col("articles") / F.col("titles"), F.col("before") / F.col("titles_before")
+    return top_n_with_ties(rising, n, "gain", partition_by=["week"], rank_col="rank").select(
+        "week", "word", "articles", share.alias("share"), previous.alias("previous_share"),
+        (share - previous).alias("rise"), "rank")
+
+
 # --- SQL statements of the same results, for DuckDB over the raw tables ------
 
 # The token pattern as a SQL string literal (quotes doubled).
@@ -183,6 +251,39 @@ SELECT source_name, ngram, n, CAST(r AS INTEGER) AS rank FROM (
 WHERE r <= 10
 """
 
+TITLE_WORD_ENGAGEMENT_SQL = f"""
+WITH titles AS (SELECT DISTINCT ON (news_id) * FROM ({TOTALS_SQL})
+                WHERE title IS NOT NULL AND interested IS NOT NULL),
+a AS (SELECT count(*) AS total, count_if(interested = 'Yes') AS yes FROM titles),
+w AS (SELECT word, count(*) AS articles, count_if(interested = 'Yes') AS k
+      FROM (SELECT DISTINCT news_id, interested, word
+            FROM ({tokens_sql("SELECT * FROM titles", "title", "news_id, interested")}))
+      WHERE word NOT IN ({STOP_SQL}) AND NOT regexp_matches(word, '^[0-9]+$') GROUP BY word),
+s AS (SELECT *, k / articles AS share_with, (yes - k) / nullif(total - articles, 0) AS share_without,
+             yes / total AS p FROM w, a)
+SELECT word, articles, share_with, share_without,
+       (share_with - share_without)
+         / nullif(sqrt(p * (1 - p) * (1 / articles + 1 / nullif(total - articles, 0))), 0) AS z
+FROM s
+"""
+
+RISING_TITLE_WORDS_SQL = f"""
+WITH titles AS (SELECT DISTINCT ON (news_id) news_id, title, CAST(date_trunc('week', published_at) AS DATE) AS week
+                FROM ({CLEAN_ARTICLES_SQL}) WHERE title IS NOT NULL AND published_at IS NOT NULL),
+weeks AS (SELECT week, count(*) AS total FROM titles GROUP BY week),
+words AS (SELECT week, word, count(DISTINCT news_id) AS articles
+          FROM ({tokens_sql("SELECT * FROM titles", "title", "news_id, week")})
+          WHERE word NOT IN ({STOP_SQL}) AND NOT regexp_matches(word, '^[0-9]+$') GROUP BY week, word),
+r AS (SELECT n.week, n.word, n.articles, n.articles / w.total AS share,
+             coalesce(b.articles, 0) / v.total AS previous_share,
+             n.articles * v.total - coalesce(b.articles, 0) * w.total AS gain
+      FROM words n JOIN weeks w ON w.week = n.week JOIN weeks v ON v.week = n.week - 7
+      LEFT JOIN words b ON b.week = n.week - 7 AND b.word = n.word)
+SELECT week, word, articles, share, previous_share, share - previous_share AS rise,
+       CAST(rank() OVER (PARTITION BY week ORDER BY gain DESC) AS INTEGER) AS rank
+FROM r WHERE gain > 0 QUALIFY rank <= 20
+"""
+
 NORMALIZE_WORD_LISTS_SQL = f"""
 SELECT 'stop' AS list, word, CAST(NULL AS VARCHAR) AS sentiment FROM ({STOP_SQL})
 UNION

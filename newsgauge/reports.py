@@ -181,6 +181,11 @@ def welch_tests_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return engagement.welch_tests_by_source(_clean(spark, data_dir))
 
 
+def top_effect_within_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effect of being a top article on engagement, with the publisher held fixed."""
+    return engagement.top_effect_within_source(_totals(spark, data_dir))
+
+
 def max_engagement_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per publisher and measure, best top article minus best other article."""
     return engagement.max_engagement_gap(_clean(spark, data_dir), EXCLUDED_SOURCE)
@@ -289,6 +294,18 @@ def top_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return title_terms.top_title_words(_totals(spark, data_dir), lists.stop)
 
 
+def title_word_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per headline word, how often articles with and without it draw engagement."""
+    lists = read_word_lists(spark, data_dir, emotion=False, polarity=False)
+    return title_terms.title_word_engagement(_totals(spark, data_dir), lists.stop)
+
+
+def rising_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 headline words of each week that rose most since the week before."""
+    lists = read_word_lists(spark, data_dir, emotion=False, polarity=False)
+    return title_terms.rising_title_words(_clean(spark, data_dir), lists.stop)
+
+
 def top_title_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 most frequent headline bigrams of interested articles, ties kept."""
     lists = read_word_lists(spark, data_dir, emotion=False, polarity=False)

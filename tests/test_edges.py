@@ -2,6 +2,7 @@
 
 import gzip
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from newsgauge.functions.columns import trimmed
@@ -91,3 +92,20 @@ def test_polarity_and_emotion_per_group(spark):
                                     "source_name string, category string, score double")
     matrix = {r.series: (r.joy, r.fear) for r in emotion.source_emotion_matrix(profile).collect()}
     assert matrix == {"max": (2.5, 2.5), "min": (0.0, 0.0), "a": (3.0, None), "b": (0.0, None)}
+
+
+def test_top_effect_equals_a_regression_with_publisher_intercepts(spark):
+    rows = [(i, "abc"[i % 3], "Yes" if i % 4 == 0 and i % 3 < 2 else "No", i * i % 37) for i in range(14)]
+    names = "news_id long, source_name string, top_article string, total_engagements long"
+    got = engagement.top_effect_within_source(spark.createDataFrame([*rows, rows[3]], names)).first()
+    x = np.array([[s == "a", s == "b", s == "c", top == "Yes"] for _, s, top, _ in rows], dtype=float)
+    y = np.log10([1 + total for *_, total in rows])
+    fit, (residual,), *_ = np.linalg.lstsq(x, y)
+    error = np.sqrt(residual / 10 * np.linalg.inv(x.T @ x)[3, 3])
+    assert (got.n, got.df) == (14, 10)
+    # 3.16927 is the 0.995 quantile of Student's t with 10 degrees of freedom.
+    expected = [fit[3], error, fit[3] - 3.169272673 * error, fit[3] + 3.169272673 * error]
+    assert np.allclose([got.effect, got.standard_error, got.ci_low, got.ci_high], expected, rtol=1e-8)
+    one_kind = spark.createDataFrame([r for r in rows if r[2] == "No"], names)
+    assert list(engagement.top_effect_within_source(one_kind).first())[1:] == [None] * 5
+    assert engagement.top_effect_within_source(one_kind.limit(0)).first().n == 0

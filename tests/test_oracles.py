@@ -45,6 +45,8 @@ CASES = {
     "tag_emotion_classes": title_terms.TAG_EMOTION_CLASSES_SQL,
     "tokenize_ngrams": title_terms.TOKENIZE_NGRAMS_SQL,
     "top_title_words": title_terms.TOP_TITLE_WORDS_SQL,
+    "title_word_engagement": title_terms.TITLE_WORD_ENGAGEMENT_SQL,
+    "rising_title_words": title_terms.RISING_TITLE_WORDS_SQL,
     "top_title_bigrams": title_terms.TOP_TITLE_BIGRAMS_SQL,
     "top_bigrams_per_source": title_terms.TOP_BIGRAMS_PER_SOURCE_SQL,
     "normalize_word_lists": title_terms.NORMALIZE_WORD_LISTS_SQL,
