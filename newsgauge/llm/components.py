@@ -17,9 +17,8 @@ def connected_components(links: DataFrame, tables: WorkTables, name: str) -> Dat
     """
     edges = tables.save(links.where("a <> b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), f"{name}-0")
-    seen = None
     step = 0
-    while True:
+    while not _all_stars(edges):
         both = edges.union(edges.select("b", "a"))
         smallest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
         larger = both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
@@ -28,8 +27,16 @@ def connected_components(links: DataFrame, tables: WorkTables, name: str) -> Dat
         edges = tables.save(
             pointed.join(lowest, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
             .union(lowest.select("a", "m")).distinct(), f"{name}-{step + 1}")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         tables.drop(f"{name}-{step}")
-        if state == seen:
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
-        seen, step = state, step + 1
+        step += 1
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
+
+
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every id either points at one smaller id or is pointed at, never both."""
+    yes, no = F.lit(1), F.lit(0)
+    roles = edges.select(F.inline(F.array(
+        F.struct(F.col("a").alias("id"), yes.alias("points"), no.alias("pointed_at")),
+        F.struct(F.col("b").alias("id"), no.alias("points"), yes.alias("pointed_at")))))
+    return (roles.groupBy("id").agg(F.sum("points").alias("points"), F.max("pointed_at").alias("pointed_at"))
+            .where("points + pointed_at > 1").isEmpty())

@@ -23,8 +23,10 @@ from newsgauge.llm import (
     token_store,
     toxicity,
 )
+from newsgauge.llm.components import connected_components
 from newsgauge.llm.minimal_hash import MinimalHash
 from newsgauge.llm.suffixes import suffix_ranks
+from newsgauge.llm.support import WorkTables
 from newsgauge.llm.tokens import vocabulary_file
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -125,6 +127,17 @@ def test_near_duplicates_match_all_pairs(documents, rows):
         i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_components_of_chains_cycles_and_stars(spark):
+    chain = [(i, i + 1) for i in range(100, 130)]
+    cycle = [(203, 201), (201, 202), (202, 203), (203, 201)]
+    star = [(305, i) for i in range(300, 310)]  # one link leads back to its own id
+    links = spark.createDataFrame([*chain, *cycle, *star], "a long, b long")
+    found = connected_components(links, WorkTables(spark, "components"), "groups").collect()
+    expected = [*((i, 100) for i in range(101, 131)), (202, 201), (203, 201), *((i, 300) for i in range(301, 310))]
+    assert sorted(map(tuple, found)) == expected
+    assert connected_components(links.limit(0), WorkTables(spark, "components"), "groups").isEmpty()
+
+
 def test_edited_copies_are_compared_with_each_other(spark, monkeypatch):
     """Copies with 3 edits each: only those that share some of them are similar enough."""
     rng = random.Random(21)
