@@ -66,6 +66,10 @@ def test_stop_list_join_path_equals_inline_path(spark, sf_small):
     w1 = sorted(map(tuple, title_terms.title_words_without_stop(raw, inline).collect()))
     w2 = sorted(map(tuple, title_terms.title_words_without_stop(raw, joined).collect()))
     assert w1 == w2
+    clean = cleaning.with_totals(cleaning.clean_articles(raw))
+    for report in (title_terms.title_word_engagement, title_terms.rising_title_words):
+        assert sorted(map(tuple, report(clean, inline).collect()), key=repr) == \
+            sorted(map(tuple, report(clean, joined).collect()), key=repr)
 
 
 def test_row_ids_with_a_hot_key(spark):
