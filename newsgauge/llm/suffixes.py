@@ -78,6 +78,8 @@ def _merge_places(padded: np.ndarray, after: np.ndarray, sampled: np.ndarray, ze
     before_ones = np.searchsorted(_order_key(padded[ones], after[ones + 1], bound),
                                   _order_key(padded[zeros], after[zeros + 1], bound))
     # Against a suffix at 2 mod 3: two symbols, then names at 2 and 1 mod 3.
-    pair = lambda at: _order_key(padded[at] * (top + 1) + padded[at + 1], after[at + 2], bound)
-    before_twos = np.searchsorted(pair(twos), pair(zeros))
+    # Two symbols and a name can exceed 64 bits, so the pairs of symbols are named first.
+    both = np.concatenate([twos, zeros])
+    keys = _order_key(_names(padded[both] * (top + 1) + padded[both + 1]), after[both + 2], bound)
+    before_twos = np.searchsorted(keys[:len(twos)], keys[len(twos):])
     return np.arange(len(zeros)) + before_ones + before_twos

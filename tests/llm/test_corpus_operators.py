@@ -105,6 +105,15 @@ def test_suffixes_are_sorted():
         assert np.argsort(suffix_ranks(text)).tolist() == order
 
 
+def test_suffixes_of_large_symbols_are_sorted():
+    """Two such symbols fill 63 bits, as the names of a long text do."""
+    rng = np.random.default_rng(4)
+    for n in range(1, 60):
+        text = rng.integers(1, 4, n) * 1_000_000_000
+        order = sorted(range(n), key=lambda i: text.tolist()[i:])
+        assert np.argsort(suffix_ranks(text)).tolist() == order
+
+
 def near_duplicate_groups(texts):
     """Shingle sets and smallest linked ids, from all pairs."""
     sets = {}
