@@ -12,6 +12,9 @@ and equal windows share their anchor wherever they stand.
    62 bytes that every pair of equal windows must share around the anchor.
 3. In each part a difference-cover suffix sort brings equal windows together, and
    comparing adjacent ones finds those that start earlier somewhere else.
+4. Where very many pieces share those 62 bytes, as around a passage that stands in
+   ever new surroundings, their windows are dealt one by one by all their bytes.
+   Equal windows are merged before and after the shuffle, as runs are.
 """
 
 from __future__ import annotations
@@ -33,6 +36,7 @@ WINDOW = LENGTH - GRAM + 1  # grams in a string of LENGTH bytes
 REACH = (LENGTH - GRAM) // 2  # an equal window covers this much on one side of its anchor
 CHUNK_BYTES = 1 << 20
 PART_BYTES = 48_000_000  # corpus bytes per part of the shuffle
+CROWD = 10_000  # pieces with the same shared bytes from which their windows are dealt one by one
 
 _SYMBOLS = mixed(np.arange(1, 257, dtype=np.uint64))
 _BASE = 0x9E3779B97F4A7C15
@@ -48,6 +52,12 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(factors)
 
 
+def _prefix_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums of symbols times powers, and the inverse powers that make their differences comparable."""
+    powers, inverse = _powers(_BASE, len(data) + 1), _powers(pow(_BASE, -1, 2**64), len(data) + 1)
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(_SYMBOLS[data] * powers[:-1])]), inverse
+
+
 def _smallest_ahead(values: np.ndarray, width: int) -> np.ndarray:
     """Minimum of the next ``width`` values at every place that has so many."""
     covered = 1
@@ -63,8 +73,7 @@ def anchored_runs(docs: np.ndarray, texts: list[bytes]) -> np.ndarray:
     data = np.frombuffer(b"".join(texts), dtype=np.uint8)
     if len(data) < LENGTH:
         return np.empty(0, _RUN)
-    powers, inverse = _powers(_BASE, len(data) + 1), _powers(pow(_BASE, -1, 2**64), len(data) + 1)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_SYMBOLS[data] * powers[:-1])])
+    sums, inverse = _prefix_sums(data)
     grams = mixed((sums[GRAM:] - sums[:-GRAM]) * inverse[:-GRAM])
     places = np.arange(len(grams), dtype=np.uint64)
     anchors = (_smallest_ahead((grams & ~_POSITION) | places, WINDOW) & _POSITION).astype(np.int64)
@@ -119,9 +128,19 @@ def _run_spans(runs: np.ndarray) -> pd.DataFrame:
     return _joined_spans(runs["doc"], runs["start"], runs["start"] + runs["windows"] + (LENGTH - 1))
 
 
+def _packed_by_part(runs: np.ndarray, n_parts: int) -> pd.DataFrame:
+    """Different runs packed by part, and as part -1 the spans that are known to be repeated."""
+    runs, repeated = _split_repeats(runs)
+    rows = [(-1, _run_spans(repeated).to_numpy(np.int64).tobytes())] if len(repeated) else []
+    part = (runs["anchor"] % np.uint64(n_parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    cuts = np.searchsorted(part[order], np.arange(n_parts + 1))
+    rows += [(i, runs[order[a:b]].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
+    return pd.DataFrame(rows, columns=["part", "packed"])
+
+
 def _find_runs(n_parts: int):
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Runs packed by part, and as part -1 the spans that this task knows to be repeated."""
         for batch in batches:
             found, docs, texts, size = [], [], [], 0
             for doc, text in zip(batch["doc_id"], batch["content"], strict=True):
@@ -133,13 +152,33 @@ def _find_runs(n_parts: int):
                     found.append(anchored_runs(np.array(docs, np.int64), texts))
                     docs, texts, size = [], [], 0
             found.append(anchored_runs(np.array(docs, np.int64), texts))
-            runs, repeated = _split_repeats(np.concatenate(found))
-            rows = [(-1, _run_spans(repeated).to_numpy(np.int64).tobytes())] if len(repeated) else []
-            part = (runs["anchor"] % np.uint64(n_parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            cuts = np.searchsorted(part[order], np.arange(n_parts + 1))
-            rows += [(i, runs[order[a:b]].tobytes()) for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b]
-            yield pd.DataFrame(rows, columns=["part", "packed"])
+            yield _packed_by_part(np.concatenate(found), n_parts)
+
+    return find
+
+
+def _single_windows(rows: pd.DataFrame) -> np.ndarray:
+    """Every window of the pieces as a run of its own, known by two hashes of its bytes."""
+    data = np.frombuffer(b"".join(rows["piece"]), np.uint8)
+    sizes, windows = rows["piece"].str.len().to_numpy(np.int64), rows["windows"].to_numpy(np.int64)
+    piece = np.repeat(np.arange(len(rows)), windows)
+    inner = np.arange(len(piece)) - np.repeat(np.cumsum(windows) - windows, windows)
+    at = (np.cumsum(sizes) - sizes)[piece] + inner
+    sums, inverse = _prefix_sums(data)
+    half = LENGTH // 2
+    left, right = ((sums[at + i + half] - sums[at + i]) * inverse[at + i] for i in (0, half))
+    runs = np.zeros(len(at), _RUN)
+    runs["anchor"] = mixed(mixed(left) + right)
+    runs["content"] = mixed(mixed(right) ^ left)
+    runs["doc"], runs["start"] = rows["doc_id"].to_numpy(np.int64)[piece], rows["start"].to_numpy(np.int64)[piece] + inner
+    runs["windows"] = 1
+    return runs
+
+
+def _find_windows(n_parts: int):
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield _packed_by_part(_single_windows(batch), n_parts)
 
     return find
 
@@ -201,7 +240,20 @@ def _sort_pieces(rows: pd.DataFrame) -> pd.DataFrame:
     return _joined_spans(docs[later], starts[later], starts[later] + LENGTH)
 
 
-def repeated_passages(documents: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+def _compare_packed(rows: pd.DataFrame) -> pd.DataFrame:
+    if rows["part"].iloc[0] >= 0:
+        return _compare_runs(rows)
+    spans = np.frombuffer(b"".join(rows["packed"]), np.int64).reshape(-1, 3)
+    return pd.DataFrame(spans, columns=["doc_id", "start", "stop"]).assign(gram=-1)
+
+
+def _compared(packed: DataFrame) -> DataFrame:
+    """Repeated spans with ``gram`` -1, and the runs that share an anchor but differ."""
+    spread = F.when(F.col("part") < 0, F.xxhash64("packed")).otherwise(0).alias("spread")
+    return packed.select("*", spread).groupBy("part", "spread").applyInPandas(_compare_packed, f"{_SPAN}, gram long")
+
+
+def repeated_passages(documents: DataFrame, part_bytes: int = PART_BYTES, crowd: int = CROWD) -> DataFrame:
     """``doc_id, spans``: the byte ranges of each document that also start earlier."""
     tables = WorkTables(documents.sparkSession, "repeated-passages")
     content = F.col("text").cast("binary").alias("content")
@@ -209,27 +261,24 @@ def repeated_passages(documents: DataFrame, part_bytes: int = PART_BYTES) -> Dat
         F.col("doc_id").cast("long"), content)
     size = texts.agg(F.sum(F.octet_length("content"))).first()[0] or 0
     n_parts = int(size // part_bytes) + 16
-    packed = texts.mapInPandas(_find_runs(n_parts), "part int, packed binary")
-    spread = F.when(F.col("part") < 0, F.xxhash64("packed")).otherwise(0).alias("spread")
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        if rows["part"].iloc[0] >= 0:
-            return _compare_runs(rows)
-        spans = np.frombuffer(b"".join(rows["packed"]), np.int64).reshape(-1, 3)
-        return pd.DataFrame(spans, columns=["doc_id", "start", "stop"]).assign(gram=-1)
-
-    compared = tables.save(packed.select("*", spread).groupBy("part", "spread").applyInPandas(
-        compare, f"{_SPAN}, gram long"), "compared")
+    compared = tables.save(_compared(texts.mapInPandas(_find_runs(n_parts), "part int, packed binary")), "compared")
     unclear = compared.where("gram >= 0").groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "stop", "gram")).alias("runs"))
     pieces = tables.save(texts.join(unclear, "doc_id").mapInPandas(
-        _fetch_pieces, "shared binary, side int, doc_id long, start long, windows long, piece binary"), "pieces")
-    key = ["shared", "side"]
-    several = pieces.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    part = F.pmod(F.xxhash64(*key), F.lit(n_parts * 4)).alias("part")
-    found = pieces.join(several, key).select("doc_id", "start", "windows", "piece", part).groupBy("part").applyInPandas(
-        _sort_pieces, _SPAN)
-    spans = compared.where("gram < 0").select("doc_id", "start", "stop").union(found)
+        _fetch_pieces, "shared binary, side int, doc_id long, start long, windows long, piece binary")
+        .select(F.xxhash64("shared", "side").alias("key"), "doc_id", "start", "windows", "piece"), "pieces")
+    several = tables.save(pieces.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "several")
+    spans = compared.where("gram < 0").select("doc_id", "start", "stop")
+    crowded = F.broadcast(several.where(F.col("n") > crowd).select("key"))  # few: each stands for many pieces
+    if not crowded.isEmpty():
+        windows = pieces.join(crowded, "key", "left_semi").select("doc_id", "start", "windows", "piece")
+        spans = spans.union(_compared(windows.mapInPandas(_find_windows(n_parts * 4), "part int, packed binary"))
+                            .where("gram < 0").select("doc_id", "start", "stop"))
+        pieces = pieces.join(crowded, "key", "left_anti")
+    part = F.pmod(F.xxhash64("key"), F.lit(n_parts * 4)).alias("part")
+    found = pieces.join(several.select("key"), "key").select("doc_id", "start", "windows", "piece", part).groupBy(
+        "part").applyInPandas(_sort_pieces, _SPAN)
+    spans = spans.union(found)
     return tables.save(spans.groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans")), "spans")
 

@@ -97,6 +97,37 @@ def test_passages_that_start_earlier_are_removed(documents, rows):
         assert (found[i]["n_removed"], found[i]["n_spans"], bytes(found[i]["kept"])) == (gone.sum(), spans, kept)
 
 
+def test_a_passage_in_many_surroundings_is_dealt_to_many_tasks(spark, monkeypatch):
+    """Each text holds one passage; some also share what stands around it."""
+    rng = random.Random(13)
+    passage, near = sentence(rng, 18), [sentence(rng, 5) for _ in range(6)]
+    texts = [f"{sentence(rng, 9)} {rng.choice(near)} {passage} {rng.choice(near)} {sentence(rng, 9)}" for _ in range(120)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    sizes = spark.sparkContext.accumulator(0)
+    sort_pieces = repeated_passages._sort_pieces
+
+    def counted(rows):
+        sizes.add(int(len(rows) > 20))
+        return sort_pieces(rows)
+
+    monkeypatch.setattr(repeated_passages, "_sort_pieces", counted)
+    for crowd, crowded_sorts in ((repeated_passages.CROWD, True), (10, False)):
+        before = sizes.value
+        spans = repeated_passages.repeated_passages(df, crowd=crowd)
+        found = {row["doc_id"]: row["spans"] for row in spans.collect()}
+        assert (sizes.value > before) == crowded_sorts
+        seen = set()
+        for i, text in enumerate(texts):
+            data, gone, marked = text.encode(), set(), set()
+            for at in range(len(data) - 99):
+                if data[at:at + 100] in seen:
+                    gone.update(range(at, at + 100))
+                seen.add(data[at:at + 100])
+            for span in found.get(i, ()):
+                marked.update(range(span["start"], span["stop"]))
+            assert marked == gone
+
+
 def test_suffixes_are_sorted():
     rng = np.random.default_rng(3)
     for n in range(60):
