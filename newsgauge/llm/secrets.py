@@ -3,7 +3,9 @@
 Three patterns find assignments, access keys and long hexadecimal strings.  A
 window then slides over every long unbroken string: symbol counts are updated
 as it moves, and where the Shannon entropy of the window is too high for the
-string's character class, the string is reported.  An allow-list suppresses
+string's character class, the string is reported.  Keys of one letter case reach
+less entropy than others, as do slugs and paths; so such keys are looked for between
+separators, where slugs and paths hold only short words.  An allow-list suppresses
 strings that are random by design, such as UUIDs, and plain sequences.
 """
 
@@ -27,7 +29,9 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 WINDOW = 20
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % WINDOW)
 # Entropy in bits per symbol from which a window counts as random, per character class.
-THRESHOLDS = {"hexadecimal": 3.0, "mixed": 3.85}
+THRESHOLDS = {"hexadecimal": 3.0, "one case": 3.5, "mixed": 3.85}
+_UNSEPARATED = re.compile(r"[A-Za-z0-9]{%d,}" % WINDOW)
+_NUMBERED_WORDS = re.compile(r"[A-Za-z]+[0-9]+")
 ALLOWED = (
     r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}",
     r".*(?:0123456789|abcdefghij|ABCDEFGHIJ).*",
@@ -46,6 +50,8 @@ def character_class(candidate: str) -> str | None:
     cases = (candidate.lower() != candidate) + (candidate[1:].upper() != candidate[1:])
     if digits + cases < 2 or not digits and candidate[1:].islower():
         return None
+    if cases == 1 and candidate.isalnum() and not _NUMBERED_WORDS.fullmatch(candidate):
+        return "one case"
     return "mixed"
 
 
@@ -66,6 +72,15 @@ def highest_entropy(candidate: str) -> float:
     return best
 
 
+def looks_random(candidate: str) -> bool:
+    """Whether the string, or a key of one letter case between its separators, has too much entropy."""
+    kind = character_class(candidate)
+    if kind and highest_entropy(candidate) >= THRESHOLDS[kind]:
+        return True
+    return any(part != candidate and character_class(part) == "one case"
+               and highest_entropy(part) >= THRESHOLDS["one case"] for part in _UNSEPARATED.findall(candidate))
+
+
 def secret_spans(text: str | None, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     """``(start, kind, end)`` of every finding in code points, kinds numbered as in KINDS."""
     if not text:
@@ -78,8 +93,7 @@ def secret_spans(text: str | None, allowed: re.Pattern) -> list[tuple[int, int,
         found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     for m in _CANDIDATE.finditer(text):
-        kind = character_class(m[0])
-        if kind and not allowed.fullmatch(m[0]) and highest_entropy(m[0]) >= THRESHOLDS[kind]:
+        if not allowed.fullmatch(m[0]) and looks_random(m[0]):
             found.append((m.start(), 3, m.end()))
     return sorted(found)
 

@@ -290,6 +290,20 @@ def test_secrets_are_found():
     assert secrets.secret_spans(None, None) == []
 
 
+def test_keys_of_one_letter_case_are_found():
+    """The keys, slugs and paths are made up for this test."""
+    rng = random.Random(17)
+    found = lambda text: bool(secrets.secret_spans(text, __import__("re").compile(r"(?!)")))
+    for symbols in ("abcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"):
+        keys = ["".join(rng.choices(symbols, k=24)) for _ in range(300)]
+        assert sum(map(found, keys)) >= 285
+        assert sum(found(f"live-{key}") for key in keys) >= 285
+    words = [word.lower() for word in WORDS]
+    for separator in "-/_":
+        assert not any(found(separator.join([*rng.sample(words[:6], 3), "2024", "05"])) for _ in range(100))
+    assert not found("internationalization2024")
+
+
 def labelled(spark, make):
     """Documents whose text depends on a made-up label, and the labels."""
     rng = random.Random(11)
