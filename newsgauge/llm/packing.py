@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,6 @@ from newsgauge.llm.tokens import TextEncoder
 
 CAPACITY = 1024
 PIECES_PER_PARTITION = 50_000
-ROUNDS = 4
 
 _PIECES = "doc_id long, row long, piece int, start long, length int, ids_crc32 long"
 
@@ -111,7 +111,7 @@ def _pack_partition(capacity: int):
 
 
 def pack_sequences(documents: DataFrame, vocabulary: str, capacity: int = CAPACITY,
-                   partition_pieces: int = PIECES_PER_PARTITION, rounds: int = ROUNDS) -> DataFrame:
+                   partition_pieces: int = PIECES_PER_PARTITION) -> DataFrame:
     """Where each piece of each document stands in the training sequences.
 
     Returns ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
@@ -122,18 +122,22 @@ def pack_sequences(documents: DataFrame, vocabulary: str, capacity: int = CAPACI
     pieces = tables.save(cut_pieces(documents, vocabulary, capacity), "pieces")
     schema = f"{_PIECES}, partition long, sequence long, offset int, loose boolean"
 
+    n_dealt = 0  # partitions of all rounds, numbered on so that no two sequences share an id
+
     def pack(pool: DataFrame, number: int) -> tuple[DataFrame, int]:
         """One round over the pool, and the sequences that it uses."""
+        nonlocal n_dealt
         n_partitions = max(1, round(pool.count() / partition_pieces))
-        dealt = pool.withColumn("partition", F.pmod(F.xxhash64(F.lit(number), "row", "piece"), F.lit(n_partitions)))
+        dealt = pool.withColumn("partition", F.lit(n_dealt) + F.pmod(
+            F.xxhash64(F.lit(number), "row", "piece"), F.lit(n_partitions)))
+        n_dealt += n_partitions
         result = tables.save(
             dealt.groupBy("partition").applyInPandas(_pack_partition(capacity), schema)
-            .withColumn("sequence_id", F.shiftleft(F.lit(number).cast("long"), 58)
-                        + F.shiftleft("partition", 32) + F.col("sequence")), f"round-{number}")
+            .withColumn("sequence_id", F.shiftleft("partition", 32) + F.col("sequence")), f"round-{number}")
         return result, result.where("offset = 0").count()
 
     (current, _), settled = pack(pieces, 0), []
-    for number in range(1, rounds):
+    for number in count(1):
         loose = current.where("loose")
         used, total = loose.agg(F.count_if(F.col("offset") == 0), F.sum("length")).first()
         if used <= -(-(total or 0) // capacity):

@@ -232,6 +232,16 @@ def test_packing_keeps_every_token_once(documents, encoded):
     assert packing.fewest_sequences(lengths) <= len(sequences) <= packing.fewest_sequences(lengths) + 2
 
 
+def test_packing_goes_on_while_it_saves_sequences(spark):
+    """Tiny partitions pack badly, so many exchanges still save something; three of them leave 88 sequences."""
+    rng = random.Random(0)
+    texts = [(i, "a " * rng.randrange(1, 64)) for i in range(300)]
+    df = spark.createDataFrame(texts, "doc_id long, text string").repartition(1).sortWithinPartitions("doc_id")
+    pieces = packing.pack_sequences(df, vocabulary_file(), capacity=128, partition_pieces=6).collect()
+    assert len({(piece["sequence_id"], piece["offset"]) for piece in pieces}) == len(pieces) == 300
+    assert len({piece["sequence_id"] for piece in pieces}) <= 86
+
+
 def test_benchmark_windows_are_found(spark, documents, rows):
     texts = known(rows)
     items = [("a", " ".join(texts[2].split()[:14]).upper()), ("b", "one two"), ("c", "..."), ("d", None),
