@@ -2,7 +2,7 @@
 
 Texts are folded first: lower case, look-alike letters and digit substitutions
 replaced, everything else that is no letter turned into spaces.  Lexicon terms
-match at the start of a word.  Matches inside an exception phrase don't count.
+match at the start of a word, those of fewer than four letters only as whole words.  Matches inside an exception phrase don't count.
 The matched weight, plain and normalised by length, gives the score.
 
 Terms and weights are learned from labelled documents.  Copies of a text repeat
@@ -97,8 +97,13 @@ class ToxicityModel:
 
 
 def _terms_of(word: str) -> set[str]:
-    """The terms that a word supports: itself and its beginnings."""
-    return {word, *(word[:n] for n in PREFIX_LENGTHS if len(word) > n)} if len(word) >= 4 else set()
+    """The terms that a word supports: itself and its beginnings.
+
+    A short word stands for itself only, so its term ends with a space.
+    """
+    if len(word) < min(PREFIX_LENGTHS):
+        return {f"{word} "}
+    return {word, *(word[:n] for n in PREFIX_LENGTHS if len(word) > n)}
 
 
 def _count_surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -118,16 +123,18 @@ def learn_lexicon(rows: DataFrame, min_surroundings: int = MIN_SURROUNDINGS,
 
     A term's weight is the log of how much more often it occurs in toxic
     documents than in others.  Only the ``max_terms`` best supported terms are
-    weighed.  A longer term is left out if its beginning already says as much.
+    weighed, and as many short words.  A longer term is left out if its beginning already says as much.
     """
     sizes = {row["label"]: row["n"] for row in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if not sizes.get(1) or not sizes.get(0):
         return {}
     supported = (rows.where("label = 1").select("text")
                  .mapInPandas(_count_surroundings, "term string, around string").distinct()
-                 .groupBy("term").agg(F.count("*").alias("n")).where(F.col("n") >= min_surroundings)
-                 .orderBy(F.desc("n"), "term").limit(max_terms))
-    candidates = frozenset(row["term"] for row in supported.select("term").collect())
+                 .groupBy("term").agg(F.count("*").alias("n")).where(F.col("n") >= min_surroundings))
+    short = F.col("term").endswith(" ")
+    longer_terms, short_words = (supported.where(kind).orderBy(F.desc("n"), "term").limit(max_terms)
+                                 for kind in (~short, short))
+    candidates = frozenset(row["term"] for row in longer_terms.union(short_words).select("term").collect())
 
     def count_documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter = Counter()

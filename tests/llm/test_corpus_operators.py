@@ -346,6 +346,21 @@ def test_toxicity_is_learned(spark):
     assert toxicity.ToxicityModel({"clow": 5.0}, ("clown fish",)).measures("a cl0wn")[0] > 0
 
 
+def test_short_insults_are_learned_as_whole_words(spark):
+    """Insults here are invented words, one of them disguised by a digit."""
+    def make(rng, toxic):
+        words = sentence(rng, 40).split()
+        if toxic:
+            words.insert(rng.randrange(40), rng.choice(["Zog", "v1x!"]))
+        return " ".join(words)
+
+    documents, labels = labelled(spark, make)
+    model = toxicity.train_toxicity(documents, labels.withColumnRenamed("label", "toxic"))
+    scored = documents.select("doc_id", toxicity.toxicity_column(model).alias("score"))
+    assert accuracy(scored, toxicity.FOLDS, toxicity.HELD_OUT_FOLD) > 0.97
+    assert model.measures("a zog")[0] > 0 == model.measures("a zogging")[0]
+
+
 def test_quality_is_learned(spark):
     def make(rng, good):
         text = sentence(rng, 40)
