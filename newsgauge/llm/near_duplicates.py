@@ -6,16 +6,15 @@ signatures are compared batch by batch: as soon as the posterior probability of
 the wanted similarity falls below the chosen miss probability, the pair is
 dropped.  Survivors are verified on their full shingle sets.
 
-Within a band bucket all classes are compared with its smallest one first.  Only
-classes that this leaves in different groups are then compared with each other,
-in tiles of bounded size.  A tile returns just the links that join groups, so
-neither candidate pairs nor their shingle sets become rows.
+All classes that share a bucket are compared with its smallest one first.  What this
+leaves in different groups is compared with each other family by family, in tiles of
+bounded size, so the work grows with the number of a family's members, not of its pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil, comb
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -24,16 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsgauge.llm.components import connected_components
+from newsgauge.llm.families import beside, linked_with_pivots, links_between_groups, similar_sizes
 from newsgauge.llm.minimal_hash import mixed
-from newsgauge.llm.shingles import common_shingles, shingle_sets
+from newsgauge.llm.shingles import packed_sets, set_digests, shingle_sets
 from newsgauge.llm.support import WorkTables, free_name
 
 PERCENT = 75
 BANDS, ROWS = 32, 4
 MISS_PROBABILITY = 1e-6
-# Classes of one bucket per side of a tile, and classes that one group of tiles holds, about.
-TILE_SIDE = 500
-TILED_CLASSES = 2_000
 _BATCH = 16
 _FACTORS = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -60,13 +57,10 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             filled = sizes > 0
             starts = (np.cumsum(sizes) - sizes)[filled]
             signatures = np.zeros((len(sizes), len(_FACTORS)), dtype=np.uint32)
-            digests = np.zeros((2, len(sizes)), dtype=np.uint64)
             if len(starts):
                 for i, factor in enumerate(_FACTORS):
                     signatures[filled, i] = np.minimum.reduceat(hashes * factor, starts) >> np.uint64(32)
-                scrambled = mixed(hashes)
-                digests[0, filled] = np.add.reduceat(scrambled, starts)
-                digests[1, filled] = np.bitwise_xor.reduceat(scrambled * _FACTORS[0], starts)
+            digests = set_digests(hashes, sizes)
             yield pa.record_batch({
                 "doc_id": part.column("doc_id"), "n_shingles": pa.array(sizes),
                 "d1": pa.array(digests[0].view(np.int64)), "d2": pa.array(digests[1].view(np.int64)),
@@ -85,86 +79,37 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                "id": pa.array(np.repeat(np.asarray(batch.column("id")), BANDS))})
 
 
+def _likely(a: np.ndarray, b: np.ndarray, needed: dict[int, int]) -> np.ndarray:
+    """Rows whose signatures stay likely enough to be similar, batch after batch of hashes."""
+    left = np.arange(len(b))
+    matches = np.zeros(len(b), dtype=np.int64)
+    for n, least in needed.items():
+        same = np.broadcast_to(a, b.shape)[left, n - _BATCH:n] == b[left, n - _BATCH:n]
+        matches[left] += same.sum(axis=1)
+        left = left[matches[left] >= least]
+    return left
+
+
 def _likely_pairs(percent: int, miss_probability: float):
     needed = fewest_matches(percent, miss_probability)
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left = np.arange(len(batch))
             a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(len(batch), -1)
-                    for c in ("signature_a", "signature_b"))
-            matches = np.zeros(len(batch), dtype=np.int64)
-            for n, least in needed.items():
-                matches[left] += (a[left, n - _BATCH:n] == b[left, n - _BATCH:n]).sum(axis=1)
-                left = left[matches[left] >= least]
-            yield batch.select(["a", "b"]).take(pa.array(left))
+                    for c in ("signature_pivot", "signature_id"))
+            yield batch.select(["pivot", "id", "crowd"]).take(pa.array(_likely(a, b, needed)))
 
     return check
 
 
-def _verified_pairs(percent: int):
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = []
-            for a, b in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
-                a, b = a.as_buffer(), b.as_buffer()
-                common = common_shingles(a, b)
-                linked.append(100 * common >= percent * ((a.size + b.size) // 8 - common))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
-
-    return check
-
-
-def _packed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        hashes, sizes = shingle_sets(batch.column("text"))
-        ends = np.cumsum(sizes)
-        yield pa.record_batch({"id": batch.column("doc_id"), "shingles": pa.array(
-            [hashes[b - n:b].tobytes() for b, n in zip(ends, sizes, strict=True)], pa.binary())})
-
-
-def _joining_links(tile: pd.DataFrame, needed: dict[int, int], percent: int) -> Iterator[tuple[int, int]]:
-    """Links between classes of different groups, as many as it takes to join these groups."""
-    ids, groups, slots = tile["id"].to_numpy(), tile["group"].to_numpy().copy(), tile["slot"].to_numpy()
-    signatures = np.frombuffer(b"".join(tile["signature"]), np.uint32).reshape(len(tile), -1)
-    sizes = tile["shingles"].map(len).to_numpy() // 8
-    distinct, codes = np.unique(np.frombuffer(b"".join(tile["shingles"]), np.uint64), return_inverse=True)
-    sets = np.split(codes, np.cumsum(sizes)[:-1])
-    in_a = np.zeros(len(distinct), dtype=bool)
-    two_sides = slots.min() < slots.max()
-    for a in range(len(tile) - 1):
-        likely = groups[a + 1:] != groups[a]
-        likely &= 100 * np.minimum(sizes[a + 1:], sizes[a]) >= percent * np.maximum(sizes[a + 1:], sizes[a])
-        if two_sides:
-            likely &= slots[a + 1:] != slots[a]
-        left = a + 1 + np.flatnonzero(likely)
-        matches = np.zeros(len(left), dtype=np.int64)
-        for n, least in needed.items():
-            if not len(left):
-                break
-            matches += (signatures[left, n - _BATCH:n] == signatures[a, n - _BATCH:n]).sum(axis=1)
-            left, matches = left[matches >= least], matches[matches >= least]
-        in_a[sets[a]] = True
-        for b in left:
-            if groups[b] != groups[a]:
-                common = np.count_nonzero(in_a[sets[b]])
-                if 100 * common >= percent * (sizes[a] + sizes[b] - common):
-                    groups[groups == groups[b]] = groups[a]
-                    yield ids[a], ids[b]
-        in_a[sets[a]] = False
-
-
-def _links_in_tiles(percent: int, miss_probability: float):
-    needed = fewest_matches(percent, miss_probability)
-
-    def compare(classes: pd.DataFrame) -> pd.DataFrame:
-        classes = classes.sort_values("tile", ignore_index=True)
-        starts = np.flatnonzero(np.diff(classes["tile"].to_numpy()) != 0) + 1
-        links = [link for start, end in zip([0, *starts], [*starts, len(classes)], strict=True)
-                 for link in _joining_links(classes.iloc[start:end], needed, percent)]
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+def by_signature(miss_probability: float):
+    """Rules out pairs of a tile as soon as their signatures make them too unlikely."""
+    def sift(tile: pd.DataFrame, percent: int):
+        needed = fewest_matches(percent, miss_probability)
+        signatures = np.frombuffer(b"".join(tile["signature"]), np.uint32).reshape(len(tile), -1)
+        return lambda a, left: left[_likely(signatures[a], signatures[left], needed)]
 
-    return compare
+    return sift
 
 
 def near_duplicates(documents: DataFrame, percent: int = PERCENT,
@@ -186,44 +131,27 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT,
         profiles.where("n_shingles > 0 and doc_id is not null").groupBy(*same_set)
         .agg(F.min_by("signature", "doc_id").alias("signature"), F.min("doc_id").alias("id")), "classes")
     bands = classes.select("id", "signature").mapInArrow(_bands, "bucket long, id long")
-    shared = bands.groupBy("bucket").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    members = tables.save(bands.join(shared.where("first < last").drop("last"), "bucket"), "members")
+    shared = bands.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("crowd")).where("crowd > 1")
+    near = bands.join(shared, "bucket").groupBy("pivot", "id").agg(F.max("crowd").alias("crowd"))
+    near = tables.save(near.join(classes.select("id", "n_shingles"), "id"), "near")
 
     sets = tables.save(
-        documents.join(members.select(F.col("id").alias("doc_id")).distinct().hint("merge"), "doc_id")
-        .dropDuplicates(["doc_id"]).mapInArrow(_packed_sets, "id long, shingles binary"), "sets")
+        documents.join(near.select(F.col("id").alias("doc_id")).distinct().hint("merge"), "doc_id")
+        .dropDuplicates(["doc_id"]).mapInArrow(packed_sets(), "id long, shingles binary"), "sets")
 
-    pairs = members.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-    for side in ("a", "b"):
-        pairs = pairs.join(classes.select(F.col("id").alias(side), F.col("n_shingles").alias(f"n_{side}"),
-                                          F.col("signature").alias(f"signature_{side}")), side)
+    near = near.where("pivot <> id")
+    sized = near.join(classes.select(F.col("id").alias("pivot"), F.col("n_shingles").alias("n_pivot")), "pivot")
     likely = tables.save(
-        pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-        .select("a", "b", "signature_a", "signature_b")
-        .mapInArrow(_likely_pairs(percent, miss_probability), "a long, b long"), "likely")
-    for side in ("a", "b"):
-        likely = likely.join(sets.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
-    links = tables.save(likely.select("a", "b", "set_a", "set_b")
-                        .mapInArrow(_verified_pairs(percent), "a long, b long"), "links")
+        beside(sized.where(similar_sizes("n_pivot", "n_shingles", percent)), classes, "signature")
+        .select("pivot", "id", "crowd", "signature_pivot", "signature_id")
+        .mapInArrow(_likely_pairs(percent, miss_probability), "pivot long, id long, crowd long"), "likely")
+    links = tables.save(linked_with_pivots(likely, sets, percent), "links")
     groups = connected_components(links, tables, "groups")
 
-    placed = members.where("id <> first").join(groups, "id", "left").select(
-        "bucket", "id", F.coalesce("component", "id").alias("group"))
-    sides = F.ceil(F.count("*") / TILE_SIDE).cast("int").alias("sides")
-    mixed_buckets = placed.groupBy("bucket").agg(F.min("group").alias("g1"), F.max("group").alias("g2"), sides)
-    slot = F.pmod(F.xxhash64("id"), F.col("sides")).cast("int")
-    tiled = tables.save(
-        placed.join(mixed_buckets.where("g1 < g2").select("bucket", "sides"), "bucket")
-        .select("bucket", "id", "group", slot.alias("slot"),
-                F.explode(F.sequence(F.lit(0), F.col("sides") - 1)).alias("other"))
-        .select("id", "group", "slot",
-                F.xxhash64("bucket", F.least("slot", "other"), F.greatest("slot", "other")).alias("tile")), "tiled")
-    n_tiled = tiled.count()
-    if n_tiled:
-        part = F.pmod(F.hash("tile"), F.lit(ceil(n_tiled / TILED_CLASSES)))
-        joining = tables.save(
-            tiled.join(classes.select("id", "signature"), "id").join(sets, "id").groupBy(part.alias("part"))
-            .applyInPandas(_links_in_tiles(percent, miss_probability), "a long, b long"), "joining-links")
+    signed = sets.join(classes.select("id", "signature"), "id")
+    joining = tables.save(links_between_groups(
+        near, groups, signed, percent, by_signature(miss_probability), tables, "tiles"), "joining-links")
+    if not joining.isEmpty():
         groups = connected_components(links.union(joining), tables, "joined-groups")
     tables.drop("sets")
     class_groups = classes.select(*same_set, "id").join(groups, "id", "left").select(

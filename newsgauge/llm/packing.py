@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsgauge.llm.support import WorkTables
-from newsgauge.llm.tokens import TextEncoder
+from newsgauge.llm.tokens import TextEncoder, slices
 
 CAPACITY = 1024
 PIECES_PER_PARTITION = 50_000
@@ -33,7 +33,7 @@ def cut_pieces(documents: DataFrame, vocabulary: str, capacity: int = CAPACITY)
     encoder = TextEncoder(vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             ids, ends = encoder.encode(batch.column("text"))
             data, rows = memoryview(ids.astype("<u4").tobytes()), []
             keys = zip(batch.column("doc_id").to_pylist(), batch.column("row").to_pylist(), strict=True)

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from newsgauge.llm import (
     contamination,
+    manifest,
     near_duplicates,
     neighbours,
     packing,
+    phrases,
     quality,
     repeated_lines,
     repeated_passages,
     secrets,
+    similar_texts,
     token_store,
     toxicity,
 )
@@ -81,7 +84,7 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents' token ids to a new store and summarise what it gives back."""
     path = fresh_folder(spark, "tokens")
     token_store.write_tokens(_table(spark, data_dir, "documents"), path, vocabulary_file())
-    return token_store.token_checksums(token_store.read_tokens(spark, path))
+    return token_store.read_checksums(spark, path)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,3 +106,25 @@ def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes that each document loses to earlier passages, and a digest of what stays."""
     found = repeated_passages.remove_repeated_passages(_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proofs for every document, tried on copies of which half have lost their line breaks."""
+    documents = _table(spark, data_dir, "documents")
+    damaged = F.when(fold_of("doc_id", 2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    fields = [damaged if name == "text" else F.col(name) for name in manifest.LEAF_FIELDS]
+    found = manifest.dataset_manifest(documents, {"copy": manifest.leaf_digest(fields)})
+    siblings = F.flatten(F.zip_with("before", "after", lambda before, after: F.array(before, after)))
+    found = found.withColumn("folded_root", manifest.folded_root(F.col("copy"), F.col("before"), F.col("after")))
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+                        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def similar_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document whose four-word shingles overlap with another's by 85% or more."""
+    return similar_texts.similar_texts(_table(spark, data_dir, "documents"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together more often than chance."""
+    return phrases.leading_phrases(phrases.mine_phrases(_table(spark, data_dir, "documents")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -44,3 +46,29 @@ def shingle_sets(texts: pa.Array, words_per_shingle: int = SHINGLE_WORDS) -> tup
 def common_shingles(a: bytes, b: bytes) -> int:
     """Size of the intersection of two sets given as packed sorted hashes."""
     return len(np.intersect1d(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), assume_unique=True))
+
+
+def set_digests(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Two 64-bit halves of a digest of each set; zero for empty ones."""
+    digests = np.zeros((2, len(sizes)), dtype=np.uint64)
+    filled = sizes > 0
+    starts = (np.cumsum(sizes) - sizes)[filled]
+    if len(starts):
+        scrambled = mixed(hashes)
+        digests[0, filled] = np.add.reduceat(scrambled, starts)
+        digests[1, filled] = np.bitwise_xor.reduceat(scrambled * (mixed(np.ones(1, np.uint64)) | np.uint64(1)), starts)
+    return digests
+
+
+def packed_sets(words_per_shingle: int = SHINGLE_WORDS):
+    """Turns batches of ``doc_id, text`` into ``id, shingles``, sets of sorted hashes."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                part = batch.slice(at, 1000)
+                hashes, sizes = shingle_sets(part.column("text"), words_per_shingle)
+                ends = np.cumsum(sizes)
+                yield pa.record_batch({"id": part.column("doc_id"), "shingles": pa.array(
+                    [hashes[b - n:b].tobytes() for b, n in zip(ends, sizes, strict=True)], pa.binary())})
+
+    return pack

@@ -22,13 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from newsgauge.llm.support import WorkTables
-from newsgauge.llm.tokens import TextEncoder
+from newsgauge.llm.tokens import TextEncoder, slices
 
 # Documents that the dictionary is trained on, and its size in bytes, at most.
 TRAINING_DOCUMENTS = 400
 DICTIONARY_BYTES = 110_000
 BLOCK_BYTES = 4_000_000
-ID_TYPE = "<u2"  # the vocabulary has fewer than 65,536 ids
 _LEVEL = 3
 
 _FRAMES = "doc_id long, n_tokens long, frame binary"
@@ -36,12 +35,18 @@ _BLOCKS = ("part int, block int, start long, dictionary string, doc_ids array<lo
            "sizes array<long>, offsets array<long>, frames binary")
 
 
+def id_type(encoder: TextEncoder) -> str:
+    """The narrowest little-endian type that holds every id of the vocabulary."""
+    return "<u2" if encoder.n_ids() <= 1 << 16 else "<u4"
+
+
 def _ids_by_document(encoder: TextEncoder, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    ids, ends = encoder.encode(batch.column("text"))
-    return (ids[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)) if len(ends) else iter(())
+    for part in slices(batch):
+        ids, ends = encoder.encode(part.column("text"))
+        yield from (ids[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True))
 
 
-def train_dictionary(documents: DataFrame, encoder: TextEncoder,
+def train_dictionary(documents: DataFrame, encoder: TextEncoder, kind: str,
                      n_documents: int = TRAINING_DOCUMENTS) -> bytes:
     """A dictionary for the id arrays of the ``n_documents`` rows with the smallest hash.
 
@@ -54,7 +59,7 @@ def train_dictionary(documents: DataFrame, encoder: TextEncoder,
     def serialize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch({"ids": pa.array(
-                [ids.astype(ID_TYPE).tobytes() for ids in _ids_by_document(encoder, batch)], pa.binary())})
+                [ids.astype(kind).tobytes() for ids in _ids_by_document(encoder, batch)], pa.binary())})
 
     samples = [bytes(row["ids"]) for row in sample.mapInArrow(serialize, "ids binary").collect()]
     size = min(DICTIONARY_BYTES, sum(map(len, samples)) // 10)
@@ -76,7 +81,8 @@ def write_tokens(documents: DataFrame, path: str, vocabulary: str) -> None:
     """
     spark = documents.sparkSession
     encoder = TextEncoder(vocabulary)
-    dictionary = train_dictionary(documents, encoder)
+    kind = id_type(encoder)
+    dictionary = train_dictionary(documents, encoder, kind)
     name = hashlib.sha256(dictionary).hexdigest()
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +91,7 @@ def write_tokens(documents: DataFrame, path: str, vocabulary: str) -> None:
             sizes, frames = [], []
             for ids in _ids_by_document(encoder, batch):
                 sizes.append(len(ids))
-                frames.append(compressor.compress(ids.astype(ID_TYPE).tobytes()))
+                frames.append(compressor.compress(ids.astype(kind).tobytes()))
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_tokens": pa.array(sizes, pa.int64()),
                                    "frame": pa.array(frames, pa.binary())})
 
@@ -122,17 +128,15 @@ def write_tokens(documents: DataFrame, path: str, vocabulary: str) -> None:
      .mapInArrow(assemble, _BLOCKS)
      .write.option("compression", "none").parquet(f"{path}/blocks"))
     tables.drop("frames")
-    spark.createDataFrame([(name, bytearray(dictionary))], "name string, content binary").write.parquet(
+    spark.createDataFrame([(name, bytearray(dictionary), kind)], "name string, content binary, id_type string").write.parquet(
         f"{path}/dictionary")
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id, start, ids`` of every document in a store.
-
-    ``start`` counts the ids of all documents before this one.
-    """
+def _read(spark: SparkSession, path: str, columns: str, present) -> DataFrame:
+    """What ``present`` makes of each document's ids, with ``doc_id`` and ``start``."""
     blocks = spark.read.schema(_BLOCKS).parquet(f"{path}/blocks")
-    contents = {row["name"]: bytes(row["content"]) for row in spark.read.parquet(f"{path}/dictionary").collect()}
+    contents = {row["name"]: (bytes(row["content"]), row["id_type"])
+                for row in spark.read.parquet(f"{path}/dictionary").collect()}
     # One row per file part: the ids in all parts before it.
     parts = (blocks.select("part", F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b).alias("n"))
              .groupBy("part").agg(F.sum("n").alias("n")))
@@ -141,33 +145,36 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         readers = {name: zstandard.ZstdDecompressor(dict_data=_dictionary(data))
-                   for name, data in contents.items()}
+                   for name, (data, _) in contents.items()}
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (batch.slice(i, 1).to_pylist()[0] for i in range(len(batch))):
                 starts = np.cumsum([row["before"] + row["start"], *row["sizes"]])[:-1]
                 data, cuts = memoryview(row["frames"]), row["offsets"]
-                reader = readers[row["dictionary"]]
-                ids = [np.frombuffer(reader.decompress(data[a:b]), ID_TYPE).astype(np.int32)
-                       for a, b in zip(cuts, cuts[1:], strict=False)]
-                ends = np.cumsum([0, *map(len, ids)])
-                yield pa.record_batch({
-                    "doc_id": pa.array(row["doc_ids"], pa.int64()), "start": pa.array(starts, pa.int64()),
-                    "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))})
+                reader, kind = readers[row["dictionary"]], contents[row["dictionary"]][1]
+                ids = (np.frombuffer(reader.decompress(data[a:b]), kind) for a, b in zip(cuts, cuts[1:], strict=False))
+                yield pa.record_batch({"doc_id": pa.array(row["doc_ids"], pa.int64()),
+                                       "start": pa.array(starts, pa.int64()), **present(ids)})
 
-    return blocks.join(F.broadcast(parts), "part").mapInArrow(decode, "doc_id long, start long, ids array<int>")
+    return blocks.join(F.broadcast(parts), "part").mapInArrow(decode, f"doc_id long, start long, {columns}")
 
 
-def token_checksums(tokens: DataFrame) -> DataFrame:
+def read_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """``doc_id, start, ids`` of every document in a store.
+
+    ``start`` counts the ids of all documents before this one.
+    """
+    def as_lists(ids: Iterator[np.ndarray]) -> dict[str, pa.Array]:
+        ids = [one.astype(np.int32) for one in ids]
+        return {"ids": pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()),
+                                                pa.array(np.concatenate(ids)))}
+
+    return _read(spark, path, "ids array<int>", as_lists)
+
+
+def read_checksums(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id, start, n_tokens, ids_crc32``: crc32 of the ids as 32-bit little-endian integers."""
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("ids")
-            data = memoryview(np.asarray(ids.flatten()).astype("<u4").tobytes())
-            ends = (np.asarray(ids.offsets) - ids.offsets[0].as_py()).tolist()
-            yield pa.record_batch({
-                "doc_id": batch.column("doc_id"), "start": batch.column("start"),
-                "n_tokens": pa.array(np.diff(ends), pa.int64()),
-                "ids_crc32": pa.array([zlib.crc32(data[4 * a:4 * b]) for a, b in zip(ends, ends[1:], strict=False)],
-                                      pa.int64())})
-
-    return tokens.mapInArrow(summarize, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    def summarized(ids: Iterator[np.ndarray]) -> dict[str, pa.Array]:
+        sizes, sums = zip(*((len(one), zlib.crc32(one.astype("<u4").tobytes())) for one in ids), strict=True)
+        return {"n_tokens": pa.array(sizes, pa.int64()), "ids_crc32": pa.array(sums, pa.int64())}
+
+    return _read(spark, path, "n_tokens long, ids_crc32 long", summarized)

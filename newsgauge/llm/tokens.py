@@ -8,6 +8,7 @@ and a word that occurs often needs encoding only once.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 from string import punctuation
@@ -18,6 +19,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 END_OF_DOCUMENT = 2
+# Text in bytes that is encoded at once, about; this bounds the memory of a task.
+SLICE_BYTES = 4_000_000
 # Where white space follows a space, the words' borders depend on what is around them.
 _UNSAFE = r"\s[\s\x{1c}-\x{1f}\x{85}\p{Z}]|[\s\x{1c}-\x{1f}\x{85}\p{Z}] "
 
@@ -32,6 +35,14 @@ def vocabulary_file(name: str = "byte_bpe_50k.json", folder: str | None = None)
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
+def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The batch in parts of about SLICE_BYTES of text; a longer text is a part of its own."""
+    sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0)).astype(np.int64)
+    number = (np.cumsum(sizes) - sizes) // SLICE_BYTES
+    starts = [0, *np.flatnonzero(np.diff(number)) + 1, len(batch)]
+    return (batch.slice(a, b - a) for a, b in zip(starts, starts[1:], strict=False) if b > a)
+
+
 class TextEncoder:
     """Encodes batches of texts; holds the vocabulary as text until it is first used."""
 
@@ -42,6 +53,11 @@ class TextEncoder:
     def __getstate__(self):
         return {"vocabulary": self.vocabulary, "_tokenizer": None}
 
+    def n_ids(self) -> int:
+        """How many ids the vocabulary has."""
+        self._encode([])
+        return self._tokenizer.get_vocab_size()
+
     def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many each text has."""
         if self._tokenizer is None:

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from newsgauge.llm import (
     contamination,
+    families,
     near_duplicates,
     neighbours,
     packing,
@@ -187,8 +188,8 @@ def test_edited_copies_are_compared_with_each_other(spark, monkeypatch):
         for at in rng.sample(range(5, 115, 5), 3):
             words[at] = f"edit{at}"
         texts[i] = " ".join(words)
-    monkeypatch.setattr(near_duplicates, "TILE_SIDE", 8)
-    monkeypatch.setattr(near_duplicates, "TILED_CLASSES", 50)
+    monkeypatch.setattr(families, "TILE_SHINGLES", 1_000)  # several tiles a family
+    monkeypatch.setattr(families, "MEMBERS_PER_COPY", 7)
     df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     expected = near_duplicate_groups(texts)[1]
     assert 1 < len(set(expected.values())) < len(texts) - 5
