@@ -260,8 +260,8 @@ def mine_phrases(documents: DataFrame, min_count: int = MIN_COUNT, longest: int
     tables = WorkTables(documents.sparkSession, "phrases")
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     found = tables.save(texts.mapInArrow(_stretches, _STRETCHES), "words")
-    totals = found.groupBy("lang").agg(F.sum("n_words").alias("total"))
-    parts = ceil((found.agg(F.sum("n_words")).first()[0] or 0) / TASK_GROUPS) or 1
+    totals = tables.save(found.groupBy("lang").agg(F.sum("n_words").alias("total")), "totals")
+    parts = ceil((totals.agg(F.sum("total")).first()[0] or 0) / TASK_GROUPS) or 1
     phrases: list[DataFrame] = []
     for length in range(1, longest + 1):
         of_words = length == 1
@@ -272,6 +272,7 @@ def mine_phrases(documents: DataFrame, min_count: int = MIN_COUNT, longest: int
             found = tables.save(
                 found.groupBy("stretch").cogroup(frequent.where("stretch is not null").groupBy("stretch"))
                 .applyInPandas(_keep_frequent(of_words), _STRETCHES), f"occurrences-{length}")
+            tables.drop("words" if of_words else f"occurrences-{length - 1}")
         if of_words:
             one = _rows_of(frequent).join(_words_of(found), "item").select(
                 "item", "lang", "n", F.array("word").alias("words"), F.array("n").alias("firsts"),
@@ -279,6 +280,7 @@ def mine_phrases(documents: DataFrame, min_count: int = MIN_COUNT, longest: int
         else:
             one = _joined(_rows_of(frequent), phrases[-1], length)
         phrases.append(tables.save(one, f"phrases-{length}"))
+        tables.drop(f"frequent-{length}")
     around = reduce(DataFrame.unionByName, phrases[1:]).select(
         F.explode("within").alias("item"), F.col("n").alias("around")).groupBy("item").agg(F.max("around").alias("around"))
     scored = [one.join(totals, "lang").withColumn("weakest", _weakest_cut(length))
