@@ -79,18 +79,23 @@ def tokenize_ngrams(df: DataFrame, text_col: str, keep: Sequence[str],
     inline is joined instead, and the surviving tokens are regrouped per text.
     """
     keep = list(keep)
-    if stop is None or stop.inline is not None:
-        tokens = word_tokens(text_col)
-        if stop is not None:
-            tokens = without_words(tokens, stop.inline)
-        base = df.where(F.col(text_col).isNotNull()).select(*keep, tokens.alias("_tokens"))
-    else:
-        base = _tokens_after_join(df, text_col, keep, stop)
+    base = words_of_texts(df, text_col, keep, stop, "_tokens")
     return (base.select(*keep, F.explode(ngram_structs(F.col("_tokens"), n, keep_empty)).alias("_g"))
             .select(*keep, F.col("_g.position").alias(position_col),
                     F.col("_g.ngram").alias(ngram_col)))
 
 
+def words_of_texts(df: DataFrame, text_col: str, keep: Sequence[str],
+                   stop: StopWords | None = None, words_col: str = "words") -> DataFrame:
+    """Each non-null text's words in order, as an array, without stop words."""
+    if stop is not None and stop.inline is None:
+        return _tokens_after_join(df, text_col, list(keep), stop).withColumnRenamed("_tokens", words_col)
+    words = word_tokens(text_col)
+    if stop is not None:
+        words = without_words(words, stop.inline)
+    return df.where(F.col(text_col).isNotNull()).select(*keep, words.alias(words_col))
+
+
 def _tokens_after_join(df: DataFrame, text_col: str, keep: list[str],
                        stop: StopWords) -> DataFrame:
     rows = df.where(F.col(text_col).isNotNull()).withColumn("_row", F.monotonically_increasing_id())

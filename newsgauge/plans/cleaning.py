@@ -86,6 +86,11 @@ def with_totals(clean: DataFrame, threshold: float = 0) -> DataFrame:
             .withColumn(INTERESTED, above_label(F.col(TOTAL), threshold)))
 
 
+def labelled_articles(raw: DataFrame) -> DataFrame:
+    """Every record, whatever its counts, with its total engagement and label."""
+    return with_totals(raw.withColumn(COMMENT_COUNT, comment_count()))
+
+
 def filter_sources(raw: DataFrame, excluded: Sequence[str]) -> DataFrame:
     """Records whose trimmed publisher is none of ``excluded`` (null dropped)."""
     src = trimmed("source_name")

@@ -8,7 +8,8 @@ Repeated records pool into their ``news_id``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,6 +60,15 @@ def emotion_hits(texts: DataFrame, stop: StopWords, emotion: LookupTable) -> Dat
     return tag_with_lexicon(text_tokens(texts, stop), emotion)
 
 
+def words_with_classes(texts: DataFrame, stop: StopWords, lexicons: dict[str, LookupTable]) -> DataFrame:
+    """Tagged tokens as in :func:`emotion_hits` for several lexicons at once, named by ``lexicon``."""
+    both = reduce(DataFrame.unionByName, [
+        table.df.withColumn("lexicon", F.lit(name)) for name, table in lexicons.items()])
+    limit = min(table.broadcast_limit for table in lexicons.values())
+    return tag_with_lexicon(text_tokens(texts, stop), LookupTable(
+        both, sum(table.rows for table in lexicons.values()), limit))
+
+
 def emotion_words(hits: DataFrame) -> DataFrame:
     """The tagged tokens: ``news_id, top_article, interested, word, sentiment``."""
     return hits.select("news_id", "top_article", INTERESTED, "word", "sentiment")
@@ -153,12 +163,22 @@ def source_emotion_profile(hits: DataFrame, classes: Sequence[str]) -> DataFrame
         .select("source_name", "category", "articles", "score")
 
 
-def head_rows(hits: DataFrame, n: int = 6) -> DataFrame:
-    """The first ``n`` tagged tokens by article, token position and class."""
-    first = hits.orderBy("news_id", "position", "sentiment").limit(n)
-    order = Window.orderBy("news_id", "position", "sentiment")
-    return first.select(F.row_number().over(order).cast("int").alias("row"),
-                        "news_id", "word", "sentiment")
+def head_rows(texts: DataFrame, tag: Callable[[DataFrame], DataFrame], n: int = 6, first: int = 100) -> DataFrame:
+    """The first ``n`` tagged tokens by article, token position and class.
+
+    Texts are tagged in order of their id and only until ``n`` tokens are found: the
+    ``first`` articles, then ever more of them.  Finding these reads ids alone.
+    """
+    order = ["news_id", "position", "sentiment"]
+    ids = texts.select("news_id")
+    while True:
+        last, found = ids.orderBy("news_id").limit(first).agg(F.max("news_id"), F.count("*")).first()
+        rows = tag(texts.where(F.col("news_id") <= last) if found == first else texts).select(
+            "news_id", "word", "sentiment", "position").orderBy(*order).limit(n)
+        if found < first or rows.count() == n:
+            return rows.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("row"),
+                               "news_id", "word", "sentiment")
+        first *= 10
 
 
 # --- SQL statements of the same results, for DuckDB over the raw tables ------

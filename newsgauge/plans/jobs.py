@@ -17,6 +17,7 @@ that already exist.
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
 import uuid
 from collections.abc import Callable
@@ -24,10 +25,11 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsgauge.plans import cleaning, emotion, engagement, polarity, title_terms
+from newsgauge.plans import cleaning, emotion, engagement, forecast, polarity, title_terms, topics, trend
 from newsgauge.session import work_dir
 from newsgauge.storage import FileStore
 from newsgauge.sources.articles import read_articles, read_table
@@ -116,6 +118,7 @@ class JobContext:
     input_dir: str
     sink: TableSink
     reaction_source: str = DEFAULT_REACTION_SOURCE
+    lexicons_together: tuple[str, ...] = ()
     _tables: dict = field(default_factory=dict)
 
     def raw(self) -> DataFrame:
@@ -130,13 +133,22 @@ class JobContext:
         return self._once("clean_articles", lambda: cleaning.clean_articles(self.raw()))
 
     def totals(self) -> DataFrame:
-        return self._once("totals", lambda: cleaning.with_totals(self.clean()), listed=False)
+        return self._once("totals", lambda: cleaning.with_totals(self.clean()))
 
     def stop(self):
         if "_stop" not in self._tables:
             self._tables["_stop"] = stop_word_table(read_table(self.spark, self.input_dir, "stop_words"))
         return self._tables["_stop"]
 
+    def tagged(self, *names: str) -> DataFrame:
+        """Body words with the classes that the named lexicons give them, in one working table.
+
+        Bodies are tokenized once for all of these lexicons.
+        """
+        names = self.lexicons_together or names
+        return self._once("tagged_words", lambda: emotion.words_with_classes(
+            emotion.article_text(self.totals()), self.stop(), {name: self.lexicon(name) for name in names}), listed=False)
+
     def lexicon(self, name: str):
         key = f"_lexicon_{name}"
         if key not in self._tables:
@@ -183,8 +195,8 @@ def title_terms_job(ctx: JobContext) -> DataFrame:
 def emotion_profile_job(ctx: JobContext) -> DataFrame:
     """Question four: does emotional vocabulary differ between article groups."""
     classes = lexicon_classes(ctx.lexicon("emotion"))
-    tagged = ctx.sink.write("emotion_words", lambda: emotion.emotion_words(emotion.emotion_hits(
-        emotion.article_text(ctx.totals()), ctx.stop(), ctx.lexicon("emotion"))))
+    hits = ctx.tagged("emotion").where("lexicon = 'emotion'")
+    tagged = ctx.sink.write("emotion_words", lambda: emotion.emotion_words(hits))
     counts = emotion.article_class_counts(tagged, classes)
     by_top = emotion.emotion_by_top(counts, classes)
     by_interest = emotion.emotion_by_interest(counts, classes)
@@ -198,9 +210,7 @@ def emotion_profile_job(ctx: JobContext) -> DataFrame:
 
 def polarity_job(ctx: JobContext) -> DataFrame:
     """Question five: dominant polarity words and per-article polarity."""
-    # The hits feed three tables; a working table keeps them from being recomputed.
-    hits = ctx.sink.write("polarity_hits", lambda: polarity.polarity_hits(
-        emotion.article_text(ctx.totals()), ctx.stop(), ctx.lexicon("polarity")), listed=False)
+    hits = ctx.tagged("polarity").where("lexicon = 'polarity'").drop("lexicon")
     scores = ctx.sink.write("article_polarity", lambda: polarity.article_polarity(hits))
     ctx.sink.write_all({
         "top_sentiment_words": lambda: polarity.top_sentiment_words(hits),
@@ -213,6 +223,36 @@ def polarity_job(ctx: JobContext) -> DataFrame:
     return scores
 
 
+def engagement_trend_job(ctx: JobContext) -> DataFrame:
+    """Daily engagement per publisher; a later run adds its delivery to the stored table."""
+    return trend.EngagementTrend(ctx.spark, ctx.sink.path("engagement_trend")).add(
+        cleaning.with_totals(cleaning.clean_articles(ctx.raw())))
+
+
+def engagement_forecast_job(ctx: JobContext, cutoff: dt.datetime = forecast.CUTOFF) -> DataFrame:
+    """Learn from articles before the cutoff which wording draws engagement; forecast the others.
+
+    The fitted model is saved beside the forecasts, for later deliveries.
+    """
+    articles = cleaning.labelled_articles(read_table(ctx.spark, ctx.input_dir, "themed_articles"))
+    before = F.col("published_at") < F.lit(cutoff)
+    path = f"{ctx.sink.path('interest_model')}-{ctx.sink.run_id}"
+    forecast.fit_interest_model(articles.where(before), ctx.stop()).save(path)
+    model = PipelineModel.load(path)
+    forecasts = ctx.sink.write(
+        "forecasts", lambda: forecast.forecast_interest(model, articles.where(~before), ctx.stop()))
+    ctx.sink.write("forecast_quality", lambda: forecast.forecast_quality(forecasts, articles))
+    return forecasts
+
+
+def topic_engagement_job(ctx: JobContext) -> DataFrame:
+    """Find the topics that articles are about and compare the engagement that each draws."""
+    articles = cleaning.labelled_articles(read_table(ctx.spark, ctx.input_dir, "themed_articles"))
+    by_article, words = topics.article_topics(articles, ctx.stop())
+    by_article = ctx.sink.write("article_topics", lambda: by_article)
+    return ctx.sink.write("topic_engagement", lambda: topics.topic_engagement(articles, by_article, words))
+
+
 QUESTION_JOBS = {
     "source_engagement_job": source_engagement_job,
     "top_vs_other_job": top_vs_other_job,
@@ -222,11 +262,19 @@ QUESTION_JOBS = {
 }
 
 
+# Jobs that stand beside the five questions of the full report.
+MORE_JOBS = {
+    "engagement_trend_job": engagement_trend_job,
+    "engagement_forecast_job": engagement_forecast_job,
+    "topic_engagement_job": topic_engagement_job,
+}
+
+
 def run_job(spark: SparkSession, job: str, input_dir: str, out_dir: str) -> DataFrame:
-    """Run one question job, overwriting its tables under ``out_dir``."""
+    """Run one job, overwriting its tables under ``out_dir``; the trend is updated instead."""
     work_dir(spark)
     ctx = JobContext(spark, input_dir, TableSink(spark, out_dir, resume=False))
-    return QUESTION_JOBS[job](ctx)
+    return (QUESTION_JOBS | MORE_JOBS)[job](ctx)
 
 
 def full_report(spark: SparkSession, input_dir: str, out_dir: str) -> DataFrame:
@@ -235,7 +283,8 @@ def full_report(spark: SparkSession, input_dir: str, out_dir: str) -> DataFrame:
     Returns one row per table of the report with its row count.
     """
     work_dir(spark)
-    ctx = JobContext(spark, input_dir, TableSink(spark, out_dir, resume=True))
+    ctx = JobContext(spark, input_dir, TableSink(spark, out_dir, resume=True),
+                     lexicons_together=("emotion", "polarity"))
     for job in QUESTION_JOBS.values():
         job(ctx)
     return ctx.sink.summary()

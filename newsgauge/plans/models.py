@@ -11,15 +11,15 @@ import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, StopWordsRemover, VectorAssembler
+from pyspark.ml.feature import HashingTF, IDF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsgauge.functions.text import word_tokens
 from newsgauge.plans.cleaning import INTERESTED
 from newsgauge.operators.partitioning import spread_rows
+from newsgauge.operators.text import words_of_texts
 from newsgauge.schema import COMMENT_COUNT, REACTIONS, SHARES
 from newsgauge.session import work_dir
 from newsgauge.sources.word_lists import StopWords
@@ -89,11 +89,9 @@ def interest_text_classifier(totals: DataFrame, stop: StopWords, test_share: int
         F.pmod(F.xxhash64("news_id"), F.lit(test_share)) == 0, F.lit("test")).otherwise(F.lit("train"))
     data = spread_rows(totals.select(
         "news_id", INTERESTED, split.alias("split"),
-        F.when(F.col(INTERESTED) == "Yes", 1.0).otherwise(0.0).alias("label"),
-        word_tokens(text).alias("tokens")))
+        F.when(F.col(INTERESTED) == "Yes", 1.0).otherwise(0.0).alias("label"), text.alias("text")))
+    data = words_of_texts(data, "text", ["news_id", INTERESTED, "split", "label"], stop)
     featurize = Pipeline(stages=[
-        StopWordsRemover(inputCol="tokens", outputCol="words", stopWords=stop.every_word(),
-                         caseSensitive=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=features),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
     ]).fit(data)

@@ -6,7 +6,7 @@ stories under a new ``news_id`` with the same URL and newer counts.
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from newsgauge.operators.ranking import add_row_id
 from newsgauge.plans.cleaning import CLEAN_ARTICLES_SQL
-from newsgauge.storage import FileStore
+from newsgauge.storage import PartedTables
 from newsgauge.schema import COMMENT_COUNT, REACTIONS, SHARES
 
 STORY_COLUMNS = ["url", "news_id", "source_name", REACTIONS, COMMENT_COUNT, SHARES, "records"]
+STORY_SCHEMA = ", ".join(f"{c} {'string' if c in ('url', 'source_name') else 'bigint'}" for c in STORY_COLUMNS)
 
 
 def distinct_article_records(raw: DataFrame) -> DataFrame:
@@ -58,6 +59,12 @@ def _latest(rows: DataFrame) -> DataFrame:
     return rows.groupBy("url").agg(F.max_by(record, "news_id").alias("_r"))
 
 
+def new_story_ids(current: StoryTable | None, clean_rows: DataFrame) -> DataFrame:
+    """``url, news_id`` of the records that the table hasn't merged yet."""
+    ids = clean_rows.where(F.col("url").isNotNull()).select("url", "news_id").distinct()
+    return ids if current is None else ids.join(current.ids, ["url", "news_id"], "left_anti")
+
+
 def upsert_stories(current: StoryTable | None, clean_rows: DataFrame) -> StoryTable:
     """Merge newly arrived clean records into the per-story table.
 
@@ -67,9 +74,7 @@ def upsert_stories(current: StoryTable | None, clean_rows: DataFrame) -> StoryTa
     at once.
     """
     rows = clean_rows.where(F.col("url").isNotNull())
-    new_ids = rows.select("url", "news_id").distinct()
-    if current is not None:
-        new_ids = new_ids.join(current.ids, ["url", "news_id"], "left_anti")
+    new_ids = new_story_ids(current, rows)
     added = new_ids.groupBy("url").agg(F.count(F.lit(1)).alias("_added"))
     latest = _latest(rows)
     if current is not None:
@@ -96,42 +101,32 @@ def latest_counts_per_url(clean: DataFrame) -> DataFrame:
 
 
 class StoryStore:
-    """The per-story table kept in a folder, one complete version per upsert.
+    """The per-story table kept in a folder, in parts by a hash of the URL.
 
-    Version ``k`` holds ``stories`` and ``ids`` (the merged record ids); the
-    highest complete version is current.  Each upsert writes the next version
-    beside the old ones, staged and renamed into place, so a stopped upsert
-    leaves the current version untouched.
+    An upsert reads and rewrites only the parts that its URLs fall in; the ids of
+    merged records are added to, not rewritten.  A folder's number of ``parts`` must
+    stay the same; choose it so that a part is some hundred megabytes.
     """
 
-    def __init__(self, spark, folder: str):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-        self.store = FileStore(spark)
-
-    def _versions(self) -> list[int]:
-        names = self.store.child_names(self.folder)
-        return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
+    def __init__(self, spark, folder: str, parts: int = 32):
+        self.tables = PartedTables(spark, folder)
+        self.parts = parts
 
-    def current(self) -> StoryTable | None:
-        versions = self._versions()
-        if not versions:
-            return None
-        base = f"{self.folder}/v={versions[-1]:06d}"
-        return StoryTable(stories=self.spark.read.parquet(f"{base}/stories"),
-                          ids=self.spark.read.parquet(f"{base}/ids"))
+    def current(self, parts: Collection[int] | None = None) -> StoryTable:
+        """The stored table, or some parts of it."""
+        return StoryTable(stories=self.tables.read("stories", STORY_SCHEMA, parts),
+                          ids=self.tables.read("ids", "url string, news_id bigint", parts))
 
     def upsert(self, clean_rows: DataFrame) -> DataFrame:
         """Merge clean records into the table; return the new current stories."""
-        versions = self._versions()
-        merged = upsert_stories(self.current(), clean_rows)
-        staging = f"{self.folder}/_staging/{uuid.uuid4().hex}"
-        merged.ids.write.parquet(f"{staging}/ids")
-        merged.stories.write.parquet(f"{staging}/stories")
-        target = f"{self.folder}/v={(versions[-1] + 1 if versions else 1):06d}"
-        if not self.store.rename(staging, target):
-            raise OSError(f"could not move {staging} to {target}")
-        return self.spark.read.parquet(f"{target}/stories")
+        part = F.pmod(F.xxhash64("url"), F.lit(self.parts)).cast("int").alias("part")
+        touched = {row.part for row in clean_rows.where(F.col("url").isNotNull()).select(part).distinct().collect()}
+        if touched:
+            current = self.current(touched)
+            merged = upsert_stories(current, clean_rows)
+            self.tables.commit({"stories": (merged.stories.select("*", part), touched)},
+                               {"ids": new_story_ids(current, clean_rows).select("*", part)})
+        return self.current().stories
 
 
 def renumber_clean_articles(clean: DataFrame) -> DataFrame:

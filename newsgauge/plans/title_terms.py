@@ -17,6 +17,12 @@ from newsgauge.schema import PUBLISHER_PHRASES
 from newsgauge.sources.word_lists import LookupTable, StopWords
 
 
+# Words that the sketch of leading headline words tracks, at most.
+TRACKED_WORDS = 1_000_000
+# Words that it lists, at most.
+LISTED_WORDS = 10_000
+
+
 def title_words(articles: DataFrame) -> DataFrame:
     """One row per headline token: ``news_id, source_name, position, word``."""
     return tokenize_words(articles.where(F.col("title").isNotNull()), "title",
@@ -127,15 +133,21 @@ def title_word_engagement(totals: DataFrame, stop: StopWords) -> DataFrame:
                     F.try_divide(F.col("share_with") - F.col("share_without"), "_spread").alias("z")))
 
 
+def utc_monday(timestamp: str):
+    """The Monday of a timestamp's week in UTC, whatever the session's time zone."""
+    day = F.floor(F.unix_seconds(timestamp) / 86400)
+    return F.date_from_unix_date((day - F.pmod(day + 3, F.lit(7))).cast("int"))  # day 0 was a Thursday
+
+
 def rising_title_words(clean: DataFrame, stop: StopWords, n: int = 20) -> DataFrame:
     """The ``n`` headline words of each week whose share of titles rose most, ties kept.
 
     A week is compared with the one before it and left out if either has no
-    titles.  Weeks start on Monday in the session's time zone.  An article
-    counts once however often it is recorded.
+    titles.  Weeks run from Monday to Sunday in UTC.  An article counts once
+    however often it is recorded.
     """
     titles = (clean.where(F.col("title").isNotNull() & F.col("published_at").isNotNull())
-              .select("news_id", "title", F.to_date(F.date_trunc("week", "published_at")).alias("week"))
+              .select("news_id", "title", utc_monday("published_at").alias("week"))
               .dropDuplicates(["news_id"]))
     counts = _words_and_title(titles, ["week"], stop).groupBy("week", "word").agg(F.count(F.lit(1)).alias("n"))
     # Every count also stands beside the next week's.
@@ -144,9 +156,10 @@ def rising_title_words(clean: DataFrame, stop: StopWords, n: int = 20) -> DataFr
         F.struct(F.col("week"), F.col("n").alias("articles"), none.alias("before")),
         F.struct(F.date_add("week", 7).alias("week"), none.alias("articles"), F.col("n").alias("before")))))
     both = both.groupBy("week", "word").agg(F.sum("articles").alias("articles"), F.sum("before").alias("before"))
-    of_week = Window.partitionBy("week")
-    for count, total in (("articles", "titles"), ("before", "titles_before")):
-        both = both.withColumn(total, F.max(F.when(F.col("word").isNull(), F.col(count))).over(of_week))
+    # Null words count titles; a few rows of weeks are joined to all words.
+    weeks = both.where(F.col("word").isNull()).select(
+        "week", F.col("articles").alias("titles"), F.col("before").alias("titles_before"))
+    both = both.join(weeks, "week")
     # Within a week all rises have the same denominator, so whole numbers rank them exactly.
     gain = F.col("articles") * F.col("titles_before") - F.col("before") * F.col("titles")
     rising = both.where(F.col("word").isNotNull() & (F.col("titles") > 0) & (F.col("titles_before") > 0)) \
@@ -297,11 +310,17 @@ SELECT ngram, count(*) AS n FROM ({_INTERESTED_BIGRAMS_SQL}) GROUP BY ngram
 """
 
 
-def approx_top_title_words(totals: DataFrame, stop: StopWords, n: int = 200) -> DataFrame:
-    """Top ``n`` headline words of interested articles, for very large feeds.
+def approx_top_title_words(totals: DataFrame, stop: StopWords, n: int = 200,
+                           tracked: int = TRACKED_WORDS) -> DataFrame:
+    """About the top ``n`` headline words of interested articles, for very large feeds.
 
-    Every headline is counted.  Partial counts hold one row per distinct word
-    and task, so what is shuffled is bounded by the vocabulary, not by the
-    feed, and the counts are exact at any size.
+    Every headline is read into a sketch that counts at most ``tracked`` words and forgets
+    the rarest beyond these, so its size doesn't grow with the feed.  A count is off by at
+    most 3.5 / ``tracked`` of all words read, and exact while there are fewer words.
     """
-    return top_n_with_ties(title_word_counts(totals, stop), n, "n")
+    tokens = tokenize_without_stop_words(_interested_titles(totals), "title", [], stop)
+    tokens = tokens.where(~F.col("word").rlike(DIGITS_ONLY_PATTERN))
+    # More words than asked for, so that those tied at the cut are among them.
+    some = min(tracked, LISTED_WORDS)
+    top = tokens.agg(F.call_function("approx_top_k", F.col("word"), F.lit(some), F.lit(tracked)).alias("top"))
+    return top_n_with_ties(top.select(F.inline("top")).toDF("word", "n"), n, "n")

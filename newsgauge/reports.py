@@ -385,8 +385,9 @@ def source_emotion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first six tagged body tokens, for inspection."""
-    hits, _ = _emotion_hits(spark, data_dir)
-    return emotion.head_rows(hits)
+    lists = read_word_lists(spark, data_dir, polarity=False)
+    return emotion.head_rows(emotion.article_text(_totals(spark, data_dir)),
+                             lambda texts: emotion.emotion_hits(texts, lists.stop, lists.emotion))
 
 
 # --- polarity ------------------------------------------------------------------
@@ -493,6 +494,21 @@ def full_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.full_report(spark, data_dir, fresh_folder(spark, "full_report"))
 
 
+def engagement_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily engagement per publisher with its seven-day average, in a stored table."""
+    return jobs.run_job(spark, "engagement_trend_job", data_dir, fresh_folder(spark, "engagement_trend"))
+
+
+def engagement_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each newer article will draw engagement, forecast from older ones' wording."""
+    return jobs.run_job(spark, "engagement_forecast_job", data_dir, fresh_folder(spark, "forecast"))
+
+
+def topic_engagement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topics that articles are about, with the engagement that each draws."""
+    return jobs.run_job(spark, "topic_engagement_job", data_dir, fresh_folder(spark, "topics"))
+
+
 # --- streams -----------------------------------------------------------------------
 # Each reads the feed as a stream into a fresh folder under the work folder and
 # returns the result once all available input is processed.

@@ -56,7 +56,6 @@ def work_dir(spark: SparkSession) -> str:
             "executor can reach (HDFS, object store or shared mount)")
     local = tempfile.mkdtemp(prefix="newsgauge-")
     spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
     return local
 
 

@@ -17,7 +17,8 @@ from newsgauge.functions.columns import trimmed
 from newsgauge.schema import ARTICLE_SCHEMA
 
 CORRUPT_COLUMN = "_corrupt_record"
-SURPLUS_COLUMN = "_surplus"
+# A quoted field with the separator before it.
+QUOTED_FIELD = r'(^|,)\s*"(?:[^"]|"")*"'
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -66,7 +67,7 @@ def read_articles_csv(spark: SparkSession, paths: str | list[str],
     ``record`` text when the reader kept it.
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]
-                               + [T.StructField(c, T.StringType()) for c in (SURPLUS_COLUMN, CORRUPT_COLUMN)])
+                               + [T.StructField(CORRUPT_COLUMN, T.StringType())])
     raw = (spark.read
            .schema(text_schema)
            .option("header", True)
@@ -90,8 +91,10 @@ def read_articles_csv(spark: SparkSession, paths: str | list[str],
         value = present.try_cast(field.dataType)
         typed.append(value.alias(field.name))
         bad_values.append(present.isNotNull() & value.isNull())
-    # The column after the last one is filled only by rows with extra fields.
-    too_many = F.col(SURPLUS_COLUMN).isNotNull()
+    # The reader keeps the text of records whose number of fields is not the schema's.
+    # Separators outside quotes count its fields, whatever these hold.
+    separators = F.regexp_count(F.regexp_replace(CORRUPT_COLUMN, QUOTED_FIELD, "$1"), F.lit(","))
+    too_many = F.coalesce(separators >= len(schema.fields), F.lit(False))
     bad_value = F.lit(False)
     for cond in bad_values:
         bad_value = bad_value | cond

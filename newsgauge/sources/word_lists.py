@@ -51,10 +51,6 @@ class StopWords(LookupTable):
 
     inline: list[str] | None = None
 
-    def every_word(self) -> list[str]:
-        """The whole list, however long, for steps that need it in one place."""
-        return self.inline if self.inline is not None else sorted(r.word for r in self.df.collect())
-
 
 def stop_word_table(stop_words: DataFrame, inline_limit: int = INLINE_ROW_LIMIT,
                     broadcast_limit: int = BROADCAST_ROW_LIMIT) -> StopWords:

@@ -9,24 +9,24 @@ where it left off: no input file is lost or read twice.
   parts already written and skips them, so output is exactly-once.
 * Row-level outputs (clean rows, quarantined rows) come from one read of each
   input file per micro-batch.
-* Running aggregates keep their state in Spark's state store (update mode);
-  each micro-batch appends its changed rows, tagged with the batch id, to a
-  change table.  The current result is the latest change per key.
+* Running aggregates are sums per key: each micro-batch is summed on its own and
+  added to a stored table whose parts are folded now and then, so the current
+  result is read without going through every batch's changes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsgauge.functions.columns import all_null, trimmed
 from newsgauge.plans import cleaning, emotion, engagement, title_terms
 from newsgauge.schema import ARTICLE_SCHEMA, JUNK_SOURCE, RAW_COUNTS
 from newsgauge.sources.word_lists import LookupTable, StopWords
-from newsgauge.storage import FileStore
+from newsgauge.storage import FileStore, PartedTables, RunningTotals
 
 
 # Input files that one micro-batch reads at most.
@@ -109,34 +109,25 @@ def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
 
 # --- running aggregates ----------------------------------------------------------
 
-def _change_writer(spark: SparkSession, folder: str):
-    store = FileStore(spark)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        part = batch.withColumn("_batch", F.lit(batch_id).cast("long"))
-        store.write_once(part, f"{folder}/changes/batch={batch_id}", f"{folder}/_staging")
+# Articles whose sums share one part of a stored table: new articles have new ids, so
+# a batch touches few parts.
+ARTICLES_PER_PART = 1_000_000
+BIGRAM_PARTS = 8
 
-    return write_batch
 
+def keep_totals(spark: SparkSession, source_path: str, run: StreamRun, name: str, keys: Sequence[str],
+                sums: Callable[[DataFrame], DataFrame], part: Column, files_per_batch: int) -> DataFrame:
+    """Add what ``sums`` makes of each micro-batch of raw records; return the current totals.
 
-def run_state(spark: SparkSession, updates: DataFrame, run: StreamRun, name: str) -> None:
-    """Keep a streaming aggregate current; append changed rows per batch."""
-    _run_available(updates.writeStream.outputMode("update")
-                   .foreachBatch(_change_writer(spark, run.output(name)))
+    ``part`` tells the part of the stored table that a row belongs to.  A batch that is
+    replayed after a failure is added once.
+    """
+    schema = sums(spark.createDataFrame([], ARTICLE_SCHEMA)).schema
+    totals = RunningTotals(PartedTables(spark, run.output(name)), name, keys, schema)
+    _run_available(article_stream(spark, source_path, files_per_batch).writeStream
+                   .foreachBatch(lambda batch, batch_id: totals.add(sums(batch), part, batch_id))
                    .option("checkpointLocation", run.checkpoint(name)))
-
-
-def latest_state(spark: SparkSession, run: StreamRun, name: str, keys: Sequence[str],
-                 schema: str) -> DataFrame:
-    """The newest change of every key: the aggregate's current value."""
-    path = run.output(name) + "/changes"
-    if not FileStore(spark).exists(path):
-        return spark.createDataFrame([], schema)
-    changes = spark.read.parquet(path).drop("batch")
-    values = [c for c in changes.columns if c not in keys and c != "_batch"]
-    latest = changes.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), "_batch").alias("_v"))
-    return latest.select(*keys, "_v.*")
+    return totals.current()
 
 
 def stream_source_engagement(spark: SparkSession, source_path: str, run: StreamRun,
@@ -146,11 +137,8 @@ def stream_source_engagement(spark: SparkSession, source_path: str, run: StreamR
     The running state is each publisher's sums and counts; late records
     count whatever their publication time.
     """
-    clean = cleaning.clean_articles(article_stream(spark, source_path, files_per_batch))
-    run_state(spark, engagement.source_sums(clean), run, "source_sums")
-    schema = engagement.source_sums(cleaning.clean_articles(
-        spark.createDataFrame([], ARTICLE_SCHEMA))).schema
-    sums = latest_state(spark, run, "source_sums", ["source_name"], schema)
+    sums = keep_totals(spark, source_path, run, "source_sums", ["source_name"],
+                       lambda raw: engagement.source_sums(cleaning.clean_articles(raw)), F.lit(0), files_per_batch)
     return engagement.rank_source_means(engagement.means_from_sums(sums))
 
 
@@ -162,24 +150,21 @@ def stream_emotion_by_top(spark: SparkSession, source_path: str, run: StreamRun,
     The running state is one row of class hits per matched article, so a
     repeated record arriving later adds its hits to its article.
     """
-    totals = cleaning.with_totals(
-        cleaning.clean_articles(article_stream(spark, source_path, files_per_batch)))
-    hits = emotion.emotion_hits(emotion.article_text(totals), stop, lexicon)
     keys = ["news_id", "top_article", "interested"]
-    run_state(spark, emotion.article_class_counts(hits, classes, keys), run, "article_hits")
-    schema = ", ".join(["news_id bigint", "top_article string", "interested string"]
-                       + [f"`{c}` bigint" for c in classes])
-    counts = latest_state(spark, run, "article_hits", keys, schema)
+
+    def hits(raw: DataFrame) -> DataFrame:
+        texts = emotion.article_text(cleaning.with_totals(cleaning.clean_articles(raw)))
+        return emotion.article_class_counts(emotion.emotion_hits(texts, stop, lexicon), classes, keys)
+
+    counts = keep_totals(spark, source_path, run, "article_hits", keys, hits,
+                         F.floor(F.col("news_id") / ARTICLES_PER_PART), files_per_batch)
     return emotion.emotion_by_top(counts, classes)
 
 
 def stream_title_bigram_counts(spark: SparkSession, source_path: str, run: StreamRun,
                                stop: StopWords, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Counts of interested-headline bigrams, maintained over the streamed feed."""
-    stop = replace(stop, inline=stop.every_word())
-    totals = cleaning.with_totals(
-        cleaning.clean_articles(article_stream(spark, source_path, files_per_batch)))
-    counts = title_terms.interested_bigrams(totals, stop).groupBy("ngram").agg(
-        F.count(F.lit(1)).alias("n"))
-    run_state(spark, counts, run, "bigram_counts")
-    return latest_state(spark, run, "bigram_counts", ["ngram"], "ngram string, n bigint")
+    return keep_totals(
+        spark, source_path, run, "bigram_counts", ["ngram"],
+        lambda raw: title_terms.bigram_counts(cleaning.with_totals(cleaning.clean_articles(raw)), stop),
+        F.pmod(F.xxhash64("ngram"), F.lit(BIGRAM_PARTS)), files_per_batch)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from newsgauge import reports
 from newsgauge.plans import cleaning, title_terms
-from newsgauge.sources.word_lists import read_word_lists
+from newsgauge.sources.word_lists import read_word_lists, stop_word_table
 
 
 def test_distinct_authors_within_five_percent(spark, sf_medium):
@@ -46,3 +46,13 @@ def test_approx_top_words_bounds(spark, sf_medium):
     cut = sorted(exact.values(), reverse=True)[199]
     got = {r.word: r.n for r in title_terms.approx_top_title_words(totals, stop).collect()}
     assert got == {word: n for word, n in exact.items() if n >= cut}
+
+
+def test_a_small_sketch_keeps_the_leading_words(spark):
+    """Far more words than the sketch tracks; the leading ones stay within the stated error."""
+    rows = spark.range(40_000).selectExpr(
+        "concat('top', id % 5, ' the rare', id) AS title", "'Yes' AS interested", "id AS news_id")
+    stop = stop_word_table(spark.createDataFrame([("the", "x")], "word string, lexicon string"))
+    got = {r.word: r.n for r in title_terms.approx_top_title_words(rows, stop, n=5, tracked=4096).collect()}
+    assert sorted(got) == [f"top{i}" for i in range(5)]
+    assert all(abs(n - 8000) <= 3.5 / 4096 * 80_000 for n in got.values())

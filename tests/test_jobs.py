@@ -1,6 +1,7 @@
 """Whole jobs: outputs, reruns and resuming a stopped report."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -61,12 +62,28 @@ def test_report_counts_match_reports(spark, sf_small, tmp_path):
                  "extreme_polarity_articles", "max_engagement_gap"]:
         assert summary[name] == getattr(reports, name)(spark, sf_small).count(), name
     assert summary["explain_polarity"] == reports.explain_polarity(spark, sf_small).count()
-    assert "totals" not in summary
-    assert spark.read.parquet(str(tmp_path / "r" / "totals")).count() == summary["clean_articles"]
+    assert summary["totals"] == summary["clean_articles"]
     assert spark.read.parquet(str(tmp_path / "r" / "article_polarity")) \
         .where(F.col("diff").isNull()).count() == 0
 
 
+def test_full_report_tokenizes_bodies_once(spark, sf_small, tmp_path, monkeypatch):
+    plans = {}
+    write = jobs.TableSink.write
+
+    def noted(sink, name, build, listed=True):
+        def build_noted():
+            df = build()
+            plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+            return df
+        return write(sink, name, build_noted, listed)
+
+    monkeypatch.setattr(jobs.TableSink, "write", noted)
+    jobs.full_report(spark, sf_small, str(tmp_path / "once"))
+    from_bodies = [name for name, plan in plans.items() if re.search(r"regexp_extract_all\(lower\((content|text)#", plan)]
+    assert from_bodies == ["tagged_words"]
+
+
 def test_concurrent_table_writes(spark, sf_small, tmp_path):
     sink = jobs.TableSink(spark, str(tmp_path / "c"), resume=True, threads=3)
     result = jobs.top_vs_other_job(jobs.JobContext(spark, sf_small, sink))

@@ -197,7 +197,7 @@ def test_story_store_upserts_in_parts(spark, sf_small, tmp_path):
     clean = cleaning.clean_articles(read_articles(spark, sf_small))
     whole = sorted(map(tuple, quality.latest_counts_per_url(clean).collect()))
     store = quality.StoryStore(spark, str(tmp_path / "stories"))
-    assert store.current() is None
+    assert store.current().stories.isEmpty()
     store.upsert(clean.where("news_id < 120"))
     # Later rows arrive together with copies of records already merged.
     latest = store.upsert(clean.where("news_id >= 80"))
