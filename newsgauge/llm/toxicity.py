@@ -28,7 +28,6 @@ from newsgauge.llm.support import free_name, training_rows
 FOLDS, HELD_OUT_FOLD = 5, 0
 # Labelled rows that the lexicon is learned from, at most.
 MAX_TRAINING_ROWS = 20_000
-MAX_TERMS = 20_000
 MIN_SURROUNDINGS = 4
 # A term must be this many times as frequent in toxic documents as in others.
 MIN_RATIO = 30.0
@@ -118,12 +117,12 @@ def _count_surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
 
 
 def learn_lexicon(rows: DataFrame, min_surroundings: int = MIN_SURROUNDINGS,
-                  min_ratio: float = MIN_RATIO, max_terms: int = MAX_TERMS) -> dict[str, float]:
+                  min_ratio: float = MIN_RATIO) -> dict[str, float]:
     """Weights of the terms that mark toxic documents, from ``text, label`` rows.
 
     A term's weight is the log of how much more often it occurs in toxic
-    documents than in others.  Only the ``max_terms`` best supported terms are
-    weighed, and as many short words.  A longer term is left out if its beginning already says as much.
+    documents than in others.  A longer term is left out if its beginning already
+    says as much.
     """
     sizes = {row["label"]: row["n"] for row in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if not sizes.get(1) or not sizes.get(0):
@@ -131,10 +130,8 @@ def learn_lexicon(rows: DataFrame, min_surroundings: int = MIN_SURROUNDINGS,
     supported = (rows.where("label = 1").select("text")
                  .mapInPandas(_count_surroundings, "term string, around string").distinct()
                  .groupBy("term").agg(F.count("*").alias("n")).where(F.col("n") >= min_surroundings))
-    short = F.col("term").endswith(" ")
-    longer_terms, short_words = (supported.where(kind).orderBy(F.desc("n"), "term").limit(max_terms)
-                                 for kind in (~short, short))
-    candidates = frozenset(row["term"] for row in longer_terms.union(short_words).select("term").collect())
+    # The rows are bounded, and so are their terms.
+    candidates = frozenset(row["term"] for row in supported.select("term").collect())
 
     def count_documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter = Counter()
