@@ -19,7 +19,8 @@ from newsgauge.llm.support import WorkTables, free_name
 
 WINDOW_WORDS = 13
 # Benchmark text that one search table may hold; a larger benchmark is searched in blocks.
-BLOCK_CHARS = 32_000_000
+# A table takes about 120 bytes a character, in each worker.
+BLOCK_CHARS = 2_000_000
 
 # Lower-cases A-Z and turns every other ASCII character but digits and letters into a space.
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
