@@ -25,6 +25,8 @@ LEAF_SIZE = 32
 MISS_PROBABILITY = 0.02
 SHARD_VECTORS = 20_000
 QUERY_BLOCK = 1_000
+# How far rounding may move a projection, relative to its length: equal vectors must stay at distance 0.
+ROUNDING = 1e-12
 
 
 def chi_square_quantile(probability: float, freedom: int = DIRECTIONS) -> float:
@@ -95,7 +97,7 @@ def _search(k: int, miss_probability: float):
             for query_id, query in zip(*_one_per_id(queries), strict=True):
                 point = query @ directions
                 outside = np.maximum(np.maximum(low - point, point - high), 0)
-                gaps = (outside ** 2).sum(axis=1)
+                gaps = np.maximum(np.sqrt((outside ** 2).sum(axis=1)) - ROUNDING * np.sqrt(point @ point), 0) ** 2
                 order = np.argsort(gaps)
                 near = np.empty(0, np.int64)
                 squares = np.empty(0)

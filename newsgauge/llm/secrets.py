@@ -36,6 +36,9 @@ ALLOWED = (
     r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}",
     r".*(?:0123456789|abcdefghij|ABCDEFGHIJ).*",
 )
+# Words inside paths, slugs and names in mixed case.  Random strings hold few such runs.
+_WORD = re.compile(r"[A-Za-z][a-z]{2,}")
+_WORDING = 0.6
 _TERM = [0.0, 0.0] + [n * math.log2(n) for n in range(2, WINDOW + 1)]
 
 
@@ -72,10 +75,15 @@ def highest_entropy(candidate: str) -> float:
     return best
 
 
+def is_wording(candidate: str) -> bool:
+    """Whether most letters and digits of a string belong to words, as in a path or a name in mixed case."""
+    return sum(map(len, _WORD.findall(candidate))) >= _WORDING * sum(map(str.isalnum, candidate))
+
+
 def looks_random(candidate: str) -> bool:
     """Whether the string, or a key of one letter case between its separators, has too much entropy."""
     kind = character_class(candidate)
-    if kind and highest_entropy(candidate) >= THRESHOLDS[kind]:
+    if kind and highest_entropy(candidate) >= THRESHOLDS[kind] and not (kind == "mixed" and is_wording(candidate)):
         return True
     return any(part != candidate and character_class(part) == "one case"
                and highest_entropy(part) >= THRESHOLDS["one case"] for part in _UNSEPARATED.findall(candidate))

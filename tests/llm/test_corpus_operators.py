@@ -301,6 +301,18 @@ def test_secrets_are_found():
     assert secrets.secret_spans(None, None) == []
 
 
+def test_paths_and_names_are_no_secrets():
+    """The keys, paths and names are made up for this test."""
+    found = lambda text: secrets.secret_spans(text, __import__("re").compile(r"(?!)"))
+    for text in ("/usr/local/lib/Python3/site-packages/Foo", "getUserAccountByExternalId2",
+                 "https://news.example/2019/09/28/Storm-hits-Northern-coast-again-x7", "MAX_RETRY_Count_For_Uploads_2"):
+        assert not found(text), text
+    rng = random.Random(23)
+    symbols = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+    keys = ["".join(rng.choices(symbols, k=32)) for _ in range(300)]
+    assert sum(bool(found(key)) for key in keys) >= 290
+
+
 def test_keys_of_one_letter_case_are_found():
     """The keys, slugs and paths are made up for this test."""
     rng = random.Random(17)
@@ -374,6 +386,14 @@ def test_quality_is_learned(spark):
     assert scored.where("score between 0 and 1").count() == 602
 
 
+def test_equal_vectors_are_ordered_by_id(spark):
+    """Rounding must not make a box of equal vectors look further away than 0."""
+    vector = np.random.default_rng(5).standard_normal(384).tolist()
+    df = spark.range(3000).select(F.col("id").alias("vec_id"), F.array(*map(F.lit, vector)).alias("embedding"))
+    found = neighbours.nearest_neighbours(df, F.col("vec_id").isin(0, 2999)).orderBy("query_id", "rank").collect()
+    assert [row["vec_id"] for row in found] == [*range(1, 11), *range(10)]
+
+
 def test_minimal_hash_gives_each_key_its_place():
     high, low = np.random.default_rng(1).integers(0, 2**63, (2, 5000)).astype(np.uint64)
     index = MinimalHash.build(high, low)
