@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from newsgauge.functions.columns import trimmed
 from newsgauge.operators.statistics import kde_density
+from newsgauge.operators.text import words_of_texts
 from newsgauge.plans import emotion, engagement, jobs, models, polarity
 from newsgauge.schema import ARTICLE_SCHEMA
 from newsgauge.sources.articles import read_articles_csv
@@ -51,7 +52,12 @@ def test_rows_with_extra_fields_are_reported(spark, tmp_path):
 
 def test_long_stop_lists_are_used_whole(spark):
     words = spark.createDataFrame([("the",), ("and",)], "word string")
-    assert stop_word_table(words, inline_limit=1).every_word() == stop_word_table(words).every_word() == ["and", "the"]
+    texts = spark.createDataFrame([(1, "The fox and the hen"), (2, "and"), (3, ""), (4, None)], "id long, text string")
+    for limit in (1, 50_000):
+        stop = stop_word_table(words, inline_limit=limit)
+        assert (stop.inline is None) == (limit == 1)
+        found = {row.id: row.words for row in words_of_texts(texts, "text", ["id"], stop).collect()}
+        assert found == {1: ["fox", "hen"], 2: [], 3: []}
 
 
 def test_resumed_report_builds_only_what_is_missing(spark, tmp_path):
