@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 END_OF_DOCUMENT = 2
 # Text in bytes that is encoded at once, about; this bounds the memory of a task.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 8_000_000
 # Where white space follows a space, the words' borders depend on what is around them.
 _UNSAFE = r"\s[\s\x{1c}-\x{1f}\x{85}\p{Z}]|[\s\x{1c}-\x{1f}\x{85}\p{Z}] "
 
