@@ -29,7 +29,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsgauge.plans import cleaning, emotion, engagement, forecast, polarity, title_terms, topics, trend
+from newsgauge.plans import cleaning, emotion, engagement, forecast, lift, polarity, quality, title_terms, topics, trend
 from newsgauge.session import work_dir
 from newsgauge.storage import FileStore
 from newsgauge.sources.articles import read_articles, read_table
@@ -253,6 +253,12 @@ def topic_engagement_job(ctx: JobContext) -> DataFrame:
     return ctx.sink.write("topic_engagement", lambda: topics.topic_engagement(articles, by_article, words))
 
 
+def breakout_articles_job(ctx: JobContext) -> DataFrame:
+    """Find the stories that drew far more than their publisher's of the four weeks before."""
+    clean = cleaning.clean_articles(read_articles(ctx.spark, ctx.input_dir))
+    return ctx.sink.write("breakout_articles", lambda: lift.breakout_articles(quality.latest_counts_per_url(clean), clean))
+
+
 QUESTION_JOBS = {
     "source_engagement_job": source_engagement_job,
     "top_vs_other_job": top_vs_other_job,
@@ -267,6 +273,7 @@ MORE_JOBS = {
     "engagement_trend_job": engagement_trend_job,
     "engagement_forecast_job": engagement_forecast_job,
     "topic_engagement_job": topic_engagement_job,
+    "breakout_articles_job": breakout_articles_job,
 }
 
 

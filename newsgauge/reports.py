@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsgauge.operators import profile as prof
 from newsgauge.operators import relational as rel
-from newsgauge.plans import (cleaning, emotion, engagement, jobs, models, polarity, quality,
-                             title_terms)
+from newsgauge.plans import (cleaning, emotion, engagement, jobs, lift, models, polarity, quality,
+                             title_terms, vocabulary)
 from newsgauge.plans.engagement import measures_long
 from newsgauge.schema import EXCLUDED_SOURCE, JUNK_SOURCE, STAFF_BYLINES
 from newsgauge.session import fresh_folder, work_dir
@@ -294,6 +294,16 @@ def top_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return title_terms.top_title_words(_totals(spark, data_dir), lists.stop)
 
 
+def author_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which authors draw more engagement than their publishers usually get."""
+    return lift.author_engagement(_totals(spark, data_dir))
+
+
+def engagement_by_publish_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At which weekday and hour articles draw the most engagement, publishers held equal."""
+    return lift.engagement_by_publish_hour(_totals(spark, data_dir))
+
+
 def title_word_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per headline word, how often articles with and without it draw engagement."""
     lists = read_word_lists(spark, data_dir, emotion=False, polarity=False)
@@ -459,6 +469,12 @@ def top_words_per_sentiment_per_source(spark: SparkSession, data_dir: str) -> Da
         polarity.polarity_hits(texts, lists.stop, lists.polarity))
 
 
+def distinctive_words_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 body words that most set each publisher apart from all others, ties kept."""
+    lists = read_word_lists(spark, data_dir, emotion=False, polarity=False)
+    return vocabulary.distinctive_words_per_source(emotion.article_text(_totals(spark, data_dir)), lists.stop)
+
+
 # --- whole jobs ------------------------------------------------------------------
 # Each writes its tables to a fresh folder under the session's work folder.
 
@@ -509,6 +525,11 @@ def topic_engagement_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_job(spark, "topic_engagement_job", data_dir, fresh_folder(spark, "topics"))
 
 
+def breakout_articles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles that drew far more than their publisher's articles of the four weeks before."""
+    return jobs.run_job(spark, "breakout_articles_job", data_dir, fresh_folder(spark, "breakouts"))
+
+
 # --- streams -----------------------------------------------------------------------
 # Each reads the feed as a stream into a fresh folder under the work folder and
 # returns the result once all available input is processed.
