@@ -255,7 +255,7 @@ def topic_engagement_job(ctx: JobContext) -> DataFrame:
 
 def breakout_articles_job(ctx: JobContext) -> DataFrame:
     """Find the stories that drew far more than their publisher's of the four weeks before."""
-    clean = cleaning.clean_articles(read_articles(ctx.spark, ctx.input_dir))
+    clean = cleaning.clean_articles(ctx.raw())
     return ctx.sink.write("breakout_articles", lambda: lift.breakout_articles(quality.latest_counts_per_url(clean), clean))
 
 
