@@ -29,7 +29,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsgauge.plans import cleaning, emotion, engagement, forecast, lift, polarity, quality, title_terms, topics, trend
+from newsgauge.plans import (cleaning, drivers, emotion, engagement, forecast, lift, polarity, quality, related,
+                             title_terms, topics, trend)
 from newsgauge.session import work_dir
 from newsgauge.storage import FileStore
 from newsgauge.sources.articles import read_articles, read_table
@@ -259,6 +260,22 @@ def breakout_articles_job(ctx: JobContext) -> DataFrame:
     return ctx.sink.write("breakout_articles", lambda: lift.breakout_articles(quality.latest_counts_per_url(clean), clean))
 
 
+def engagement_drivers_job(ctx: JobContext) -> DataFrame:
+    """Does emotional wording go with more engagement, publisher, top flag and length held equal."""
+    emotions = ctx.lexicon("emotion")
+    classes = lexicon_classes(emotions)
+    totals = cleaning.with_totals(cleaning.clean_articles(ctx.raw()))
+    traits = ctx.sink.write("article_traits", lambda: drivers.article_traits(totals, ctx.stop(), emotions, classes))
+    return ctx.sink.write("engagement_drivers", lambda: drivers.engagement_drivers(traits, classes))
+
+
+def related_articles_job(ctx: JobContext) -> DataFrame:
+    """Find the five articles closest in wording to each article, for further reading."""
+    articles = read_table(ctx.spark, ctx.input_dir, "themed_articles")
+    weights = ctx.sink.write("word_weights", lambda: related.word_weights(articles, ctx.stop()))
+    return ctx.sink.write("related_articles", lambda: related.related_articles(weights))
+
+
 QUESTION_JOBS = {
     "source_engagement_job": source_engagement_job,
     "top_vs_other_job": top_vs_other_job,
@@ -274,6 +291,8 @@ MORE_JOBS = {
     "engagement_forecast_job": engagement_forecast_job,
     "topic_engagement_job": topic_engagement_job,
     "breakout_articles_job": breakout_articles_job,
+    "engagement_drivers_job": engagement_drivers_job,
+    "related_articles_job": related_articles_job,
 }
 
 

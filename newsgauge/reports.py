@@ -530,6 +530,16 @@ def breakout_articles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_job(spark, "breakout_articles_job", data_dir, fresh_folder(spark, "breakouts"))
 
 
+def engagement_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether emotional wording goes with more engagement among otherwise equal articles."""
+    return jobs.run_job(spark, "engagement_drivers_job", data_dir, fresh_folder(spark, "drivers"))
+
+
+def related_articles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five articles closest in wording to each article."""
+    return jobs.run_job(spark, "related_articles_job", data_dir, fresh_folder(spark, "related"))
+
+
 # --- streams -----------------------------------------------------------------------
 # Each reads the feed as a stream into a fresh folder under the work folder and
 # returns the result once all available input is processed.
