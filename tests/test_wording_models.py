@@ -40,8 +40,8 @@ def test_forecast_job(spark, sf_small, tmp_path):
     assert forecast.forecast_interest(PipelineModel.load(str(saved)), empty, stop).count() == articles.count()
 
 
-def test_topics_of_made_up_articles_are_found(spark):
-    """Four invented themes with words of their own among common ones."""
+def _made_up_articles(spark):
+    """Articles of four invented themes with words of their own among common ones."""
     rng = random.Random(3)
     themes = [[f"{name}{i}" for i in range(25)] for name in ("sport", "money", "film", "sea")]
     made_up = []
@@ -53,6 +53,11 @@ def test_topics_of_made_up_articles_are_found(spark):
         if field.name not in articles.columns:
             value = 0.0 if field.name in RAW_COUNTS else None
             articles = articles.withColumn(field.name, F.lit(value).cast(field.dataType))
+    return articles
+
+
+def test_topics_of_made_up_articles_are_found(spark):
+    articles = _made_up_articles(spark)
     stop = stop_word_table(spark.createDataFrame([("the", "x")], "word string, lexicon string"))
     totals = cleaning.labelled_articles(articles)
     by_article, words = topics.article_topics(totals, stop, topics=4, words_shown=20)
@@ -64,6 +69,21 @@ def test_topics_of_made_up_articles_are_found(spark):
     assert [names.most_common(1)[0][0] for names in named] == ["sport", "money", "film", "sea"]
 
 
+def test_topics_do_not_depend_on_how_articles_are_stored(spark):
+    """Other files, copies under new ids and articles without a word leave each article's topic as it is."""
+    articles = _made_up_articles(spark)
+    stop = stop_word_table(spark.createDataFrame([("the", "x")], "word string, lexicon string"))
+    topics_of = lambda rows: {row.news_id: row.topic for row in topics.article_topics(rows, stop, topics=4)[0].collect()}
+    first = topics_of(articles.repartition(2))
+    assert topics_of(articles.repartition(7, "content")) == first
+    copies = [articles.withColumn("news_id", F.col("news_id") + 1000 * i) for i in range(3)]
+    empty = articles.limit(5).withColumn("news_id", -1 - F.col("news_id")).withColumn("content", F.lit(None).cast("string"))
+    more = topics_of(copies[0].union(copies[1]).union(copies[2]).union(empty))
+    assert len(more) == 3 * 240 + 5 and all(topic is None for news_id, topic in more.items() if news_id < 0)
+    assert all(more[news_id + 1000 * i] == more[news_id] for news_id in first for i in (1, 2))
+    assert sum(more[news_id] == topic for news_id, topic in first.items()) >= 0.95 * 240
+
+
 def test_head_rows_tag_few_articles(spark):
     texts = spark.createDataFrame([(i, "word" if i % 3 else "") for i in range(1000)], "news_id long, text string")
     tagged = []
