@@ -42,8 +42,9 @@ _FOLDED = bytes(10 if b in _BREAKS else 32 if b == 9 else b for b in range(256))
 # codes: for each position, the item that starts there, as an index into items; -1 for none.
 _STRETCHES = "stretch long, lang string, n_words long, codes binary, items binary, words array<binary>"
 _GROUPS = "part int, stretch long, places binary, lefts binary, rights binary, counts binary"
-# A row with a stretch tells it the items of its places; one without lists the items.
-_FREQUENT = "stretch long, places binary, items binary, lefts binary, rights binary, counts binary"
+# A row with a stretch tells it the items of its places, and by firsts which of them no earlier
+# stretch has; one without lists the items.
+_FREQUENT = "stretch long, places binary, items binary, firsts binary, lefts binary, rights binary, counts binary"
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -153,15 +154,16 @@ def _count(min_count: int, length: int):
         items = (length << 58) + (int(rows["part"].iloc[0]) << 32) + np.cumsum(frequent) - 1
         group = np.cumsum(first) - 1
         heads = order[first][frequent]
-        found = [(None, None, _packed(items[frequent]), _packed(lefts[heads]), _packed(rights[heads]),
+        found = [(None, None, _packed(items[frequent]), None, _packed(lefts[heads]), _packed(rights[heads]),
                   _packed(totals[frequent]))]
         kept = frequent[group]
-        order, group = order[kept], group[kept]
+        order, group, first = order[kept], group[kept], first[kept]
         by_owner = np.argsort(owner[order], kind="stable")
-        order, group = order[by_owner], group[by_owner]
+        order, group, first = order[by_owner], group[by_owner], first[by_owner]
         owners, starts = np.unique(owner[order], return_index=True)
         for i, a, b in zip(owners, starts, [*starts[1:], len(order)], strict=False):
-            found.append((rows["stretch"].iloc[i], _packed(places[order[a:b]]), _packed(items[group[a:b]]), None, None, None))
+            found.append((rows["stretch"].iloc[i], _packed(places[order[a:b]]), _packed(items[group[a:b]]),
+                          _packed(first[a:b]), None, None, None))
         found = pd.DataFrame(found, columns=[column.split()[0] for column in _FREQUENT.split(", ")])
         return found.astype({"stretch": "Int64"})
 
@@ -170,12 +172,16 @@ def _count(min_count: int, length: int):
 
 def _keep_frequent(of_words: bool):
     def keep(stretches: pd.DataFrame, frequent: pd.DataFrame) -> pd.DataFrame:
-        """A stretch with the occurrences of frequent groups only, each under its item."""
+        """A stretch with the occurrences of frequent groups only, each under its item.
+
+        Of its words, those that an earlier stretch spells are null.
+        """
         row = stretches.iloc[0].to_dict()
         places = np.concatenate([np.empty(0, np.int32), *[_unpacked(data, np.int32) for data in frequent["places"]]])
         items = np.concatenate([np.empty(0, np.int64), *[_unpacked(data) for data in frequent["items"]]])
+        firsts = np.concatenate([np.empty(0, bool), *[_unpacked(data, bool) for data in frequent["firsts"]]])
         order = np.argsort(places)
-        places, items = places[order], items[order]
+        places, items, firsts = places[order], items[order], firsts[order]
         codes = _unpacked(row["codes"], np.int32)
         if of_words:
             at, groups = np.arange(len(codes)), codes
@@ -186,7 +192,7 @@ def _keep_frequent(of_words: bool):
         new[places] = np.arange(len(places), dtype=np.int32)
         codes = np.full(len(codes), -1, np.int32)
         codes[at] = new[groups]
-        words = [row["words"][i] for i in places] if of_words else None
+        words = [row["words"][i] if first else None for i, first in zip(places, firsts, strict=True)] if of_words else None
         return pd.DataFrame([row | {"codes": _packed(codes), "items": _packed(items), "words": words}])
 
     return keep
@@ -204,15 +210,16 @@ def _rows_of(frequent: DataFrame) -> DataFrame:
 
 
 def _words_of(occurrences: DataFrame) -> DataFrame:
-    """``item, lang, word`` of every frequent word."""
+    """``item, lang, word`` of every frequent word, from the one stretch that spells it."""
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
+                words = pa.array(row["words"], pa.binary())
+                items = pa.array(_unpacked(row["items"])).filter(words.is_valid())
                 yield pa.record_batch({
-                    "item": pa.array(_unpacked(row["items"])), "lang": pa.array([row["lang"]] * len(row["words"]), pa.string()),
-                    "word": pa.array(row["words"], pa.binary())})
+                    "item": items, "lang": pa.array([row["lang"]] * len(items), pa.string()), "word": words.drop_null()})
 
-    words = occurrences.mapInArrow(unpack, "item long, lang string, word binary").dropDuplicates(["item"])
+    words = occurrences.mapInArrow(unpack, "item long, lang string, word binary")
     return words.withColumn("word", F.col("word").cast("string"))
 
 

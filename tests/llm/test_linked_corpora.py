@@ -110,6 +110,20 @@ def test_phrases_match_a_plain_count(spark, monkeypatch, absorbed_percent):
     assert phrases.mine_phrases(df.limit(0)).isEmpty()
 
 
+def test_a_frequent_word_is_spelled_once(spark, monkeypatch):
+    """However many stretches of text hold it."""
+    spelled, words_of = [], phrases._words_of
+
+    def listed(occurrences):
+        spelled.extend(row["word"] for row in occurrences.select(F.explode("words").alias("word")).dropna().collect())
+        return words_of(occurrences)
+
+    monkeypatch.setattr(phrases, "_words_of", listed)
+    df = spark.range(0, 40, 1, 8).select(F.lit("en").alias("lang"), F.concat(F.lit("red fox "), "id").alias("text"))
+    assert [row["phrase"] for row in phrases.mine_phrases(df, min_count=40).collect()] == ["red fox"]
+    assert sorted(map(bytes, spelled)) == [b"fox", b"red"]
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     one = spark.createDataFrame([(10**15, [10**15], [10**15], 10**17)], "n long, firsts array<long>, lasts array<long>, total long")
     assert one.select(phrases._weakest_cut(2)["score"]).first()[0] == 1000 * 10**17 // 10**15
